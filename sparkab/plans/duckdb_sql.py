@@ -450,3 +450,153 @@ SELECT experiment_id, variant, users, activations, subscriptions,
   '$' || printf('%.2f', avg_revenue_per_user) AS avg_revenue_per_user
 FROM vsum
 """
+
+# Data-quality checks over raw rows as landed.
+
+_EVENT_COLS_LIST = ("['event_id','user_id','session_id','experiment_id','variant','event_name','event_timestamp',"
+                    "'device_type','country','traffic_source','plan_type','revenue','is_duplicate','is_late_arriving']")
+
+DQ_REQUIRED_COLUMNS = f"""
+WITH req AS (SELECT unnest({_EVENT_COLS_LIST}) AS c),
+present AS (SELECT column_name AS c FROM (DESCRIBE raw_events)),
+cols AS (SELECT coalesce(list_sort(list(c)), []::VARCHAR[]) AS missing FROM req WHERE c NOT IN (SELECT c FROM present))
+SELECT (SELECT count(*) FROM raw_events)::BIGINT AS row_count, missing AS missing_columns,
+  (SELECT count(*) FROM raw_events) > 0 AND len(missing) = 0 AS passed
+FROM cols
+"""
+
+DQ_STICKINESS = """
+SELECT experiment_id, user_id, list_sort(list(DISTINCT variant) FILTER (WHERE variant IS NOT NULL)) AS variants,
+  count(DISTINCT variant)::INTEGER AS variant_count, count(*)::BIGINT AS row_count
+FROM raw_events GROUP BY experiment_id, user_id HAVING count(DISTINCT variant) >= 2
+"""
+
+DQ_EVENT_COUNTS = "SELECT event_name, count(*)::BIGINT AS events FROM raw_events GROUP BY event_name"
+
+DQ_EXPOSURE_COUNTS = """
+SELECT experiment_id, variant, count(*)::BIGINT AS exposure_rows FROM raw_events
+WHERE event_name = 'experiment_exposed' GROUP BY experiment_id, variant
+"""
+
+DQ_FLAG_COUNTS = """
+SELECT experiment_id, count(*)::BIGINT AS row_count,
+  count(*) FILTER (WHERE lower(is_duplicate) = 'true')::BIGINT AS duplicate_rows,
+  count(*) FILTER (WHERE lower(is_late_arriving) = 'true')::BIGINT AS late_rows
+FROM raw_events GROUP BY experiment_id
+"""
+
+DQ_REPORT = """
+WITH s AS (SELECT count(*)::BIGINT AS v FROM (
+  SELECT 1 FROM raw_events GROUP BY experiment_id, user_id HAVING count(DISTINCT variant) >= 2)),
+r AS (SELECT (CASE WHEN (SELECT count(*) FROM raw_events) = 0 THEN 1 ELSE 0 END)::BIGINT AS v)
+SELECT 'required_columns' AS check_name, r.v AS violations, r.v = 0 AS passed FROM r
+UNION ALL SELECT 'variant_stickiness', s.v, s.v = 0 FROM s
+UNION ALL SELECT 'dataset', r.v + s.v, r.v = 0 AND s.v = 0 FROM r, s
+"""
+
+DATASET_VALIDATION = """
+WITH s AS (SELECT count(*)::BIGINT AS v FROM (
+  SELECT 1 FROM raw_events GROUP BY experiment_id, user_id HAVING count(DISTINCT variant) >= 2))
+SELECT count(*)::BIGINT AS row_count, []::VARCHAR[] AS missing_columns, (SELECT v FROM s) AS sticky_violations,
+  count(*) FILTER (WHERE lower(is_duplicate) = 'true')::BIGINT AS duplicate_rows,
+  count(*) FILTER (WHERE lower(is_late_arriving) = 'true')::BIGINT AS late_rows,
+  count(*) > 0 AND (SELECT v FROM s) = 0 AS passed
+FROM raw_events
+"""
+
+RAW_EVENT_COUNTS = """
+SELECT experiment_id, event_date, event_name, count(*)::BIGINT AS event_count
+FROM raw_events GROUP BY ALL
+"""
+
+LATE_ARRIVAL_PROFILE = f"""
+WITH t AS ({TYPED_EVENTS})
+SELECT experiment_id, (ingested_at::DATE - event_ts::DATE)::INTEGER AS lag_days, count(*)::BIGINT AS row_count,
+  count(*) FILTER (WHERE is_late_arriving)::BIGINT AS flagged_late
+FROM t WHERE event_ts IS NOT NULL AND ingested_at IS NOT NULL GROUP BY ALL
+"""
+
+_KNOWN = ("['experiment_exposed','signup_started','signup_completed','onboarding_started','onboarding_completed',"
+          "'feature_viewed','feature_used','subscription_started','page_error','support_contacted',"
+          "'subscription_cancelled']")
+
+EVENT_NAME_ANOMALIES = f"""
+WITH c AS (
+  SELECT event_name, count(*)::BIGINT AS row_count FROM raw_events
+  WHERE event_name IS NOT NULL AND NOT list_contains({_KNOWN}, event_name) GROUP BY event_name
+),
+n AS (SELECT *, regexp_replace(lower(regexp_replace(event_name, '^[\\s\\v]+|[\\s\\v]+$', '', 'g')), '[- ]', '_', 'g') AS normalized FROM c)
+SELECT *, list_contains({_KNOWN}, normalized) AS near_known FROM n
+"""
+
+UNKNOWN_EXPERIMENT_VARIANTS = """
+WITH j AS (
+  SELECT r.experiment_id, r.variant,
+    CASE WHEN e.experiment_id IS NULL THEN 'unknown_experiment'
+         WHEN r.variant IS NULL OR NOT list_contains(e.variants, r.variant) THEN 'unknown_variant' END AS problem
+  FROM raw_events r LEFT JOIN experiments e ON e.experiment_id = r.experiment_id
+)
+SELECT experiment_id, variant, problem, count(*)::BIGINT AS row_count FROM j WHERE problem IS NOT NULL GROUP BY ALL
+"""
+
+HEAVY_USERS = """
+WITH u AS (
+  SELECT user_id, count(*)::BIGINT AS row_count, count(DISTINCT experiment_id)::BIGINT AS experiments
+  FROM raw_events WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT row_number() OVER (ORDER BY row_count DESC, user_id)::INTEGER AS user_rank, user_id, row_count, experiments,
+  row_count / (SELECT count(*) FROM raw_events) AS share
+FROM u ORDER BY row_count DESC, user_id LIMIT 10
+"""
+
+ASSIGN_VARIANTS = """
+WITH e AS (
+  SELECT experiment_id, variants,
+    list_transform(weights, lambda w, i: round(100 * list_sum(weights[1:i]))::INTEGER) AS upper
+  FROM experiments WHERE status IS DISTINCT FROM 'draft'
+),
+p AS (
+  SELECT u.user_id, e.experiment_id, e.variants, e.upper,
+    (('0x' || substr(md5(e.experiment_id || ':' || u.user_id), 1, 8))::BIGINT % 100)::INTEGER AS bucket
+  FROM users u, e
+)
+SELECT user_id, experiment_id, bucket,
+  variants[list_position(list_transform(upper, lambda u: bucket < u), true)] AS variant
+FROM p
+"""
+
+_PAIRS = """,
+pairs AS (
+  SELECT user_id, experiment_id, list_sort(list(DISTINCT variant)) AS logged, min(assigned_at) AS first_assigned_at
+  FROM assignments GROUP BY user_id, experiment_id
+)"""
+
+ASSIGNMENT_CONSISTENCY = FACTS_CTES + _PAIRS + """,
+a AS (
+  SELECT experiment_id, count(*) AS assigned_pairs, count(*) FILTER (WHERE len(logged) >= 2) AS reassigned_pairs
+  FROM pairs GROUP BY experiment_id
+),
+x AS (
+  SELECT f.experiment_id, count(*) AS exposed_pairs,
+    count(*) FILTER (WHERE p.logged IS NULL) AS exposed_unassigned,
+    count(*) FILTER (WHERE p.logged IS NOT NULL AND (f.variant IS NULL OR NOT list_contains(p.logged, f.variant))) AS variant_mismatch
+  FROM facts f LEFT JOIN pairs p ON p.user_id = f.user_id AND p.experiment_id = f.experiment_id
+  GROUP BY f.experiment_id
+)
+SELECT coalesce(a.experiment_id, x.experiment_id) AS experiment_id,
+  coalesce(assigned_pairs, 0)::BIGINT AS assigned_pairs, coalesce(exposed_pairs, 0)::BIGINT AS exposed_pairs,
+  coalesce(exposed_unassigned, 0)::BIGINT AS exposed_unassigned, coalesce(variant_mismatch, 0)::BIGINT AS variant_mismatch,
+  coalesce(reassigned_pairs, 0)::BIGINT AS reassigned_pairs
+FROM a FULL OUTER JOIN x ON a.experiment_id IS NOT DISTINCT FROM x.experiment_id
+"""
+
+UNEXPOSED_ASSIGNMENTS = FACTS_CTES + _PAIRS + """
+SELECT p.user_id, p.experiment_id, p.first_assigned_at, p.logged AS variants
+FROM pairs p ANTI JOIN facts f ON f.user_id = p.user_id AND f.experiment_id = p.experiment_id
+"""
+
+USER_PROFILE_FACTS = FACTS_CTES + """
+SELECT f.*, u.created_at, u.is_returning_user,
+  floor((epoch_us(f.first_exposed_at) - epoch_us(u.created_at)) / 86400e6)::INTEGER AS days_since_signup
+FROM facts f LEFT JOIN users u ON u.user_id = f.user_id
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparkab.plans import analysis
+from sparkab.plans import analysis, quality
 from sparkab.plans import duckdb_sql as Q
 from tests.frames import assert_same_rows, duckdb_rows
 
@@ -41,6 +41,35 @@ CASES = {
     "formatted_report": Q.FORMATTED_REPORT,
 }
 
+QUALITY_CASES = {
+    "dq_required_columns": Q.DQ_REQUIRED_COLUMNS,
+    "dq_stickiness": Q.DQ_STICKINESS,
+    "dq_event_counts": Q.DQ_EVENT_COUNTS,
+    "dq_exposure_counts": Q.DQ_EXPOSURE_COUNTS,
+    "dq_flag_counts": Q.DQ_FLAG_COUNTS,
+    "dq_report": Q.DQ_REPORT,
+    "dataset_validation": Q.DATASET_VALIDATION,
+    "raw_event_counts": Q.RAW_EVENT_COUNTS,
+    "late_arrival_profile": Q.LATE_ARRIVAL_PROFILE,
+    "event_name_anomalies": Q.EVENT_NAME_ANOMALIES,
+    "unknown_experiment_variants": Q.UNKNOWN_EXPERIMENT_VARIANTS,
+    "heavy_users": Q.HEAVY_USERS,
+    "assign_variants": Q.ASSIGN_VARIANTS,
+    "assignment_consistency": Q.ASSIGNMENT_CONSISTENCY,
+    "unexposed_assignments": Q.UNEXPOSED_ASSIGNMENTS,
+    "user_profile_facts": Q.USER_PROFILE_FACTS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUALITY_CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_job_matches_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    df = getattr(quality, name)(spark, data_dir)
+    cols, rows = duckdb_rows(data_dir, QUALITY_CASES[name])
+    assert list(df.columns) == list(cols)
+    assert_same_rows(df, rows)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
