@@ -600,3 +600,39 @@ SELECT f.*, u.created_at, u.is_returning_user,
   floor((epoch_us(f.first_exposed_at) - epoch_us(u.created_at)) / 86400e6)::INTEGER AS days_since_signup
 FROM facts f LEFT JOIN users u ON u.user_id = f.user_id
 """
+
+# Lake round trips: what a reader sees after landing, exporting or refreshing.
+
+_RAW_COLS = ("event_id, user_id, session_id, variant, event_name, event_timestamp, device_type, country, "
+             "traffic_source, plan_type, revenue, is_duplicate, is_late_arriving, _ingested_at, experiment_id, "
+             "event_date, ingest_date")
+_EVENT_COLS = ("event_id, user_id, session_id, experiment_id, variant, event_name, event_timestamp, device_type, "
+               "country, traffic_source, plan_type, revenue, is_duplicate, is_late_arriving")
+
+RAW_SCAN = f"SELECT {_RAW_COLS} FROM raw_events"
+RAW_COMPACTION = RAW_SCAN
+RAW_SCAN_FILTERED = (f"SELECT {_RAW_COLS} FROM raw_events WHERE experiment_id = 'onboarding_flow_v2' "
+                     "AND event_date BETWEEN '2026-03-10' AND '2026-03-16'")
+RAW_TABLE_REGISTER = ("SELECT experiment_id, event_date, ingest_date, count(*)::BIGINT AS row_count "
+                      "FROM raw_events GROUP BY ALL")
+EXPORT_EVENTS_JSONL = f"SELECT {_EVENT_COLS} FROM raw_events"
+EXPORT_EVENTS_CSV = "SELECT " + ", ".join(
+    f"nullif({c.strip()}, '') AS {c.strip()}" for c in _EVENT_COLS.split(",")) + " FROM raw_events"
+SQL_TRANSFORM = USER_FACTS
+FACTS_FULL_REFRESH = USER_FACTS
+FACTS_UPSERT = USER_FACTS
+FACTS_EXPERIMENT_REFRESH = (
+    "WITH touched AS (SELECT DISTINCT experiment_id FROM raw_events WHERE ingest_date >= '2026-04-15'), "
+    + _facts_ctes("raw_events")[len("WITH "):]
+    + ", " + _facts_ctes("(SELECT * FROM raw_events WHERE ingest_date < '2026-04-15')")[len("WITH "):]
+    .replace("landed AS", "landed_b AS", 1).replace("FROM landed\n", "FROM landed_b\n")
+    .replace("typed_landed AS", "typed_landed_b AS").replace("FROM typed_landed)", "FROM typed_landed_b)")
+    .replace("dedup AS", "dedup_b AS").replace("FROM dedup GROUP", "FROM dedup_b GROUP")
+    .replace("funnel AS", "funnel_b AS").replace("FROM funnel WHERE", "FROM funnel_b WHERE")
+    .replace("facts AS (", "facts_b AS (")
+    + """
+SELECT * FROM facts f WHERE EXISTS (SELECT 1 FROM touched t WHERE t.experiment_id IS NOT DISTINCT FROM f.experiment_id)
+UNION ALL
+SELECT * FROM facts_b f WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.experiment_id IS NOT DISTINCT FROM f.experiment_id)
+"""
+)
