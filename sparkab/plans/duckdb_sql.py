@@ -636,3 +636,21 @@ UNION ALL
 SELECT * FROM facts_b f WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.experiment_id IS NOT DISTINCT FROM f.experiment_id)
 """
 )
+
+# Streaming jobs: the final state equals the batch computation on the whole table.
+
+STREAM_USER_FACTS = USER_FACTS
+STREAM_VARIANT_SUMMARY = VARIANT_SUMMARY
+
+STREAM_EVENT_COUNTS = f"""
+SELECT experiment_id, event_name, date_trunc('hour', {_instant('_ingested_at')}) AS window_start,
+  count(*)::BIGINT AS events
+FROM raw_events GROUP BY ALL
+"""
+
+STREAM_DEDUP = f"""
+SELECT {_RAW_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {_instant('_ingested_at')} ASC NULLS LAST,
+    {', '.join(c.strip() + ' ASC NULLS LAST' for c in _RAW_COLS.split(','))}) AS rn
+  FROM raw_events) WHERE rn = 1
+"""
