@@ -7,10 +7,11 @@ nothing is collected.  All experiments are analysed in one plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkab.operators import compare, events, facts, reports, segments, srm, summaries
 from sparkab.plans.tables import raw_events, table
-from sparkab.spec import DEFAULT_SPEC
+from sparkab.session import run_dir
 
 # The experiment and arms shown in the dashboard's segment matrix.
 PIVOT_EXPERIMENT = "onboarding_flow_v2"
@@ -184,3 +185,42 @@ def decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.formatted_report(_summary(spark, data_dir))
+
+
+def _materialized_facts(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Compute the facts once and read them back, so every table below starts
+    from stored facts rather than re-running the dedup."""
+    path = f"{work}/user_facts"
+    facts.user_facts(_dedup(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def experiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis job: store variant summaries, comparisons and SRM checks for
+    every experiment, and return the comparisons with their SRM verdict."""
+    work = run_dir(spark, "experiment_analysis")
+    summary = _store(summaries.variant_summary(_materialized_facts(spark, data_dir, work)), f"{work}/variant_summary")
+    comparison = _store(compare.compare_to_control(summary), f"{work}/comparison")
+    ratio = _store(srm.sample_ratio_check(summary), f"{work}/sample_ratio")
+    verdict = ratio.select("experiment_id", F.col("p_value").alias("srm_p_value"), F.col("status").alias("srm_status"))
+    return reports.join_by_experiment(comparison, verdict)
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard's tables and return its comparison table."""
+    work = run_dir(spark, "dashboard_tables")
+    fact_rows = _materialized_facts(spark, data_dir, work)
+    summary = _store(summaries.variant_summary(fact_rows), f"{work}/variant_summary")
+    comparison = compare.compare_to_control(summary)
+    ratio = srm.sample_ratio_check(summary)
+    best = reports.best_variant(comparison)
+    _store(reports.headline(summary, best, ratio), f"{work}/headline")
+    seg = _store(segments.segment_summary(fact_rows), f"{work}/segment_summary")
+    _store(segments.segment_lift(seg), f"{work}/segment_lift")
+    _store(segments.segment_pivot(seg, PIVOT_EXPERIMENT, PIVOT_ARMS), f"{work}/segment_matrix")
+    return _store(reports.dashboard_comparison(comparison, ratio), f"{work}/comparison")

@@ -654,3 +654,25 @@ SELECT {_RAW_COLS} FROM (
     {', '.join(c.strip() + ' ASC NULLS LAST' for c in _RAW_COLS.split(','))}) AS rn
   FROM raw_events) WHERE rn = 1
 """
+
+# Analysis and dashboard jobs.
+
+EXPERIMENT_ANALYSIS = (
+    SAMPLE_RATIO_CHECK
+    + _comparison("activations").split(SUMMARY_CTES, 1)[1]
+    + f"""
+SELECT {', '.join('c.' + x.strip() for x in _CMP_COLS.split(','))}, s.p_value AS srm_p_value, s.status AS srm_status
+FROM cmpd c LEFT JOIN srm_status s ON s.experiment_id IS NOT DISTINCT FROM c.experiment_id
+"""
+)
+
+DASHBOARD_TABLES = (
+    SAMPLE_RATIO_CHECK
+    + _comparison("activations").split(SUMMARY_CTES, 1)[1]
+    + """
+SELECT c.experiment_id, c.variant, c.variant_rate AS activation_rate, c.absolute_lift, c.relative_lift, c.p_value,
+  c.ci_lower, c.ci_upper, CASE WHEN c.decision = 'ship' THEN 'Ship' ELSE 'Do not ship' END AS decision,
+  CASE WHEN s.status = 'pass' THEN 'Pass' ELSE 'Investigate' END AS srm_status
+FROM cmpd c LEFT JOIN srm_status s ON s.experiment_id IS NOT DISTINCT FROM c.experiment_id
+"""
+)

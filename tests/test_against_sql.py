@@ -39,6 +39,8 @@ CASES = {
     "best_variant": Q.BEST_VARIANT,
     "headline": Q.HEADLINE,
     "formatted_report": Q.FORMATTED_REPORT,
+    "experiment_analysis": Q.EXPERIMENT_ANALYSIS,
+    "dashboard_tables": Q.DASHBOARD_TABLES,
 }
 
 QUALITY_CASES = {
