@@ -181,25 +181,30 @@ def revenue_welch_test(facts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) ->
     ).withColumn("p_value", student_t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def cumulative_daily_lift(facts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    """Lift and p-value of each treatment on users exposed up to each day.
+def cumulative_arm_counts(facts: DataFrame) -> DataFrame:
+    """Users and activations per arm exposed up to each of the experiment's exposure days.
 
     Daily new users and activations per arm are aggregated once; running sums
     over the experiment's exposure days (a window, no self-join) give the
-    cumulative counts, and the days of an arm without new users carry the last
-    running total forward through a per-experiment calendar of exposure days.
+    cumulative counts.  Days on which an arm had no new users carry its last
+    total forward through a per-experiment calendar of exposure days, whose
+    size is arms x days, independent of the number of users.
     """
     exposed = facts.where(F.col("first_exposed_at").isNotNull()).withColumn("d", F.to_date("first_exposed_at"))
     daily = exposed.groupBy("experiment_id", "variant", "d").agg(
         F.count(F.lit(1)).alias("nu"), F.sum("did_activate").cast("long").alias("xa"))
-    days = exposed.select("experiment_id", "d").distinct()
+    days = daily.select("experiment_id", "d").distinct()
     arms = daily.select("experiment_id", "variant").where(F.col("variant").isNotNull()).distinct()
     grid = arms.join(days, "experiment_id")
     full = grid.join(daily, ["experiment_id", "variant", "d"], "left").fillna(0, ["nu", "xa"])
     w = Window.partitionBy("experiment_id", "variant").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    cum = full.select("experiment_id", "variant", "d",
-                      F.sum("nu").over(w).alias("users"), F.sum("xa").over(w).alias("activations"))
-    cmp = proportion_comparison(cum, spec=spec, by=("experiment_id", "d"))
+    return full.select("experiment_id", "variant", "d",
+                       F.sum("nu").over(w).alias("users"), F.sum("xa").over(w).alias("activations"))
+
+
+def cumulative_daily_lift(facts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Lift and p-value of each treatment on users exposed up to each day."""
+    cmp = proportion_comparison(cumulative_arm_counts(facts), spec=spec, by=("experiment_id", "d"))
     defined = (F.col("n_t") > 0) & (F.col("n_c") > 0)
     return cmp.select(
         "experiment_id", "variant", F.col("d").alias("as_of_date"),

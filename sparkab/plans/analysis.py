@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkab.operators import compare, events, facts, reports, segments, srm, summaries
+from sparkab.operators import bootstrap, compare, events, facts, reports, segments, sequential, srm, summaries, uplift
 from sparkab.plans.tables import raw_events, table
 from sparkab.session import run_dir
 
@@ -224,3 +224,15 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     _store(segments.segment_lift(seg), f"{work}/segment_lift")
     _store(segments.segment_pivot(seg, PIVOT_EXPERIMENT, PIVOT_ARMS), f"{work}/segment_matrix")
     return _store(reports.dashboard_comparison(comparison, ratio), f"{work}/comparison")
+
+
+def bootstrap_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bootstrap.bootstrap_revenue_lift(_facts(spark, data_dir))
+
+
+def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequential.sequential_test(_facts(spark, data_dir))
+
+
+def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uplift.uplift_model(_facts(spark, data_dir), table(spark, data_dir, "users"))
