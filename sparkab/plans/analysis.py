@@ -236,3 +236,8 @@ def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.uplift_model(_facts(spark, data_dir), table(spark, data_dir, "users"))
+
+
+def ingest_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with redeliveries under one landing key collapsed to the last write."""
+    return events.latest_landing(raw_events(spark, data_dir))

@@ -9,6 +9,7 @@ from tests.frames import assert_same_rows, duckdb_rows
 CASES = {
     "typed_events": Q.TYPED_EVENTS,
     "dedup_events": Q.DEDUP_EVENTS,
+    "ingest_redelivery": Q.INGEST_REDELIVERY,
     "user_facts": Q.USER_FACTS,
     "user_funnel_facts": Q.USER_FUNNEL_FACTS,
     "user_facts_without_flagged": Q.USER_FACTS_WITHOUT_FLAGGED,
