@@ -51,14 +51,16 @@ def bootstrap_revenue_lift(facts: DataFrame, resamples: int = 1000, seed: int =
     """
     arms = facts.where(F.col("variant").isNotNull()).withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
     hist = arms.groupBy("experiment_id", "variant", "revenue").agg(F.count(F.lit(1)).alias("users"))
+    hist = hist.checkpoint(eager=True)
     draws = hist.groupBy("experiment_id", "variant").applyInPandas(_resample_arm(resamples, seed), RESAMPLE_SCHEMA)
     paired = with_control(draws, ["mean"], spec, by=("experiment_id", "resample"))
     bounds = paired.groupBy("experiment_id", "variant").agg(
         F.percentile(F.col("mean") - F.col("mean_c"), F.lit(0.025)).alias("ci_lower"),
         F.percentile(F.col("mean") - F.col("mean_c"), F.lit(0.975)).alias("ci_upper"),
     )
-    moments = arms.groupBy("experiment_id", "variant").agg(
-        F.count(F.lit(1)).alias("users"), F.avg("revenue").alias("mean"))
+    moments = hist.groupBy("experiment_id", "variant").agg(
+        F.sum("users").alias("users"),
+        (F.sum(F.col("revenue") * F.col("users")) / F.sum("users")).alias("mean"))
     exact = with_control(moments, ["users", "mean"], spec)
     ok = (F.col("users") >= 2) & (F.col("users_c") >= 2)
     out = exact.join(bounds, ["experiment_id", "variant"], "left")

@@ -193,10 +193,17 @@ def cumulative_arm_counts(facts: DataFrame) -> DataFrame:
     exposed = facts.where(F.col("first_exposed_at").isNotNull()).withColumn("d", F.to_date("first_exposed_at"))
     daily = exposed.groupBy("experiment_id", "variant", "d").agg(
         F.count(F.lit(1)).alias("nu"), F.sum("did_activate").cast("long").alias("xa"))
-    days = daily.select("experiment_id", "d").distinct()
+    # Arms x days is small; checkpoint it so the three branches below share one
+    # computation of the facts instead of three.
+    daily = daily.checkpoint(eager=True)
+    days = daily.select(F.col("experiment_id").alias("_e"), "d").distinct()
     arms = daily.select("experiment_id", "variant").where(F.col("variant").isNotNull()).distinct()
-    grid = arms.join(days, "experiment_id")
-    full = grid.join(daily, ["experiment_id", "variant", "d"], "left").fillna(0, ["nu", "xa"])
+    grid = arms.join(days, arms["experiment_id"].eqNullSafe(days["_e"])).drop("_e")
+    counts = daily.select(F.col("experiment_id").alias("_e"), F.col("variant").alias("_v"), F.col("d").alias("_d"),
+                          "nu", "xa")
+    on = (grid["experiment_id"].eqNullSafe(counts["_e"]) & (grid["variant"] == counts["_v"])
+          & (grid["d"] == counts["_d"]))
+    full = grid.join(counts, on, "left").drop("_e", "_v", "_d").fillna(0, ["nu", "xa"])
     w = Window.partitionBy("experiment_id", "variant").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     return full.select("experiment_id", "variant", "d",
                        F.sum("nu").over(w).alias("users"), F.sum("xa").over(w).alias("activations"))

@@ -47,8 +47,12 @@ def _ever(event: str) -> Column:
     return F.max(F.when(F.col("event_name") == event, F.lit(1)).otherwise(F.lit(0))).cast("int")
 
 
+GUARDRAIL_COLUMNS = ("error_events", "did_contact_support", "did_cancel")
+
+
 def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
-                exposed_only: bool = True, milestones: bool = False) -> DataFrame:
+                exposed_only: bool = True, milestones: bool = False,
+                guardrails: bool = False) -> DataFrame:
     """Collapse deduplicated typed events to user-experiment facts.
 
     Event names match exactly.  Conversions count whatever their order in time
@@ -56,7 +60,7 @@ def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
     adds 0 for every other row, so it is NULL only for a group made entirely of
     subscription rows without revenue.  With ``exposed_only`` groups without an
     exposure row are dropped; ``milestones`` adds the first time of every
-    funnel step.
+    funnel step; ``guardrails`` adds per-pair guardrail counts in the same pass.
     """
     revenue = F.sum(
         F.when(F.col("event_name") == spec.subscription_event, money(F.col("revenue")))
@@ -75,11 +79,17 @@ def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
         _ever(spec.activation_event).alias("did_activate"),
         _ever(spec.subscription_event).alias("did_subscribe"),
         revenue,
+        F.count(F.when(F.col("event_name") == spec.error_event, 1)).alias("error_events"),
+        _ever(spec.support_event).alias("did_contact_support"),
+        _ever(spec.cancel_event).alias("did_cancel"),
     ]
     facts = events.groupBy("user_id", "experiment_id").agg(*aggs)
     if exposed_only:
         facts = facts.where(F.col("was_exposed") == 1)
-    return facts.select(*(FUNNEL_FACT_COLUMNS if milestones else USER_FACT_COLUMNS))
+    columns = list(FUNNEL_FACT_COLUMNS if milestones else USER_FACT_COLUMNS)
+    if guardrails:
+        columns += list(GUARDRAIL_COLUMNS)
+    return facts.select(*columns)
 
 
 def user_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:

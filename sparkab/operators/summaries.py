@@ -15,12 +15,15 @@ from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 KEYS = ("experiment_id", "variant")
 
 
-def variant_summary(facts: DataFrame, by: tuple[str, ...] = ("experiment_id",)) -> DataFrame:
+def variant_summary(facts: DataFrame, by: tuple[str, ...] = ("experiment_id",),
+                    ordered: bool = False) -> DataFrame:
     """Totals per variant: the input of every significance test.
 
     ``revenue`` is the exact sum rounded to cents (half away from zero);
     ``avg_revenue_per_user`` divides that rounded figure by users.  Rates are
-    not rounded.  ``by=()`` pools all experiments into one analysis.
+    not rounded.  ``by=()`` pools all experiments into one analysis.  Sorting
+    is left to the caller (``ordered``), since a sort inside a larger plan
+    costs a range shuffle that later steps throw away.
     """
     keys = [*by, "variant"]
     out = facts.groupBy(*keys).agg(
@@ -29,14 +32,12 @@ def variant_summary(facts: DataFrame, by: tuple[str, ...] = ("experiment_id",))
         F.sum("did_subscribe").cast("long").alias("subscriptions"),
         money_round(F.sum(money(F.col("revenue")))).alias("revenue"),
     )
-    return (
-        out.withColumns({
-            "activation_rate": safe_div(F.col("activations"), F.col("users")),
-            "subscription_rate": safe_div(F.col("subscriptions"), F.col("users")),
-            "avg_revenue_per_user": safe_div(F.col("revenue"), F.col("users")),
-        })
-        .orderBy(*[F.asc_nulls_last(k) for k in keys])
-    )
+    out = out.withColumns({
+        "activation_rate": safe_div(F.col("activations"), F.col("users")),
+        "subscription_rate": safe_div(F.col("subscriptions"), F.col("users")),
+        "avg_revenue_per_user": safe_div(F.col("revenue"), F.col("users")),
+    })
+    return out.orderBy(*[F.asc_nulls_last(k) for k in keys]) if ordered else out
 
 
 def experiment_summary(funnel_facts: DataFrame) -> DataFrame:
@@ -91,35 +92,20 @@ def funnel_conversion(funnel_facts: DataFrame) -> DataFrame:
     )
 
 
-def guardrail_rates(facts: DataFrame, events: DataFrame,
-                    spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+def guardrail_rates(facts: DataFrame) -> DataFrame:
     """Error, support-contact and cancellation rates among exposed users.
 
-    Guardrail events are counted per (user, experiment) with one aggregation
-    over the deduplicated events, then joined to the facts on that key; both
-    sides are keyed the same way, so the join is a plain shuffle join of two
-    per-pair tables rather than a fan-out of events.
+    Takes facts built with ``guardrails=True``: the per-pair guardrail counts
+    come from the same aggregation as the funnel flags, so the events are
+    grouped once.
     """
-    per_user = events.groupBy("user_id", "experiment_id").agg(
-        F.sum(F.when(F.col("event_name") == spec.error_event, 1).otherwise(0)).cast("long").alias("_errors"),
-        F.max(F.when(F.col("event_name") == spec.support_event, 1).otherwise(0)).alias("_support"),
-        F.max(F.when(F.col("event_name") == spec.cancel_event, 1).otherwise(0)).alias("_cancel"),
-    )
-    joined = facts.join(
-        per_user,
-        (facts.user_id.eqNullSafe(per_user.user_id)) & (facts.experiment_id.eqNullSafe(per_user.experiment_id)),
-        "left",
-    ).select(facts.experiment_id, facts.variant, facts.did_subscribe,
-             F.coalesce(per_user._errors, F.lit(0)).alias("_errors"),
-             F.coalesce(per_user._support, F.lit(0)).alias("_support"),
-             F.coalesce(per_user._cancel, F.lit(0)).alias("_cancel"))
-    out = joined.groupBy(*KEYS).agg(
+    out = facts.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("users"),
-        F.count(F.when(F.col("_errors") > 0, 1)).alias("error_users"),
-        F.sum("_errors").cast("long").alias("error_events"),
-        F.count(F.when(F.col("_support") > 0, 1)).alias("support_users"),
+        F.count(F.when(F.col("error_events") > 0, 1)).alias("error_users"),
+        F.sum("error_events").cast("long").alias("error_events"),
+        F.count(F.when(F.col("did_contact_support") == 1, 1)).alias("support_users"),
         F.count(F.when(F.col("did_subscribe") == 1, 1)).alias("subscribers"),
-        F.count(F.when((F.col("did_subscribe") == 1) & (F.col("_cancel") > 0), 1)).alias("cancelled_users"),
+        F.count(F.when((F.col("did_subscribe") == 1) & (F.col("did_cancel") == 1), 1)).alias("cancelled_users"),
     )
     return out.withColumns({
         "error_rate": safe_div(F.col("error_users"), F.col("users")),

@@ -70,6 +70,7 @@ def score(rows: DataFrame, base: DataFrame, effects: DataFrame,
 
 def uplift_model(facts: DataFrame, users: DataFrame, prior: float = 50.0,
                  spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    rows = feature_rows(facts, users)
+    # Fitting and scoring both read the feature rows; checkpoint them once.
+    rows = feature_rows(facts, users).checkpoint(eager=True)
     base, effects = fit(rows, prior)
     return score(rows, base, effects, spec)

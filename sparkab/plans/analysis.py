@@ -34,6 +34,12 @@ def _summary(spark, data_dir) -> DataFrame:
     return summaries.variant_summary(_facts(spark, data_dir))
 
 
+def _shared_summary(spark, data_dir) -> DataFrame:
+    """The variant summary computed once and checkpointed, for jobs that read it
+    along several branches (otherwise each branch would re-run the dedup)."""
+    return _summary(spark, data_dir).checkpoint(eager=True)
+
+
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.typed_events(raw_events(spark, data_dir))
 
@@ -55,7 +61,7 @@ def user_facts_without_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _summary(spark, data_dir)
+    return summaries.variant_summary(_facts(spark, data_dir), ordered=True)
 
 
 def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +77,7 @@ def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guardrail_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    dedup = _dedup(spark, data_dir)
-    return summaries.guardrail_rates(facts.user_facts(dedup), dedup)
+    return summaries.guardrail_rates(facts.build_facts(_dedup(spark, data_dir), guardrails=True))
 
 
 def daily_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,13 +178,13 @@ def best_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = _summary(spark, data_dir)
+    summary = _shared_summary(spark, data_dir)
     best = reports.best_variant(compare.compare_to_control(summary))
     return reports.headline(summary, best, srm.sample_ratio_check(summary))
 
 
 def decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = _summary(spark, data_dir)
+    summary = _shared_summary(spark, data_dir)
     return reports.decision_report(compare.compare_to_control(summary), srm.sample_ratio_check(summary))
 
 

@@ -676,3 +676,39 @@ SELECT c.experiment_id, c.variant, c.variant_rate AS activation_rate, c.absolute
 FROM cmpd c LEFT JOIN srm_status s ON s.experiment_id IS NOT DISTINCT FROM c.experiment_id
 """
 )
+
+CUMULATIVE_DAILY_LIFT = FACTS_CTES + f""",
+daily AS (
+  SELECT experiment_id, variant, first_exposed_at::DATE AS d, count(*) AS nu, sum(did_activate) AS xa
+  FROM facts WHERE first_exposed_at IS NOT NULL GROUP BY ALL
+),
+days AS (SELECT DISTINCT experiment_id, d FROM daily),
+arms AS (SELECT DISTINCT experiment_id, variant FROM daily WHERE variant IS NOT NULL),
+grid AS (
+  SELECT a.experiment_id, a.variant, y.d FROM arms a JOIN days y ON y.experiment_id IS NOT DISTINCT FROM a.experiment_id
+),
+cum AS (
+  SELECT g.experiment_id, g.variant, g.d,
+    sum(coalesce(x.nu, 0)) OVER w AS users, sum(coalesce(x.xa, 0)) OVER w AS acts
+  FROM grid g LEFT JOIN daily x ON x.experiment_id IS NOT DISTINCT FROM g.experiment_id
+    AND x.variant = g.variant AND x.d = g.d
+  WINDOW w AS (PARTITION BY g.experiment_id, g.variant ORDER BY g.d)
+),
+p AS (
+  SELECT t.experiment_id, t.variant, t.d AS as_of_date, t.users::DOUBLE AS nt, t.acts::DOUBLE AS xt,
+    c.users::DOUBLE AS nc, c.acts::DOUBLE AS xc
+  FROM cum t LEFT JOIN cum c ON c.experiment_id IS NOT DISTINCT FROM t.experiment_id AND c.d = t.d
+    AND c.variant = 'control'
+  WHERE t.variant <> 'control'
+),
+s AS (
+  SELECT *, xt / nt - xc / nc AS lift, (xt + xc) / (nt + nc) AS q FROM p
+),
+s2 AS (
+  SELECT *, CASE WHEN nt > 0 AND nc > 0 THEN sqrt(q * (1 - q) * (1 / nt + 1 / nc)) END AS se FROM s
+)
+SELECT experiment_id, variant, as_of_date, nt::BIGINT AS users_t, coalesce(nc, 0)::BIGINT AS users_c,
+  CASE WHEN nt > 0 AND nc > 0 THEN lift END AS absolute_lift,
+  CASE WHEN nt > 0 AND nc > 0 THEN {normal_p('CASE WHEN se > 0 THEN lift / se END')} END AS p_value
+FROM s2
+"""

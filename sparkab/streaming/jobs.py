@@ -149,6 +149,10 @@ def stream_event_counts_result(spark: SparkSession, work: str) -> DataFrame:
 
 # Live facts and summaries ----------------------------------------------------
 
+# The live jobs land raw rows as Parquet: columnar, so the recomputation of a
+# touched experiment reads only the columns the facts need.
+RAW_FORMAT = "parquet"
+
 
 def stream_user_facts(spark: SparkSession, inbox: str, work: str, files_per_batch: int = 2,
                       with_summary: bool = False) -> None:
@@ -162,9 +166,9 @@ def stream_user_facts(spark: SparkSession, inbox: str, work: str, files_per_batc
     facts_path = f"{work}/facts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*RAW_COLUMNS), f"{work}/raw", batch_id, "json", PARTITION_COLUMNS)
-        landed = read_batches(spark, f"{work}/raw", RAW_SCHEMA, fmt="json")
-        mine = spark.read.schema(RAW_SCHEMA).json(batch_path(f"{work}/raw", batch_id))
+        write_batch(batch.select(*RAW_COLUMNS), f"{work}/raw", batch_id, RAW_FORMAT, PARTITION_COLUMNS)
+        landed = read_batches(spark, f"{work}/raw", RAW_SCHEMA, fmt=RAW_FORMAT)
+        mine = spark.read.schema(RAW_SCHEMA).format(RAW_FORMAT).load(batch_path(f"{work}/raw", batch_id))
         curated.refresh_experiments(spark, landed, mine, facts_path)
         if with_summary:
             summary = variant_summary(curated.read_facts(spark, facts_path))

@@ -15,7 +15,13 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
                 partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's output under its own batch folder, replacing a replay."""
+    """Write one micro-batch's output under its own batch folder, replacing a replay.
+
+    Partitioned outputs are rebalanced on their partition columns first, so a
+    batch's folders are written by several tasks and a hot folder is split.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -40,6 +40,7 @@ CASES = {
     "best_variant": Q.BEST_VARIANT,
     "headline": Q.HEADLINE,
     "formatted_report": Q.FORMATTED_REPORT,
+    "cumulative_daily_lift": Q.CUMULATIVE_DAILY_LIFT,
     "experiment_analysis": Q.EXPERIMENT_ANALYSIS,
     "dashboard_tables": Q.DASHBOARD_TABLES,
 }
