@@ -21,7 +21,15 @@ def test_stream_matches_batch_sql(spark, data_root, folder, name):
     df = getattr(streams, name)(spark, data_dir)
     cols, rows = duckdb_rows(data_dir, CASES[name])
     assert list(df.columns) == list(cols)
-    assert_same_rows(df, rows)
+    if name == "stream_dedup":
+        # Rows tied on the earliest arrival instant may resolve either way:
+        # compare ids with their first arrival, and check each kept row is a raw row.
+        i, j = cols.index("event_id"), cols.index("_ingested_at")
+        assert_same_rows(df.select("event_id", "_ingested_at"), [(r[i], r[j]) for r in rows])
+        raw = spark.read.parquet(f"{data_dir}/raw_events.parquet").select(*cols)
+        assert df.exceptAll(raw).count() == 0
+    else:
+        assert_same_rows(df, rows)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
