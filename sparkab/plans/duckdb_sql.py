@@ -26,12 +26,18 @@ def _flag(c: str) -> str:
 
 
 def gamma_q(a: str, x: str) -> str:
-    """Regularized upper incomplete gamma Q(a, x) by its power series."""
-    return (
-        f"(CASE WHEN ({a}) IS NULL OR ({x}) IS NULL THEN NULL WHEN ({x}) <= 0 THEN 1.0 "
-        f"WHEN ({x}) > 100 THEN 0.0 ELSE greatest(0, 1 - list_sum(list_transform(range(400), "
-        f"lambda k: exp((({a})+k)*ln({x}) - ({x}) - lgamma(({a})+k+1))))) END)"
-    )
+    """Regularized upper incomplete gamma Q(a, x).
+
+    Power series of P for x < a + 1, and the continued fraction of Q (evaluated
+    backward over 200 terms) otherwise, so small tail probabilities keep their
+    relative precision.
+    """
+    series = (f"greatest(0, 1 - list_sum(list_transform(range(400), "
+              f"lambda k: exp((({a})+k)*ln({x}) - ({x}) - lgamma(({a})+k+1)))))")
+    fraction = (f"exp(-({x}) + ({a})*ln({x}) - lgamma({a})) / (({x}) + 1 - ({a}) - list_reduce(range(200, 0, -1), "
+                f"lambda t, n: n*(n-({a}))/(({x}) + 2*n + 1 - ({a}) - t), 0.0))")
+    return (f"(CASE WHEN ({a}) IS NULL OR ({x}) IS NULL THEN NULL WHEN ({x}) <= 0 THEN 1.0 "
+            f"WHEN ({x}) < ({a}) + 1 THEN {series} ELSE {fraction} END)")
 
 
 def normal_p(z: str) -> str:

@@ -86,8 +86,10 @@ def stream_dedup(spark: SparkSession, inbox: str, work: str, files_per_batch: in
     State is the set of (event_id, first ingest instant) emitted so far,
     stored per batch and read back only for the retention window before the
     batch's latest ingest time.  Within a batch the earliest copy of each id
-    is the candidate; it is emitted unless an earlier-or-equal copy was
-    emitted before.  All NULL ids form one id.
+    is the candidate; it is emitted unless a strictly earlier copy was emitted
+    before.  A copy tied with an emitted one on the instant is emitted too, and
+    the result keeps the smallest row of the tie, so the outcome does not
+    depend on which batch a tied copy arrived in.  All NULL ids form one id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = batch.withColumn("_first", iso_instant("_ingested_at"))
@@ -99,7 +101,7 @@ def stream_dedup(spark: SparkSession, inbox: str, work: str, files_per_batch: in
             if horizon is not None:
                 seen = seen.where(F.col("_first") >= F.lit(horizon) - F.expr(f"INTERVAL {retention}"))
             seen = seen.withColumnRenamed("event_id", "_sid").withColumnRenamed("_first", "_sfirst")
-            dup = best["event_id"].eqNullSafe(seen["_sid"]) & (seen["_sfirst"] <= best["_first"])
+            dup = best["event_id"].eqNullSafe(seen["_sid"]) & (seen["_sfirst"] < best["_first"])
             fresh = best.join(seen, dup, "left_anti")
             write_batch(fresh.select(*RAW_COLUMNS), f"{work}/emitted", batch_id)
             write_batch(fresh.select("event_id", "_first"), f"{work}/seen", batch_id)
