@@ -57,14 +57,14 @@ def dq_stickiness(raw: DataFrame) -> DataFrame:
 def dq_event_counts(raw: DataFrame) -> DataFrame:
     """Rows per exact event name, most common first."""
     return (raw.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"))
-            .orderBy(F.desc("events"), F.asc_nulls_first("event_name")))
+            .orderBy(F.desc("events"), F.asc_nulls_last("event_name")))
 
 
 def dq_exposure_counts(raw: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Exposure rows per experiment and variant, duplicates included."""
     return (raw.where(F.col("event_name") == spec.exposure_event)
             .groupBy("experiment_id", "variant").agg(F.count(F.lit(1)).alias("exposure_rows"))
-            .orderBy(F.asc_nulls_first("experiment_id"), F.asc_nulls_first("variant")))
+            .orderBy(F.asc_nulls_last("experiment_id"), F.asc_nulls_last("variant")))
 
 
 def dq_flag_counts(raw: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def raw_event_counts(raw: DataFrame) -> DataFrame:
     """Smoke counts by experiment, event date and event name; no dedup."""
     keys = ["experiment_id", "event_date", "event_name"]
     return (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"))
-            .orderBy(F.desc("event_count"), *[F.asc_nulls_first(k) for k in keys]))
+            .orderBy(F.desc("event_count"), *[F.asc_nulls_last(k) for k in keys]))
 
 
 def late_arrival_profile(raw: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def segment_lift(segments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Da
         "control_activation_rate", abs_lift.alias("absolute_lift"),
         F.try_divide(abs_lift, F.col("control_activation_rate")).alias("relative_lift"),
     )
-    return out.orderBy("experiment_id", "segment_column", F.desc_nulls_last("relative_lift"),
+    return out.orderBy(F.asc_nulls_last("experiment_id"), "segment_column", F.desc_nulls_last("relative_lift"),
                        F.desc("users"), F.asc_nulls_last("segment"), "variant")
 
 

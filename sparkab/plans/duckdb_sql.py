@@ -386,6 +386,8 @@ SEGMENT_LIFT = SEGMENT_CTES + """
 SELECT experiment_id, segment_column, segment, variant, users, activations, revenue, activation_rate,
   avg_revenue_per_user, control_activation_rate, absolute_lift, relative_lift
 FROM seglift
+ORDER BY experiment_id ASC NULLS LAST, segment_column, relative_lift DESC NULLS LAST, users DESC,
+  segment ASC NULLS LAST, variant
 """
 
 SEGMENT_LIFT_ADJUSTED = SEGMENT_CTES + f""",
@@ -415,6 +417,7 @@ SELECT experiment_id, device_type, traffic_source, plan_type, country, variant,
   round(sum(revenue::DECIMAL(28,9)), 2)::DOUBLE AS total_revenue,
   round(avg(revenue::DECIMAL(28,9)), 2)::DOUBLE AS avg_revenue_per_user
 FROM facts GROUP BY ALL
+ORDER BY ALL ASC NULLS LAST
 """
 
 SEGMENT_PIVOT = SEGMENT_CTES + """
@@ -424,6 +427,7 @@ SELECT segment_column, segment,
   max(activation_rate) FILTER (WHERE variant = 'guided_checklist') AS guided_checklist
 FROM seg WHERE experiment_id = 'onboarding_flow_v2' AND variant IN ('control', 'simplified', 'guided_checklist')
 GROUP BY segment_column, segment
+ORDER BY segment_column, segment ASC NULLS LAST
 """
 
 _BEST_CTE = """,
@@ -477,11 +481,13 @@ SELECT experiment_id, user_id, list_sort(list(DISTINCT variant) FILTER (WHERE va
 FROM raw_events GROUP BY experiment_id, user_id HAVING count(DISTINCT variant) >= 2
 """
 
-DQ_EVENT_COUNTS = "SELECT event_name, count(*)::BIGINT AS events FROM raw_events GROUP BY event_name"
+DQ_EVENT_COUNTS = ("SELECT event_name, count(*)::BIGINT AS events FROM raw_events GROUP BY event_name "
+                   "ORDER BY events DESC, event_name ASC NULLS LAST")
 
 DQ_EXPOSURE_COUNTS = """
 SELECT experiment_id, variant, count(*)::BIGINT AS exposure_rows FROM raw_events
 WHERE event_name = 'experiment_exposed' GROUP BY experiment_id, variant
+ORDER BY experiment_id ASC NULLS LAST, variant ASC NULLS LAST
 """
 
 DQ_FLAG_COUNTS = """
@@ -513,6 +519,7 @@ FROM raw_events
 RAW_EVENT_COUNTS = """
 SELECT experiment_id, event_date, event_name, count(*)::BIGINT AS event_count
 FROM raw_events GROUP BY ALL
+ORDER BY event_count DESC, experiment_id ASC NULLS LAST, event_date ASC NULLS LAST, event_name ASC NULLS LAST
 """
 
 LATE_ARRIVAL_PROFILE = f"""
