@@ -315,3 +315,31 @@ def test_uplift_model_finds_planted_segment_effect(spark):
     joined = uplift_model(df, users).join(df.select("user_id", "device_type"), "user_id")
     means = {r.device_type: r.u for r in joined.groupBy("device_type").agg(F.avg("expected_uplift").alias("u")).collect()}
     assert means["mobile"] > 0.15 and abs(means["desktop"]) < means["mobile"] / 2
+
+
+@pytest.mark.parametrize("t,df,p", [(2.228139, 10, 0.05), (2.570582, 5, 0.05), (2.042272, 30, 0.05),
+                                    (-3.169273, 10, 0.01), (0.0, 7, 1.0)])
+def test_student_t_tail_vectors(spark, t, df, p):
+    from sparkab.functions.stats import student_t_two_sided_p
+    got = spark.range(1).select(student_t_two_sided_p(F.lit(t), F.lit(float(df))).alias("p")).first().p
+    assert abs(got - p) < 2e-6
+
+
+def test_welch_statistics_brute_force(spark):
+    from sparkab.operators.compare import revenue_welch_test
+    t_vals = [0.0, 29.0, 0.0, 99.0, 12.5, 0.0, 29.0]
+    c_vals = [0.0, 0.0, 29.0, 0.0, 0.0]
+    rows = [(f"t{i}", "e", "t", v) for i, v in enumerate(t_vals)] + [(f"c{i}", "e", "control", v) for i, v in enumerate(c_vals)]
+    df = spark.createDataFrame(rows, "user_id string, experiment_id string, variant string, revenue double")
+    r = revenue_welch_test(df).first()
+
+    def mv(xs):
+        m = sum(xs) / len(xs)
+        return m, sum((x - m) ** 2 for x in xs) / (len(xs) - 1)
+    mt, vt = mv(t_vals)
+    mc, vc = mv(c_vals)
+    a, b = vt / len(t_vals), vc / len(c_vals)
+    t = (mt - mc) / math.sqrt(a + b)
+    dof = (a + b) ** 2 / (a * a / (len(t_vals) - 1) + b * b / (len(c_vals) - 1))
+    assert abs(r.t - t) < 1e-9 and abs(r.df - dof) < 1e-9 and abs(r.diff - (mt - mc)) < 1e-9
+    assert 0 < r.p_value < 1
