@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkab.operators.compare import with_control
+from sparkab.session import materialize
 from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
 RESAMPLE_SCHEMA = "experiment_id string, variant string, resample int, mean double"
@@ -51,7 +52,7 @@ def bootstrap_revenue_lift(facts: DataFrame, resamples: int = 1000, seed: int =
     """
     arms = facts.where(F.col("variant").isNotNull()).withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
     hist = arms.groupBy("experiment_id", "variant", "revenue").agg(F.count(F.lit(1)).alias("users"))
-    hist = hist.checkpoint(eager=True)
+    hist = materialize(hist, "revenue_histogram")
     draws = hist.groupBy("experiment_id", "variant").applyInPandas(_resample_arm(resamples, seed), RESAMPLE_SCHEMA)
     paired = with_control(draws, ["mean"], spec, by=("experiment_id", "resample"))
     bounds = paired.groupBy("experiment_id", "variant").agg(

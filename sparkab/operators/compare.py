@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkab.functions.stats import normal_two_sided_p, safe_div, student_t_two_sided_p
+from sparkab.session import materialize
 from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
 
@@ -193,9 +194,9 @@ def cumulative_arm_counts(facts: DataFrame) -> DataFrame:
     exposed = facts.where(F.col("first_exposed_at").isNotNull()).withColumn("d", F.to_date("first_exposed_at"))
     daily = exposed.groupBy("experiment_id", "variant", "d").agg(
         F.count(F.lit(1)).alias("nu"), F.sum("did_activate").cast("long").alias("xa"))
-    # Arms x days is small; checkpoint it so the three branches below share one
+    # Arms x days is small; store it so the three branches below share one
     # computation of the facts instead of three.
-    daily = daily.checkpoint(eager=True)
+    daily = materialize(daily, "daily_arm_counts")
     days = daily.select(F.col("experiment_id").alias("_e"), "d").distinct()
     arms = daily.select("experiment_id", "variant").where(F.col("variant").isNotNull()).distinct()
     grid = arms.join(days, arms["experiment_id"].eqNullSafe(days["_e"])).drop("_e")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkab.session import materialize
 from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
 FEATURES = ("device_type", "traffic_source", "plan_type", "country", "is_returning_user")
@@ -70,7 +71,7 @@ def score(rows: DataFrame, base: DataFrame, effects: DataFrame,
 
 def uplift_model(facts: DataFrame, users: DataFrame, prior: float = 50.0,
                  spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    # Fitting and scoring both read the feature rows; checkpoint them once.
-    rows = feature_rows(facts, users).checkpoint(eager=True)
+    # Fitting and scoring both read the feature rows; store them once.
+    rows = materialize(feature_rows(facts, users), "uplift_features")
     base, effects = fit(rows, prior)
     return score(rows, base, effects, spec)

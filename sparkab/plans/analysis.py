@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkab.operators import bootstrap, compare, events, facts, reports, segments, sequential, srm, summaries, uplift
 from sparkab.plans.tables import raw_events, table
-from sparkab.session import run_dir
+from sparkab.session import materialize, run_dir
 
 # The experiment and arms shown in the dashboard's segment matrix.
 PIVOT_EXPERIMENT = "onboarding_flow_v2"
@@ -35,9 +35,9 @@ def _summary(spark, data_dir) -> DataFrame:
 
 
 def _shared_summary(spark, data_dir) -> DataFrame:
-    """The variant summary computed once and checkpointed, for jobs that read it
+    """The variant summary computed once and stored, for jobs that read it
     along several branches (otherwise each branch would re-run the dedup)."""
-    return _summary(spark, data_dir).checkpoint(eager=True)
+    return materialize(_summary(spark, data_dir), "variant_summary")
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:

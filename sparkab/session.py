@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
@@ -23,11 +23,14 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that land files, keep streaming checkpoints or cut lineage write
     below it, so every executor sees the same files and a lost executor's
-    work can be recomputed from them.
+    work can be recomputed from them.  When no checkpoint folder is set the
+    session's warehouse folder, also shared by every executor, is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
@@ -36,3 +39,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{shared_root(spark)}/sparkab-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and read it back.
+
+    Used where several branches of one plan read the same intermediate
+    result: they then share one computation, and a lost executor recomputes
+    from the stored files rather than from the raw data.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
