@@ -83,3 +83,36 @@ def test_job_matches_sql(spark, data_root, folder, name):
     cols, rows = duckdb_rows(data_dir, CASES[name])
     assert list(df.columns) == list(cols)
     assert_same_rows(df, rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_users_within_five_percent(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {(r.experiment_id, r.variant): r for r in analysis.approx_users_by_variant(spark, data_dir).collect()}
+    _, rows = duckdb_rows(data_dir, """
+        SELECT experiment_id, variant, count(*) AS n, count(DISTINCT user_id) AS d FROM raw_events
+        WHERE event_name = 'experiment_exposed' AND user_id IS NOT NULL GROUP BY ALL""")
+    assert len(got) == len(rows)
+    for exp, var, n, d in rows:
+        r = got[(exp, var)]
+        assert r.exposure_rows == n and abs(r.approx_users - d) <= 0.05 * d
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_time_to_activate_ranks_within_one_percent(spark, data_root, folder):
+    import math
+
+    data_dir = f"{data_root}/{folder}"
+    got = {(r.experiment_id, r.variant): r for r in analysis.time_to_activate_percentiles(spark, data_dir).collect()}
+    _, rows = duckdb_rows(data_dir, Q.FACTS_CTES + """
+        SELECT experiment_id, variant, list_sort(list((epoch_us(onboarding_completed_at) - epoch_us(first_exposed_at)) / 3600e6))
+        FROM funnel WHERE first_exposed_at IS NOT NULL AND onboarding_completed_at >= first_exposed_at GROUP BY ALL""")
+    assert len(got) == len(rows)
+    for exp, var, hours in rows:
+        r = got[(exp, var)]
+        assert r.users == len(hours)
+        for q, value in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            target = math.ceil(q * len(hours))
+            slack = 0.01 * len(hours)
+            positions = [i + 1 for i, h in enumerate(hours) if abs(h - value) < 1e-9]
+            assert positions and min(abs(p - target) for p in positions) <= slack, (exp, var, q)
