@@ -221,3 +221,28 @@ def cumulative_daily_lift(facts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC)
         F.when(defined, F.col("absolute_lift")).alias("absolute_lift"),
         F.when(defined, F.col("p_value")).alias("p_value"),
     )
+
+
+GUARDRAIL_METRICS = (
+    ("error_rate", "error_users", "users"),
+    ("support_rate", "support_users", "users"),
+    ("cancel_rate", "cancelled_users", "subscribers"),
+)
+
+
+def guardrail_lift(guardrails: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each treatment's guardrail rates against control, with a pooled z-test.
+
+    Takes the output of ``summaries.guardrail_rates``.  A guardrail is
+    ``harmful`` when the treatment's rate is significantly higher than
+    control's (the same test and level as the ship rule, with the sign flipped).
+    """
+    long = None
+    for metric, hits, base in GUARDRAIL_METRICS:
+        part = guardrails.select("experiment_id", F.lit(metric).alias("metric"), "variant",
+                                 F.col(base).alias("users"), F.col(hits).alias("hits"))
+        long = part if long is None else long.unionByName(part)
+    cmp = proportion_comparison(long, success="hits", spec=spec, by=("experiment_id", "metric"))
+    harmful = F.coalesce((F.col("p_value") < F.lit(spec.alpha)) & (F.col("absolute_lift") > 0), F.lit(False))
+    return cmp.select("experiment_id", "variant", "metric", "control_rate", "variant_rate", "absolute_lift",
+                      "p_value", harmful.alias("harmful"))

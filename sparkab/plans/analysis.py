@@ -246,3 +246,9 @@ def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows with redeliveries under one landing key collapsed to the last write."""
     return events.latest_landing(raw_events(spark, data_dir))
+
+
+def guardrail_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guardrail rates of each treatment against control, flagged when significantly worse."""
+    rates = summaries.guardrail_rates(facts.build_facts(_dedup(spark, data_dir), guardrails=True))
+    return compare.guardrail_lift(rates)

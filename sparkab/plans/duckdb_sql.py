@@ -725,3 +725,26 @@ SELECT experiment_id, variant, as_of_date, nt::BIGINT AS users_t, coalesce(nc, 0
   CASE WHEN nt > 0 AND nc > 0 THEN {normal_p('CASE WHEN se > 0 THEN lift / se END')} END AS p_value
 FROM s2
 """
+
+GUARDRAIL_LIFT = GUARDRAIL_RATES.replace("SELECT experiment_id, variant, count(*)::BIGINT AS users,", ", g AS (\nSELECT experiment_id, variant, count(*)::BIGINT AS users,", 1).rstrip() + f"""
+),
+long AS (
+  SELECT experiment_id, 'error_rate' AS metric, variant, users::DOUBLE AS n, error_users::DOUBLE AS x FROM g
+  UNION ALL SELECT experiment_id, 'support_rate', variant, users, support_users FROM g
+  UNION ALL SELECT experiment_id, 'cancel_rate', variant, subscribers, cancelled_users FROM g
+),
+pairs AS (
+  SELECT t.experiment_id, t.variant, t.metric, t.x AS xt, t.n AS nt, c.x AS xc, c.n AS nc
+  FROM long t LEFT JOIN long c ON c.experiment_id IS NOT DISTINCT FROM t.experiment_id AND c.metric = t.metric
+    AND c.variant = 'control'
+  WHERE t.variant IS NOT NULL AND t.variant <> 'control'
+),
+s AS (SELECT *, xt / nullif(nt, 0) AS rt, xc / nullif(nc, 0) AS rc, (xt + xc) / nullif(nt + nc, 0) AS q FROM pairs),
+s2 AS (SELECT *, rt - rc AS lift, sqrt(q * (1 - q) * (1 / nullif(nt, 0) + 1 / nullif(nc, 0))) AS se FROM s),
+s3 AS (
+  SELECT experiment_id, variant, metric, rc AS control_rate, rt AS variant_rate, lift AS absolute_lift,
+    {normal_p('CASE WHEN se > 0 THEN lift / se END')} AS p_value
+  FROM s2
+)
+SELECT *, coalesce(p_value < 0.05 AND absolute_lift > 0, false) AS harmful FROM s3
+"""

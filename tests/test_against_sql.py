@@ -18,6 +18,7 @@ CASES = {
     "signup_rate": Q.SIGNUP_RATE,
     "funnel_conversion": Q.FUNNEL_CONVERSION,
     "guardrail_rates": Q.GUARDRAIL_RATES,
+    "guardrail_lift": Q.GUARDRAIL_LIFT,
     "daily_exposures": Q.DAILY_EXPOSURES,
     "pre_exposure_conversions": Q.PRE_EXPOSURE_CONVERSIONS,
     "session_summary": Q.SESSION_SUMMARY,
