@@ -246,3 +246,25 @@ def guardrail_lift(guardrails: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
     harmful = F.coalesce((F.col("p_value") < F.lit(spec.alpha)) & (F.col("absolute_lift") > 0), F.lit(False))
     return cmp.select("experiment_id", "variant", "metric", "control_rate", "variant_rate", "absolute_lift",
                       "p_value", harmful.alias("harmful"))
+
+
+def holm_adjusted(comparison: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Holm step-down adjustment of the treatments' p-values within each experiment.
+
+    With the m non-NULL p-values of an experiment sorted ascending, the i-th
+    gets max over j <= i of min(1, (m - j + 1) p_(j)); ties take their rank in
+    (p, variant) order.  ``significant`` keeps the family-wise error rate at
+    alpha across the experiment's arms.
+    """
+    family = Window.partitionBy("experiment_id")
+    ranked = comparison.withColumns({
+        "_m": F.count("p_value").over(family),
+        "_rank": F.row_number().over(family.orderBy(F.asc_nulls_last("p_value"), F.asc_nulls_last("variant"))),
+    })
+    step = F.least(F.lit(1.0), (F.col("_m") - F.col("_rank") + 1) * F.col("p_value"))
+    running = family.orderBy("_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranked.withColumn("adjusted_p", F.when(F.col("p_value").isNotNull(), F.max(step).over(running)))
+    return out.select(
+        "experiment_id", "variant", "absolute_lift", "p_value", "adjusted_p",
+        F.coalesce(F.col("adjusted_p") < F.lit(spec.alpha), F.lit(False)).alias("significant"),
+    )

@@ -252,3 +252,8 @@ def guardrail_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guardrail rates of each treatment against control, flagged when significantly worse."""
     rates = summaries.guardrail_rates(facts.build_facts(_dedup(spark, data_dir), guardrails=True))
     return compare.guardrail_lift(rates)
+
+
+def holm_adjusted_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment comparisons with Holm-adjusted p-values across each experiment's arms."""
+    return compare.holm_adjusted(compare.compare_to_control(_summary(spark, data_dir)))

@@ -748,3 +748,18 @@ s3 AS (
 )
 SELECT *, coalesce(p_value < 0.05 AND absolute_lift > 0, false) AS harmful FROM s3
 """
+
+HOLM_ADJUSTED_COMPARISONS = COMPARISON_CTES + """,
+ranked AS (
+  SELECT *, count(p_value) OVER (PARTITION BY experiment_id) AS m,
+    row_number() OVER (PARTITION BY experiment_id ORDER BY p_value ASC NULLS LAST, variant ASC NULLS LAST) AS j
+  FROM cmpd
+),
+adj AS (
+  SELECT *, CASE WHEN p_value IS NOT NULL THEN max(least(1.0, (m - j + 1) * p_value)) OVER (
+    PARTITION BY experiment_id ORDER BY j ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS adjusted_p
+  FROM ranked
+)
+SELECT experiment_id, variant, absolute_lift, p_value, adjusted_p, coalesce(adjusted_p < 0.05, false) AS significant
+FROM adj
+"""

@@ -19,6 +19,7 @@ CASES = {
     "funnel_conversion": Q.FUNNEL_CONVERSION,
     "guardrail_rates": Q.GUARDRAIL_RATES,
     "guardrail_lift": Q.GUARDRAIL_LIFT,
+    "holm_adjusted_comparisons": Q.HOLM_ADJUSTED_COMPARISONS,
     "daily_exposures": Q.DAILY_EXPOSURES,
     "pre_exposure_conversions": Q.PRE_EXPOSURE_CONVERSIONS,
     "session_summary": Q.SESSION_SUMMARY,

@@ -343,3 +343,12 @@ def test_welch_statistics_brute_force(spark):
     dof = (a + b) ** 2 / (a * a / (len(t_vals) - 1) + b * b / (len(c_vals) - 1))
     assert abs(r.t - t) < 1e-9 and abs(r.df - dof) < 1e-9 and abs(r.diff - (mt - mc)) < 1e-9
     assert 0 < r.p_value < 1
+
+
+def test_holm_vector(spark):
+    df = spark.createDataFrame([("e", "a", 0.1, 0.01), ("e", "b", 0.1, 0.04), ("e", "c", 0.1, 0.03), ("e", "d", 0.0, None)],
+                               "experiment_id string, variant string, absolute_lift double, p_value double")
+    got = {r.variant: (r.adjusted_p, r.significant) for r in compare.holm_adjusted(df).collect()}
+    assert got["a"][0] == pytest.approx(0.03) and got["a"][1]
+    assert got["c"][0] == pytest.approx(0.06) and got["b"][0] == pytest.approx(0.06) and not got["b"][1]
+    assert got["d"] == (None, False)
