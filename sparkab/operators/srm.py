@@ -68,3 +68,37 @@ def srm_goodness_of_fit(facts: DataFrame, experiments: DataFrame,
     ).where(F.col("users") > 0)
     p = chi2_upper_tail(F.col("chi_square"), F.col("arms") - 1)
     return out.withColumn("p_value", p).withColumn("status", _status(F.col("p_value"), spec)).select(*SRM_COLUMNS)
+
+
+def srm_by_segment(facts: DataFrame, experiments: DataFrame, columns=("device_type", "traffic_source", "plan_type", "country"),
+                   spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
+    """Goodness-of-fit sample-ratio check within each segment value.
+
+    A split that holds overall can still break inside one device or country
+    (a client that drops exposures for one arm); this locates it.  Users per
+    arm are counted in one pass over the unpivoted facts, then tested against
+    the registry's planned weights exactly as ``srm_goodness_of_fit``.
+    """
+    long = facts.unpivot(["experiment_id", "variant"], list(columns), "segment_column", "segment")
+    counts = long.groupBy("experiment_id", "segment_column", "segment", "variant").agg(F.count(F.lit(1)).alias("o"))
+    planned = experiments.select(
+        "experiment_id", F.posexplode(F.arrays_zip("variants", "weights")).alias("_pos", "_arm"),
+    ).select("experiment_id", F.col("_arm.variants").alias("variant"), F.col("_arm.weights").alias("w"))
+    cells = counts.select("experiment_id", "segment_column", "segment").distinct()
+    grid = cells.join(planned, "experiment_id")
+    seen = counts.select(F.col("experiment_id").alias("_e"), F.col("segment_column").alias("_c"),
+                         F.col("segment").alias("_s"), F.col("variant").alias("_v"), "o")
+    on = ((grid["experiment_id"] == seen["_e"]) & (grid["segment_column"] == seen["_c"])
+          & grid["segment"].eqNullSafe(seen["_s"]) & (grid["variant"] == seen["_v"]))
+    joined = grid.join(seen, on, "left").select(
+        "experiment_id", "segment_column", "segment", "variant", "w", F.coalesce(F.col("o"), F.lit(0)).alias("o"))
+    w = Window.partitionBy("experiment_id", "segment_column", "segment")
+    with_n = joined.withColumn("n", F.sum("o").over(w))
+    term = F.try_divide(F.pow(F.col("o") - F.col("n") * F.col("w"), 2), F.col("n") * F.col("w"))
+    out = with_n.groupBy("experiment_id", "segment_column", "segment").agg(
+        F.count(F.lit(1)).cast("int").alias("arms"),
+        F.max("n").cast("long").alias("users"),
+        F.sum(term).alias("chi_square"),
+    ).where(F.col("users") > 0)
+    p = chi2_upper_tail(F.col("chi_square"), F.col("arms") - 1)
+    return out.withColumn("p_value", p).withColumn("status", _status(F.col("p_value"), spec))

@@ -257,3 +257,8 @@ def guardrail_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def holm_adjusted_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment comparisons with Holm-adjusted p-values across each experiment's arms."""
     return compare.holm_adjusted(compare.compare_to_control(_summary(spark, data_dir)))
+
+
+def srm_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample-ratio check against planned weights within every segment value."""
+    return srm.srm_by_segment(_facts(spark, data_dir), table(spark, data_dir, "experiments"))

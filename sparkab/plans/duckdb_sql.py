@@ -763,3 +763,31 @@ adj AS (
 SELECT experiment_id, variant, absolute_lift, p_value, adjusted_p, coalesce(adjusted_p < 0.05, false) AS significant
 FROM adj
 """
+
+SRM_BY_SEGMENT = FACTS_CTES + f""",
+long AS (
+  SELECT experiment_id, 'device_type' AS segment_column, device_type AS segment, variant FROM facts
+  UNION ALL SELECT experiment_id, 'traffic_source', traffic_source, variant FROM facts
+  UNION ALL SELECT experiment_id, 'plan_type', plan_type, variant FROM facts
+  UNION ALL SELECT experiment_id, 'country', country, variant FROM facts
+),
+counts AS (SELECT experiment_id, segment_column, segment, variant, count(*) AS o FROM long GROUP BY ALL),
+cells AS (SELECT DISTINCT experiment_id, segment_column, segment FROM counts),
+planned AS (SELECT experiment_id, unnest(variants) AS variant, unnest(weights) AS w FROM experiments),
+j AS (
+  SELECT c.experiment_id, c.segment_column, c.segment, p.variant, p.w, coalesce(k.o, 0) AS o
+  FROM cells c JOIN planned p ON p.experiment_id = c.experiment_id
+  LEFT JOIN counts k ON k.experiment_id = c.experiment_id AND k.segment_column = c.segment_column
+    AND k.segment IS NOT DISTINCT FROM c.segment AND k.variant = p.variant
+),
+n AS (SELECT *, sum(o) OVER (PARTITION BY experiment_id, segment_column, segment) AS n FROM j),
+chi AS (
+  SELECT experiment_id, segment_column, segment, count(*)::INTEGER AS arms, max(n)::BIGINT AS users,
+    sum(power(o - n * w, 2) / nullif(n * w, 0)) AS chi_square
+  FROM n GROUP BY ALL HAVING max(n) > 0
+),
+srm AS (
+  SELECT *, CASE WHEN arms <= 1 THEN 1.0 ELSE {gamma_q('(arms - 1) / 2.0', 'chi_square / 2.0')} END AS p_value FROM chi
+)
+SELECT *, CASE WHEN p_value >= 0.01 THEN 'pass' ELSE 'investigate_sample_ratio_mismatch' END AS status FROM srm
+"""

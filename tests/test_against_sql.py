@@ -20,6 +20,7 @@ CASES = {
     "guardrail_rates": Q.GUARDRAIL_RATES,
     "guardrail_lift": Q.GUARDRAIL_LIFT,
     "holm_adjusted_comparisons": Q.HOLM_ADJUSTED_COMPARISONS,
+    "srm_by_segment": Q.SRM_BY_SEGMENT,
     "daily_exposures": Q.DAILY_EXPOSURES,
     "pre_exposure_conversions": Q.PRE_EXPOSURE_CONVERSIONS,
     "session_summary": Q.SESSION_SUMMARY,
