@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkab.llm import decontaminate, lines, packing, quality, simhash
+from sparkab.llm import decontaminate, html, licenses, lines, packing, pii, quality, secrets, simhash, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,48 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one has."""
     return lines.score(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in each document and how much of each is there."""
+    return licenses.scan(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html.extract(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal identifiers in each document, and the words that disclose them."""
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return pii.find(_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, pii.KINDS[:4]), F.sha2(pii.joined(F.col("base")), 256).alias("base_sha256"),
+        pii.joined(F.array_sort(F.concat("base", "terms"))).alias("spans"))
+
+
+SITES = [
+    urls.Listed("block", "net/"),
+    urls.Listed("allow", "example.net/en/"),
+    urls.Listed("block", "example.com/de/"),
+    urls.Listed("allow", "org/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to fetch each page, by listed sites and by rules mined from labelled documents.
+
+    The last number in an address is the id of the document made from the page.
+    """
+    pages = _table(spark, data_dir, "pages")
+    number = F.regexp_extract(urls.path_of(F.col("url")), r"([0-9]+)[^0-9]*$", 1).try_cast("long")
+    unwanted = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
+    labelled = pages.select("url", number.alias("doc_id")).join(_table(spark, data_dir, "labels"), "doc_id").select("url", unwanted)
+    return urls.judge(pages, SITES, urls.mine(labelled))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document."""
+    found = secrets.scan(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
