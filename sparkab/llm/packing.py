@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +27,8 @@ from pyspark.sql import functions as F
 #: How byte-level BPE splits a text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: The id after the last one of each document.
+END = np.zeros(1, np.uint32)
 #: Sequences that one task can number.
 PER_TASK = 1 << 40
 
@@ -70,10 +71,10 @@ class Piece:
         return (Piece(self.row, self.start, self.ids[:tokens], self.loss_from),
                 Piece(self.row, self.start + tokens, self.ids[tokens:], self.loss_from))
 
-    def fitting(self, tokens: int, loss: int) -> int:
-        """How many of its first tokens fit into the room left."""
-        prompt = max(0, self.loss_from - self.start)
-        return min(len(self.ids), tokens, prompt + loss)
+    @property
+    def prompt(self) -> int:
+        """Its first tokens that bear no loss, and more than there are if none does."""
+        return max(0, self.loss_from - self.start)
 
 
 def sequences(pieces: Iterator[Piece], limits: Limits) -> Iterator[list[Piece]]:
@@ -83,33 +84,38 @@ def sequences(pieces: Iterator[Piece], limits: Limits) -> Iterator[list[Piece]]:
     sequence can be left with room that no piece was there to fill, unless
     the segments or the loss-bearing tokens run out first.
     """
-    pool: deque[Piece] = deque()
-    full = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
+    full = np.array([limits.tokens, 1.0 * limits.segments, limits.loss_tokens])
+    pool: list[Piece | None] = [None] * limits.pool
+    needs, prompts = np.full((limits.pool, 3), np.inf), np.zeros(limits.pool)
+    free = list(range(limits.pool))
+
+    def put(place: int, piece: Piece | None) -> None:
+        pool[place] = piece
+        needs[place] = np.inf if piece is None else (len(piece.ids), 1, piece.loss)
+        prompts[place] = piece.prompt if piece else 0
+
     while True:
-        while len(pool) < limits.pool and (piece := next(pieces, None)):
-            pool.append(piece)
-        if not pool:
+        while free and (piece := next(pieces, None)):
+            if len(piece.ids) == limits.tokens and piece.loss <= limits.loss_tokens:
+                yield [piece]  # fits into an empty sequence only, and fills it
+            else:
+                put(free.pop(), piece)
+        if len(free) == limits.pool:
             return
-        needs = np.array([(len(p.ids), 1, p.loss) for p in pool], float)
-        waiting = np.ones(len(pool), bool)
         room, chosen = full.copy(), []
-        while True:
-            fits = waiting & (needs <= room).all(axis=1)
-            if not fits.any():
-                break
-            best = int(np.argmax(np.where(fits, (needs / full) @ (room / full), -1)))
+        while (fits := np.flatnonzero((needs <= room).all(axis=1))).size:
+            best = fits[np.argmax((needs[fits] / full) @ (room / full))]
             chosen.append(pool[best])
-            waiting[best] = False
             room -= needs[best]
-        rest = [p for p, w in zip(pool, waiting) if w]
-        if room[0] and room[1] and rest:
-            sizes = [p.fitting(int(room[0]), int(room[2])) for p in rest]
-            best = int(np.argmax(sizes))
-            if sizes[best]:
-                placed, left = rest[best].cut(sizes[best])
-                chosen.append(placed)
-                rest[best] = left
-        pool = deque(rest)
+            put(best, None)
+            free.append(best)
+        if room.all() and len(free) < limits.pool:
+            sizes = np.minimum(np.minimum(needs[:, 0], room[0]), prompts + room[2])
+            sizes[free] = 0
+            best = np.argmax(sizes)
+            placed, left = pool[best].cut(int(sizes[best]))
+            chosen.append(placed)
+            put(best, left)
         yield chosen
 
 
@@ -130,15 +136,15 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), prompt_col
         encoding = encoder(ranks.value)
         documents: dict[int, list] = {}  # doc_id, tokens, tokens not placed yet
 
-        def encode(text: str | None) -> list[int]:
-            return encoding.encode(text, allowed_special="all") if text else []
+        def encode(text: str | None) -> np.ndarray:
+            return encoding.encode_to_numpy(text or "", allowed_special="all")
 
         def pieces() -> Iterator[Piece]:
             row = 0
             for batch in batches:
                 for doc_id, text, prompt in zip(batch["doc_id"], batch["text"], batch["prompt"]):
                     before = encode(prompt)
-                    ids = np.array([*before, *encode(text), 0], "<u4")
+                    ids = np.concatenate([before, encode(text), END]).astype("<u4", copy=False)
                     documents[row] = [None if pd.isna(doc_id) else int(doc_id), len(ids), len(ids)]
                     for start in range(0, len(ids), limits.tokens):
                         yield Piece(row, start, ids[start:start + limits.tokens], len(before))
