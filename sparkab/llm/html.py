@@ -40,6 +40,8 @@ NOISE_WORDS = frozenset(
 NOISE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 #: Share of a container's prose that also counts for the container around it.
 OUTER_SHARE = 0.7
+#: Groups into which each host's pages are dealt, so that a very large host keeps many tasks busy.
+SPLITS = 64
 
 
 def is_noise(tag: str, attributes: dict[str, str]) -> bool:
@@ -187,5 +189,7 @@ def extract(pages: DataFrame) -> DataFrame:
     votes = (pages.where("html IS NOT NULL").select("host", main_path("html").alias("path"))
              .groupBy("host", "path").agg(F.count("*").alias("votes")))
     best = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    winners = votes.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "path")
-    return pages.join(winners, "host", "left").select("page_id", "url", text_at("html", "path").alias("text"), "path")
+    winners = (votes.withColumn("place", F.row_number().over(best)).where("place = 1")
+               .select("host", "path", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("split")))
+    split = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPLITS)).cast("int")
+    return pages.withColumn("split", split).join(winners, ["host", "split"], "left").select("page_id", "url", text_at("html", "path").alias("text"), "path")

@@ -23,6 +23,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 class Bands:
     """Limits of the compression ratio, which is the size before over the size after.
 
+    Random base64 text carries six bits in a byte, so its ratio stays under 1.34
+    at any length, while prose of a thousand bytes exceeds 1.5.
+
     ``documents`` holds (bytes from which on the limits apply, least ratio,
     largest ratio).  A chunk of ``chunk_bytes`` is out of bounds outside
     ``chunk``; a document with more than ``bad_share`` of such chunks goes.
@@ -31,12 +34,12 @@ class Bands:
     documents: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 3.0),
         (256, 0.9, 3.5),
-        (1024, 1.1, 4.5),
-        (4096, 1.2, 5.5),
-        (16384, 1.25, 7.0),
+        (1024, 1.35, 4.5),
+        (4096, 1.4, 5.5),
+        (16384, 1.4, 7.0),
     )
     chunk_bytes: int = 4096
-    chunk: tuple[float, float] = (1.1, 5.5)
+    chunk: tuple[float, float] = (1.35, 5.5)
     bad_share: float = 0.25
     level: int = 3
 
