@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, 'T', time, an optional 1-6 digit fraction and an
 # optional zone (Z or +-HH:MM).  No zone means UTC.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Decimal text: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

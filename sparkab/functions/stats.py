@@ -82,8 +82,11 @@ def rounded_ratio(num: Column, den: Column, digits: int) -> Column:
 
 
 def money(c: Column) -> Column:
-    """Revenue as an exact decimal, so sums do not depend on row order."""
-    return c.cast("decimal(28,9)")
+    """Revenue as an exact decimal, so sums do not depend on row order.
+
+    An amount of 20 or more digits before the point is no amount and gives NULL.
+    """
+    return c.try_cast("decimal(28,9)")
 
 
 def money_round(c: Column, digits: int = 2) -> Column:

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from sparkab.schemas import USER_FACT_COLUMNS
 
-# Registries up to this many live experiments are broadcast to every task for
-# the user x experiment product; larger ones fall back to a shuffled product.
-MAX_BROADCAST_EXPERIMENTS = 10_000
-
 
 def hash_bucket(experiment_id, user_id, buckets: int = 100):
     """Salted, sticky bucket: first 8 hex digits of md5('<experiment>:<user>') mod 100."""
@@ -32,14 +28,12 @@ def assign_variants(users: DataFrame, experiments: DataFrame) -> DataFrame:
 
     The arm depends only on the two ids, so re-running the assignment, or
     running it in another engine, gives the same arm.  Each user meets every
-    live experiment; the registry is broadcast when its size is within
-    ``MAX_BROADCAST_EXPERIMENTS`` rows, else the product is shuffled.
+    live experiment, which is what the result consists of; Spark broadcasts
+    the registry if its bytes allow it.
     """
     live = (experiments.where(F.coalesce(F.col("status") != "draft", F.lit(True)))
             .select("experiment_id", "variants", arm_upper_bounds(F.col("weights")).alias("_upper")))
-    n_live = live.count()
-    right = F.broadcast(live) if n_live <= MAX_BROADCAST_EXPERIMENTS else live
-    pairs = users.select("user_id").crossJoin(right)
+    pairs = users.select("user_id").crossJoin(live)
     bucket = hash_bucket(F.col("experiment_id"), F.col("user_id"))
     arms = F.arrays_zip(F.col("variants").alias("v"), F.col("_upper").alias("u"))
     chosen = F.filter(arms, lambda a: F.col("bucket") < a["u"])

@@ -182,9 +182,13 @@ def revenue_welch_test(facts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) ->
     ).withColumn("p_value", student_t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def cumulative_arm_counts(facts: DataFrame) -> DataFrame:
+def cumulative_arm_counts(facts: DataFrame, activated_at: str | None = None) -> DataFrame:
     """Users and activations per arm exposed up to each of the experiment's exposure days.
 
+    An activation counts from its user's exposure day on.  With
+    ``activated_at``, the column of its time, it counts from the day on which
+    both had happened, so a day's counts hold only what was known that day.
+
     Daily new users and activations per arm are aggregated once; running sums
     over the experiment's exposure days (a window, no self-join) give the
     cumulative counts.  Days on which an arm had no new users carry its last
@@ -192,12 +196,19 @@ def cumulative_arm_counts(facts: DataFrame) -> DataFrame:
     size is arms x days, independent of the number of users.
     """
     exposed = facts.where(F.col("first_exposed_at").isNotNull()).withColumn("d", F.to_date("first_exposed_at"))
-    daily = exposed.groupBy("experiment_id", "variant", "d").agg(
-        F.count(F.lit(1)).alias("nu"), F.sum("did_activate").cast("long").alias("xa"))
+    arm_day = ["experiment_id", "variant", "d"]
+    if activated_at is None:
+        daily = exposed.groupBy(*arm_day).agg(
+            F.count(F.lit(1)).alias("nu"), F.sum("did_activate").cast("long").alias("xa"))
+    else:
+        known = exposed.where(F.col(activated_at).isNotNull()).withColumn("d", F.greatest("d", F.to_date(activated_at)))
+        daily = (exposed.groupBy(*arm_day).agg(F.count(F.lit(1)).alias("nu"), F.lit(0).cast("long").alias("xa"))
+                 .unionByName(known.groupBy(*arm_day).agg(F.lit(0).cast("long").alias("nu"), F.count(F.lit(1)).alias("xa")))
+                 .groupBy(*arm_day).agg(F.sum("nu").alias("nu"), F.sum("xa").alias("xa")))
     # Arms x days is small; store it so the three branches below share one
     # computation of the facts instead of three.
     daily = materialize(daily, "daily_arm_counts")
-    days = daily.select(F.col("experiment_id").alias("_e"), "d").distinct()
+    days = daily.groupBy(F.col("experiment_id").alias("_e"), "d").agg((F.sum("nu") > 0).alias("exposure_day"))
     arms = daily.select("experiment_id", "variant").where(F.col("variant").isNotNull()).distinct()
     grid = arms.join(days, arms["experiment_id"].eqNullSafe(days["_e"])).drop("_e")
     counts = daily.select(F.col("experiment_id").alias("_e"), F.col("variant").alias("_v"), F.col("d").alias("_d"),
@@ -206,8 +217,9 @@ def cumulative_arm_counts(facts: DataFrame) -> DataFrame:
           & (grid["d"] == counts["_d"]))
     full = grid.join(counts, on, "left").drop("_e", "_v", "_d").fillna(0, ["nu", "xa"])
     w = Window.partitionBy("experiment_id", "variant").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    return full.select("experiment_id", "variant", "d",
-                       F.sum("nu").over(w).alias("users"), F.sum("xa").over(w).alias("activations"))
+    return full.select("experiment_id", "variant", "d", "exposure_day",
+                       F.sum("nu").over(w).alias("users"), F.sum("xa").over(w).alias("activations")
+                       ).where("exposure_day").drop("exposure_day")
 
 
 def cumulative_daily_lift(facts: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:

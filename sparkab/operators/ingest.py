@@ -19,12 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkab.schemas import EVENT_COLUMNS, RAW_COLUMNS, REQUIRED_PAYLOAD_KEYS
+from sparkab.schemas import EVENT_COLUMNS, PAYLOAD_COLUMN, RAW_COLUMNS, REQUIRED_PAYLOAD_KEYS
 
 REASONS = ("missing_body", "bad_encoding", "bad_json", "missing_fields", "bad_timestamp")
 
 # Canonical base64: groups of four alphabet characters, optional final padding.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # Strict JSON: no single quotes, no NaN/Infinity; malformed text lands in _corrupt.
 STRICT_JSON = {
@@ -145,8 +145,8 @@ def quarantine_rows(routed: DataFrame) -> DataFrame:
 
 
 def raw_rows(routed: DataFrame) -> DataFrame:
-    """Accepted requests as raw-zone rows: payload values as sent plus _ingested_at."""
-    return routed.where(F.col("status") == "accepted").select(*RAW_COLUMNS)
+    """Accepted requests as raw-zone rows: the event columns, _ingested_at, and the whole payload text as sent."""
+    return routed.where(F.col("status") == "accepted").select(*RAW_COLUMNS, F.col("decoded").alias(PAYLOAD_COLUMN))
 
 
 def ingest_quarantine_summary(routed: DataFrame) -> DataFrame:

@@ -78,14 +78,18 @@ def dq_flag_counts(raw: DataFrame) -> DataFrame:
 
 def _pair_checks(raw: DataFrame) -> DataFrame:
     """One pass: per (experiment, user) row and flag counts and distinct variants,
-    then totals over all pairs.  Returns one row with n, sticky, dup, late."""
-    has_dup = "is_duplicate" in raw.columns
-    has_late = "is_late_arriving" in raw.columns
-    pairs = raw.groupBy("experiment_id", "user_id").agg(
+    then totals over all pairs.  Returns one row with n, sticky, dup, late.
+
+    A column that is missing counts as NULL in every row, so the checks that
+    need it find nothing and the column contract reports it.
+    """
+    column = lambda name: F.col(name) if name in raw.columns else F.lit(None).cast("string")
+    needed = ("experiment_id", "user_id", "variant", "is_duplicate", "is_late_arriving")
+    pairs = raw.select(*(column(c).alias(c) for c in needed)).groupBy("experiment_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("variant").alias("k") if "variant" in raw.columns else F.lit(0).alias("k"),
-        F.count(F.when(is_true_text("is_duplicate"), 1)).alias("dup") if has_dup else F.lit(0).alias("dup"),
-        F.count(F.when(is_true_text("is_late_arriving"), 1)).alias("late") if has_late else F.lit(0).alias("late"),
+        F.count_distinct("variant").alias("k"),
+        F.count(F.when(is_true_text("is_duplicate"), 1)).alias("dup"),
+        F.count(F.when(is_true_text("is_late_arriving"), 1)).alias("late"),
     )
     return pairs.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
@@ -121,19 +125,23 @@ def dataset_validation(raw: DataFrame, required=EVENT_COLUMNS) -> DataFrame:
 
 
 class DatasetValidationError(RuntimeError):
-    """Raised by ``validate_dataset`` when a check fails."""
+    """Raised by ``fail_unless_passed`` when a check fails."""
 
 
 def validate_dataset(raw: DataFrame, report_dir: str | None = None) -> DataFrame:
-    """Run the validator job: write its reports and fail when the dataset fails.
+    """Write the validator's reports and return its verdict row.
 
     Event counts by name and exposure counts by variant are written as Parquet
-    under ``report_dir`` (when given) next to the verdict row.
+    under ``report_dir`` (when given) next to the verdict row; a report whose
+    columns are missing is left out.  ``fail_unless_passed`` turns the verdict
+    into a failure, as ``python -m sparkab.plans.validate`` does.
     """
     verdict = dataset_validation(raw)
     if report_dir:
-        dq_event_counts(raw).write.mode("overwrite").parquet(f"{report_dir}/event_counts")
-        dq_exposure_counts(raw).write.mode("overwrite").parquet(f"{report_dir}/exposure_counts")
+        if "event_name" in raw.columns:
+            dq_event_counts(raw).write.mode("overwrite").parquet(f"{report_dir}/event_counts")
+        if {"event_name", "experiment_id", "variant"} <= set(raw.columns):
+            dq_exposure_counts(raw).write.mode("overwrite").parquet(f"{report_dir}/exposure_counts")
         verdict.write.mode("overwrite").parquet(f"{report_dir}/verdict")
         verdict = raw.sparkSession.read.parquet(f"{report_dir}/verdict")
     return verdict

@@ -27,10 +27,12 @@ from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 def sequential_test(facts: DataFrame, tau: float = 0.05, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per experiment, treatment and look day with the always-valid p-value.
 
+    ``facts`` are funnel facts: a look counts the activations up to its own day.
+
     ``stop`` marks looks at which the experiment may stop with a significant
     result; ``decision`` is ship when it stops with a positive lift.
     """
-    cum = cumulative_arm_counts(facts)
+    cum = cumulative_arm_counts(facts, activated_at="onboarding_completed_at")
     cmp = proportion_comparison(cum, spec=spec, by=("experiment_id", "d"))
     v = F.pow(pooled_se(F.col("x_t"), F.col("n_t"), F.col("x_c"), F.col("n_c")), 2)
     t2 = F.lit(tau * tau)

@@ -71,7 +71,9 @@ def score(rows: DataFrame, base: DataFrame, effects: DataFrame,
 
 def uplift_model(facts: DataFrame, users: DataFrame, prior: float = 50.0,
                  spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
-    # Fitting and scoring both read the feature rows; store them once.
-    rows = materialize(feature_rows(facts, users), "uplift_features")
+    """Expected uplift of every exposed user; facts without an experiment id form an experiment of their own."""
+    # Fitting and scoring both read the feature rows; store them once.  As a
+    # struct, a NULL experiment equals another one in joins.
+    rows = materialize(feature_rows(facts, users).withColumn("experiment_id", F.struct("experiment_id")), "uplift_features")
     base, effects = fit(rows, prior)
-    return score(rows, base, effects, spec)
+    return score(rows, base, effects, spec).withColumn("experiment_id", F.col("experiment_id.experiment_id"))

@@ -236,7 +236,7 @@ def bootstrap_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequential.sequential_test(_facts(spark, data_dir))
+    return sequential.sequential_test(user_funnel_facts(spark, data_dir))
 
 
 def uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,11 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_events(spark, data_dir)
-    work = _run_waves(spark, "stream_dedup", raw, F.col("ingest_date"), jobs.stream_dedup)
+    """Replay history through retry suppression; ids are remembered for a year, so none comes out twice."""
+    def start(spark_, inbox, work):
+        jobs.stream_dedup(spark_, inbox, work, retention_days=366)
+
+    work = _run_waves(spark, "stream_dedup", raw_events(spark, data_dir), F.col("ingest_date"), start)
     return jobs.stream_dedup_result(spark, work)
 
 

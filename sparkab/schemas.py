@@ -66,3 +66,6 @@ USER_FACTS_SCHEMA = T.StructType([
     T.StructField("did_subscribe", T.IntegerType()),
     T.StructField("revenue", T.DoubleType()),
 ])
+
+# The request body that a landed row came from, with every key and number as the sender wrote it.
+PAYLOAD_COLUMN = "_payload"

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from sparkab.operators.events import dedup_events
 from sparkab.operators.facts import user_facts
 from sparkab.schemas import USER_FACT_COLUMNS, USER_FACTS_SCHEMA
-
-PLACEHOLDER = "${CURATED_LOCATION}"
+from sparkab.session import materialize
+from sparkab.sources.raw_zone import publish
+from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
 
 def new_version(root: str) -> str:
@@ -33,19 +34,23 @@ def write_facts(facts: DataFrame, location: str, mode: str = "errorifexists") ->
 
 
 def read_facts(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(USER_FACTS_SCHEMA).parquet(location).select(*USER_FACT_COLUMNS)
+    """The facts stored at ``location``, without the marks of experiments that have none."""
+    return (spark.read.schema(USER_FACTS_SCHEMA).parquet(location)
+            .where(F.col("was_exposed") == 1).select(*USER_FACT_COLUMNS))
 
 
 def point_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the facts table at ``location``, or repoint an existing one there."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USER_FACTS_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet OPTIONS (compression 'snappy') "
-                  f"PARTITIONED BY (experiment_id) LOCATION '{location}'")
-    spark.catalog.recoverPartitions(name)
+    """Register the facts at ``location`` as a version of their own and let ``name`` show it.
+
+    ``name`` is a view that is replaced in one step, so readers see one whole
+    version, and partitions that only an earlier version had are gone.
+    """
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USER_FACTS_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet OPTIONS (compression 'snappy') "
+              f"PARTITIONED BY (experiment_id) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(version)
+    publish(spark, name, version)
 
 
 def table_facts(spark: SparkSession, name: str) -> DataFrame:
@@ -72,18 +77,33 @@ def _id_closure(raw: DataFrame, seed: DataFrame) -> DataFrame:
         raw.where(F.col("event_id").isNull()))
 
 
-def refresh_experiments(spark: SparkSession, raw: DataFrame, increment: DataFrame, location: str) -> DataFrame:
+def _same_experiment(a: DataFrame, b: DataFrame):
+    return a["experiment_id"].eqNullSafe(b["experiment_id"])
+
+
+def refresh_experiments(spark: SparkSession, raw: DataFrame, increment: DataFrame, location: str,
+                        sharing_ids: bool = False) -> DataFrame:
     """Recompute facts only for experiments that have rows in ``increment``.
 
-    ``raw`` must already include the increment.  Only the partitions of the
-    touched experiments are rewritten (dynamic partition overwrite); others
-    are left as they are.
+    ``raw`` must already include the increment.  With ``sharing_ids``, also
+    those experiments are recomputed that hold a row with an event id of the
+    increment: an earlier copy of an event can take it away from another
+    experiment.  Only the partitions of these experiments are rewritten
+    (dynamic partition overwrite).  Each gets a row that marks it as
+    refreshed, so that the old facts go even if no new ones take their place.
     """
-    touched = increment.select("experiment_id").distinct()
-    seed = raw.join(touched, raw["experiment_id"].eqNullSafe(touched["experiment_id"]), "left_semi")
+    touched = increment.select("experiment_id")
+    if sharing_ids:
+        ids = increment.select("event_id").distinct()
+        others = raw.join(ids, raw["event_id"].eqNullSafe(ids["event_id"]), "left_semi")
+        touched = touched.unionByName(others.select("experiment_id"))
+    touched = materialize(touched.distinct(), "touched_experiments")
+    seed = raw.join(touched, _same_experiment(raw, touched), "left_semi")
     facts = user_facts(dedup_events(_id_closure(raw, seed)))
-    facts = facts.join(touched, facts["experiment_id"].eqNullSafe(touched["experiment_id"]), "left_semi")
-    (facts.select(*USER_FACT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    facts = facts.join(touched, _same_experiment(facts, touched), "left_semi")
+    marks = touched.withColumn("was_exposed", F.lit(0))
+    (facts.select(*USER_FACT_COLUMNS).unionByName(marks, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("experiment_id").parquet(location))
     return read_facts(spark, location)
 
@@ -121,9 +141,13 @@ def default_template() -> str:
     return resources.files("sparkab.sources").joinpath("templates/create_user_experiment_facts.sql").read_text()
 
 
-def fill_template(template: str, location: str, table: str) -> str:
-    """Replace every ${CURATED_LOCATION} by ``location`` and ${CURATED_TABLE} by ``table``."""
-    return template.replace(PLACEHOLDER, location).replace("${CURATED_TABLE}", table)
+def fill_template(template: str, location: str, table: str, spec: ExperimentSpec = DEFAULT_SPEC) -> str:
+    """Fill in where the table lies, its name, and the event names of ``spec``, such as ${SIGNUP_EVENT}."""
+    values = {"CURATED_LOCATION": location, "CURATED_TABLE": table}
+    values |= {name.upper(): value for name, value in vars(spec).items() if name.endswith("_event")}
+    for name, value in values.items():
+        template = template.replace(f"${{{name}}}", value)
+    return template
 
 
 def sql_transform(spark: SparkSession, raw: DataFrame, location: str, table: str,

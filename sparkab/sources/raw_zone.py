@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkab.schemas import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from sparkab.schemas import PARTITION_COLUMNS, PAYLOAD_COLUMN, RAW_COLUMNS, RAW_SCHEMA
 
 # Cap on rows per output file so no single file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -24,10 +24,11 @@ def land(df: DataFrame, root: str, mode: str = "append", fmt: str = "json") -> N
 
     The ``rebalance`` hint lets adaptive execution group rows of a partition
     into few tasks while splitting skewed partitions (a dominant experiment or
-    day) across several, so files are neither tiny nor unbounded.
+    day) across several, so files are neither tiny nor unbounded.  The payload
+    as sent is stored too where ``df`` has it.
     """
     (
-        df.select(*RAW_COLUMNS)
+        df.select(*RAW_COLUMNS, *(c for c in df.columns if c == PAYLOAD_COLUMN))
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.partitionBy(*PARTITION_COLUMNS)
         .mode(mode)
@@ -78,19 +79,30 @@ def partition_counts(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def compact(spark: SparkSession, name: str, new_root: str, fmt: str = "json") -> str:
+def publish(spark: SparkSession, name: str, table: str) -> None:
+    """Let readers of ``name`` read ``table`` from now on; the view is replaced in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+
+
+def has_small_files(spark: SparkSession, table: str) -> bool:
+    """Whether some partition has two files that could be one."""
+    files = spark.table(table).groupBy(*PARTITION_COLUMNS, F.input_file_name().alias("file")).count()
+    small = files.where(F.col("count") < MAX_RECORDS_PER_FILE // 2).groupBy(*PARTITION_COLUMNS).count()
+    return not small.where("count > 1").isEmpty()
+
+
+def compact(spark: SparkSession, table: str, new_root: str, fmt: str = "json") -> str:
     """Rewrite a registered raw table into few larger files per partition.
 
-    The new files go to a fresh folder; only when they are complete is the
-    table pointed at it, so readers of the table see either the old files or
-    the new ones, never a mix.  Rows and partition values are unchanged.
+    The new files go to a fresh folder and are registered as a table of their
+    own, whose name is returned; ``publish`` it to switch readers over.  Rows
+    and partition values are unchanged.  Without small files there is nothing
+    to do, and the name is that of ``table``.
     """
-    current = spark.table(name)
-    land(current, new_root, mode="errorifexists", fmt=fmt)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_root}'")
-    spark.catalog.refreshTable(name)
-    discover(spark, name)
-    return new_root
+    if not has_small_files(spark, table):
+        return table
+    land(spark.table(table), new_root, mode="errorifexists", fmt=fmt)
+    return register(spark, temp_table_name("raw_events"), new_root, fmt)
 
 
 def temp_table_name(prefix: str) -> str:

@@ -75,36 +75,38 @@ def ingest_stream_routing(spark: SparkSession, work: str) -> DataFrame:
 
 # Retry suppression --------------------------------------------------------
 
-SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()),
-                            T.StructField("_first", T.TimestampType())])
+SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("_first", T.TimestampType()),
+                            T.StructField("day", T.DateType())])
 
 
-def stream_dedup(spark: SparkSession, inbox: str, work: str, files_per_batch: int = 2,
-                 retention: str = "2 days") -> None:
+def stream_dedup(spark: SparkSession, inbox: str, work: str, files_per_batch: int = 4,
+                 retention_days: int = 2) -> None:
     """Drop repeated event ids from raw rows as they arrive, keeping the first arrival.
 
-    State is the set of (event_id, first ingest instant) emitted so far,
-    stored per batch and read back only for the retention window before the
-    batch's latest ingest time.  Within a batch the earliest copy of each id
-    is the candidate; it is emitted unless a strictly earlier copy was emitted
-    before.  A copy tied with an emitted one on the instant is emitted too, and
-    the result keeps the smallest row of the tie, so the outcome does not
-    depend on which batch a tied copy arrived in.  All NULL ids form one id.
+    State is the set of (event_id, first ingest instant) emitted so far, stored
+    per batch and arrival day.  A row is a repeat if its id was emitted in the
+    ``retention_days`` before its own arrival, at the same instant, or later.
+    A batch therefore reads the state from that long before its earliest row
+    on.  Within a batch the earliest copy of each id is the candidate.  All
+    NULL ids form one id, which is remembered for good.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = batch.withColumn("_first", iso_instant("_ingested_at"))
         w = Window.partitionBy("event_id").orderBy(F.asc_nulls_last("_first"), *[F.asc_nulls_last(c) for c in RAW_COLUMNS])
         best = typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn").persist()
         try:
-            horizon = best.agg(F.max("_first")).first()[0]
+            # A row without an arrival time may repeat any id, so it needs the whole state.
+            earliest = best.agg(F.min(F.coalesce(F.to_date("_first"), F.lit("1970-01-01").cast("date")))).first()[0]
             seen = read_batches(spark, f"{work}/seen", SEEN_SCHEMA, before=batch_id)
-            if horizon is not None:
-                seen = seen.where(F.col("_first") >= F.lit(horizon) - F.expr(f"INTERVAL {retention}"))
-            seen = seen.withColumnRenamed("event_id", "_sid").withColumnRenamed("_first", "_sfirst")
-            dup = best["event_id"].eqNullSafe(seen["_sid"]) & (seen["_sfirst"] < best["_first"])
-            fresh = best.join(seen, dup, "left_anti")
+            if earliest is not None:
+                seen = seen.where(F.col("day").isNull() | (F.col("day") >= F.date_sub(F.lit(earliest), retention_days)))
+            seen = seen.select(F.col("event_id").alias("_sid"), F.col("_first").alias("_sfirst"))
+            recent = F.col("_sfirst") >= F.col("_first") - F.make_dt_interval(F.lit(retention_days))
+            repeat = F.col("event_id").eqNullSafe(F.col("_sid")) & (F.col("event_id").isNull() | F.coalesce(recent, F.lit(True)))
+            fresh = best.join(seen, repeat, "left_anti")
             write_batch(fresh.select(*RAW_COLUMNS), f"{work}/emitted", batch_id)
-            write_batch(fresh.select("event_id", "_first"), f"{work}/seen", batch_id)
+            day = F.when(F.col("event_id").isNotNull(), F.to_date("_first"))
+            write_batch(fresh.select("event_id", "_first", day.alias("day")), f"{work}/seen", batch_id, partition_by=("day",))
         finally:
             best.unpersist()
 
@@ -112,12 +114,8 @@ def stream_dedup(spark: SparkSession, inbox: str, work: str, files_per_batch: in
 
 
 def stream_dedup_result(spark: SparkSession, work: str) -> DataFrame:
-    """The emitted rows, one per id (an id re-emitted by an out-of-order earlier copy
-    resolves to its earliest arrival)."""
-    emitted = read_batches(spark, f"{work}/emitted", RAW_SCHEMA)
-    w = Window.partitionBy("event_id").orderBy(F.asc_nulls_last(iso_instant("_ingested_at")),
-                                               *[F.asc_nulls_last(c) for c in RAW_COLUMNS])
-    return emitted.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*RAW_COLUMNS)
+    """The emitted rows."""
+    return read_batches(spark, f"{work}/emitted", RAW_SCHEMA)
 
 
 # Live monitor ---------------------------------------------------------------
@@ -161,9 +159,9 @@ def stream_user_facts(spark: SparkSession, inbox: str, work: str, files_per_batc
     """Keep curated facts (and optionally the variant summary) current as raw rows arrive.
 
     Each batch is landed in the raw zone under its batch folder (idempotent);
-    then every experiment the batch touched is recomputed from all landed raw
-    rows and its facts partitions are replaced.  However late a row is, its
-    experiment is recomputed when it lands.
+    then every experiment the batch touched, or that shares an event id with
+    it, is recomputed from all landed raw rows and its facts partitions are
+    replaced.  However late a row is, its experiment is recomputed when it lands.
     """
     facts_path = f"{work}/facts"
 
@@ -171,7 +169,7 @@ def stream_user_facts(spark: SparkSession, inbox: str, work: str, files_per_batc
         write_batch(batch.select(*RAW_COLUMNS), f"{work}/raw", batch_id, RAW_FORMAT, PARTITION_COLUMNS)
         landed = read_batches(spark, f"{work}/raw", RAW_SCHEMA, fmt=RAW_FORMAT)
         mine = spark.read.schema(RAW_SCHEMA).format(RAW_FORMAT).load(batch_path(f"{work}/raw", batch_id))
-        curated.refresh_experiments(spark, landed, mine, facts_path)
+        curated.refresh_experiments(spark, landed, mine, facts_path, sharing_ids=True)
         if with_summary:
             summary = variant_summary(curated.read_facts(spark, facts_path))
             write_batch(summary, f"{work}/summary_versions", batch_id)

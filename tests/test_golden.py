@@ -263,7 +263,8 @@ def test_always_valid_p_brute_force(spark):
             for i in range(40):
                 rows.append((f"{arm}{day}_{i}", "e", arm, f"2026-03-0{day} 10:00:00", int(i < rate * 40)))
     df = spark.createDataFrame(rows, "user_id string, experiment_id string, variant string, ts string, did_activate int") \
-        .withColumn("first_exposed_at", F.to_timestamp("ts"))
+        .withColumn("first_exposed_at", F.to_timestamp("ts")) \
+        .withColumn("onboarding_completed_at", F.when(F.col("did_activate") == 1, F.col("first_exposed_at")))
     got = sorted(sequential_test(df, tau=0.05).collect(), key=lambda r: r.as_of_date)
     best = 1.0
     for k, r in enumerate(got, start=1):

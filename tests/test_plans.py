@@ -22,9 +22,10 @@ def test_dedup_limits_each_id_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text
 
 
-def test_user_facts_reads_only_needed_columns(spark, small_dir):
-    text = plan_text(analysis.user_facts(spark, small_dir))
-    assert "ReadSchema" in text and "hypothesis" not in text
+def test_counts_read_only_needed_columns(spark, small_dir):
+    text = plan_text(quality.raw_event_counts(spark, small_dir))
+    schemas = [line.partition(": ")[2] for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert set(schemas) == {"struct<event_name:string,experiment_id:string,event_date:string>"}
 
 
 def test_filtered_scan_prunes_partitions(spark, small_dir):
