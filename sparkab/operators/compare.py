@@ -42,6 +42,12 @@ def pooled_se(x_t: Column, n_t: Column, x_c: Column, n_c: Column) -> Column:
     return F.sqrt(q * (F.lit(1.0) - q) * (safe_div(F.lit(1), n_t) + safe_div(F.lit(1), n_c)))
 
 
+def proportion_p(x_t: Column, n_t: Column, x_c: Column, n_c: Column) -> Column:
+    """Two-sided p-value of the pooled z-test of two proportions."""
+    se = pooled_se(x_t, n_t, x_c, n_c)
+    return normal_two_sided_p(F.when(se > 0, (safe_div(x_t, n_t) - safe_div(x_c, n_c)) / se))
+
+
 def unpooled_se(x_t: Column, n_t: Column, x_c: Column, n_c: Column) -> Column:
     """Wald standard error sqrt(rt(1-rt)/nt + rc(1-rc)/nc)."""
     r_t = safe_div(x_t, n_t)
@@ -260,6 +266,25 @@ def guardrail_lift(guardrails: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -
                       "p_value", harmful.alias("harmful"))
 
 
+def benjamini_hochberg(tested: DataFrame, family: tuple[str, ...], ties: list[Column]) -> DataFrame:
+    """Add ``adjusted_p``, which controls the false discovery rate within each ``family`` of tests.
+
+    The non-NULL ``p_value`` entries are ranked; the adjusted value is the
+    running minimum of p*m/rank taken from the largest rank down, capped at 1.
+    Tied p-values share the adjusted value because the running minimum reaches
+    past the whole tie.
+    """
+    group = Window.partitionBy(*family)
+    ranked = tested.withColumns({
+        "_m": F.count("p_value").over(group),
+        "_rank": F.row_number().over(group.orderBy(F.asc_nulls_last("p_value"), *ties)),
+    })
+    suffix = group.orderBy(F.desc("_rank")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lowest = F.min(F.col("p_value") * F.col("_m") / F.col("_rank")).over(suffix)
+    return ranked.withColumn("adjusted_p", lowest).withColumn(
+        "adjusted_p", F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), "adjusted_p"))).drop("_m", "_rank")
+
+
 def holm_adjusted(comparison: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Holm step-down adjustment of the treatments' p-values within each experiment.
 

@@ -52,7 +52,7 @@ GUARDRAIL_COLUMNS = ("error_events", "did_contact_support", "did_cancel")
 
 def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
                 exposed_only: bool = True, milestones: bool = False,
-                guardrails: bool = False) -> DataFrame:
+                guardrails: bool = False, more: dict[str, Column] | None = None) -> DataFrame:
     """Collapse deduplicated typed events to user-experiment facts.
 
     Event names match exactly.  Conversions count whatever their order in time
@@ -60,8 +60,10 @@ def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
     adds 0 for every other row, so it is NULL only for a group made entirely of
     subscription rows without revenue.  With ``exposed_only`` groups without an
     exposure row are dropped; ``milestones`` adds the first time of every
-    funnel step; ``guardrails`` adds per-pair guardrail counts in the same pass.
+    funnel step; ``guardrails`` adds per-pair guardrail counts in the same pass,
+    and ``more`` further aggregates by name.
     """
+    more = more or {}
     revenue = F.sum(
         F.when(F.col("event_name") == spec.subscription_event, money(F.col("revenue")))
         .otherwise(F.lit(0).cast("decimal(28,9)"))
@@ -82,6 +84,7 @@ def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
         F.count(F.when(F.col("event_name") == spec.error_event, 1)).alias("error_events"),
         _ever(spec.support_event).alias("did_contact_support"),
         _ever(spec.cancel_event).alias("did_cancel"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     ]
     facts = events.groupBy("user_id", "experiment_id").agg(*aggs)
     if exposed_only:
@@ -89,7 +92,7 @@ def build_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC,
     columns = list(FUNNEL_FACT_COLUMNS if milestones else USER_FACT_COLUMNS)
     if guardrails:
         columns += list(GUARDRAIL_COLUMNS)
-    return facts.select(*columns)
+    return facts.select(*columns, *more)
 
 
 def user_facts(events: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkab.functions.stats import money, money_round, normal_two_sided_p, rounded_ratio, safe_div
-from sparkab.operators.compare import pooled_se
+from sparkab.operators.compare import benjamini_hochberg, pooled_se
 from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
 SEGMENT_KEYS = ("experiment_id", "segment_column", "segment", "variant")
@@ -92,10 +92,7 @@ def segment_lift(segments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> Da
 def segment_lift_adjusted(segments: DataFrame, spec: ExperimentSpec = DEFAULT_SPEC) -> DataFrame:
     """Segment lifts with a z-test each and Benjamini-Hochberg adjusted p-values.
 
-    Within each (experiment, segment column) the non-NULL p-values are ranked;
-    the adjusted value is the running minimum of p*m/rank taken from the
-    largest rank down, capped at 1.  Tied p-values share the adjusted value
-    because the running minimum reaches past the whole tie.
+    The tests of one experiment and segment column form a family.
     """
     paired = _segment_control(segments, spec)
     x_t, n_t, x_c, n_c = F.col("activations"), F.col("users"), F.col("_x_c"), F.col("_n_c")
@@ -106,15 +103,7 @@ def segment_lift_adjusted(segments: DataFrame, spec: ExperimentSpec = DEFAULT_SP
         abs_lift.alias("absolute_lift"),
         normal_two_sided_p(F.when(se > 0, abs_lift / se)).alias("p_value"),
     )
-    family = Window.partitionBy("experiment_id", "segment_column")
-    ranked = tested.withColumns({
-        "_m": F.count("p_value").over(family),
-        "_rank": F.row_number().over(family.orderBy(F.asc_nulls_last("p_value"), F.asc_nulls_last("segment"), "variant")),
-    })
-    suffix = family.orderBy(F.desc("_rank")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scaled = F.col("p_value") * F.col("_m") / F.col("_rank")
-    adjusted = ranked.withColumn("adjusted_p", F.least(F.lit(1.0), F.min(scaled).over(suffix)))
-    adjusted = adjusted.withColumn("adjusted_p", F.when(F.col("p_value").isNotNull(), F.col("adjusted_p")))
+    adjusted = benjamini_hochberg(tested, ("experiment_id", "segment_column"), [F.asc_nulls_last("segment"), F.asc("variant")])
     return adjusted.select(
         "experiment_id", "segment_column", "segment", "variant", "absolute_lift", "p_value", "adjusted_p",
         F.coalesce(F.col("adjusted_p") < F.lit(spec.alpha), F.lit(False)).alias("significant"),

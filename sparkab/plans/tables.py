@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkab.session import ensure_utc
 
-TABLES = ("raw_events", "ingest_requests", "experiments", "users", "assignments")
+TABLES = ("raw_events", "ingest_requests", "experiments", "users", "assignments", "user_activity")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

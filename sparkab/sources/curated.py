@@ -53,6 +53,20 @@ def point_table(spark: SparkSession, name: str, location: str) -> None:
     publish(spark, name, version)
 
 
+def store_version(df: DataFrame, name: str, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``df`` as a complete new version of the table ``name`` and let readers see it.
+
+    The version before stays readable until the switch, which is one step.
+    """
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    (df.write.mode("errorifexists").format("parquet").option("path", new_version(root))
+     .partitionBy(*partition_by).saveAsTable(version))
+    publish(df.sparkSession, name, version)
+    return df.sparkSession.table(name).select(*df.columns)
+
+
 def table_facts(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*USER_FACT_COLUMNS)
 

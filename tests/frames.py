@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_events", "ingest_requests", "experiments", "users", "assignments")
+TABLES = ("raw_events", "ingest_requests", "experiments", "users", "assignments", "user_activity")
 
 
 def _norm(v, digits: int):
