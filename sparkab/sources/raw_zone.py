@@ -9,11 +9,16 @@ become ``PartitionFilters`` and prune folders before any file is opened.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from itertools import islice
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkab.schemas import PARTITION_COLUMNS, PAYLOAD_COLUMN, RAW_COLUMNS, RAW_SCHEMA
+from sparkab.session import materialize
 
 # Cap on rows per output file so no single file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -84,25 +89,43 @@ def publish(spark: SparkSession, name: str, table: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
 
 
-def has_small_files(spark: SparkSession, table: str) -> bool:
-    """Whether some partition has two files that could be one."""
+def partition_files(spark: SparkSession, table: str) -> DataFrame:
+    """Each partition of a raw table with one of its files and whether it has two or more that could be one."""
     files = spark.table(table).groupBy(*PARTITION_COLUMNS, F.input_file_name().alias("file")).count()
-    small = files.where(F.col("count") < MAX_RECORDS_PER_FILE // 2).groupBy(*PARTITION_COLUMNS).count()
-    return not small.where("count > 1").isEmpty()
+    return files.groupBy(*PARTITION_COLUMNS).agg(
+        F.min("file").alias("file"), (F.count_if(F.col("count") < MAX_RECORDS_PER_FILE // 2) > 1).alias("scattered"))
 
 
 def compact(spark: SparkSession, table: str, new_root: str, fmt: str = "json") -> str:
-    """Rewrite a registered raw table into few larger files per partition.
+    """Rewrite the partitions of a registered raw table that have several small files.
 
     The new files go to a fresh folder and are registered as a table of their
-    own, whose name is returned; ``publish`` it to switch readers over.  Rows
-    and partition values are unchanged.  Without small files there is nothing
-    to do, and the name is that of ``table``.
+    own, whose name is returned; ``publish`` it to switch readers over.  Other
+    partitions are not copied: the new table points to the folders where they
+    lie, so these must stay.  Rows and partition values are unchanged.
+    Without small files there is nothing to do, and the name is that of ``table``.
     """
-    if not has_small_files(spark, table):
+    partitions = materialize(partition_files(spark, table), "partition_files")
+    scattered = partitions.where("scattered")
+    if scattered.isEmpty():
         return table
-    land(spark.table(table), new_root, mode="errorifexists", fmt=fmt)
-    return register(spark, temp_table_name("raw_events"), new_root, fmt)
+    rows = spark.table(table)
+    same = reduce(and_, (rows[c].eqNullSafe(scattered[c]) for c in PARTITION_COLUMNS))
+    land(rows.join(scattered, same, "left_semi"), new_root, mode="errorifexists", fmt=fmt)
+    compacted = register(spark, temp_table_name("raw_events"), new_root, fmt)
+    add_partitions(spark, compacted, partitions.where("NOT scattered"))
+    return compacted
+
+
+def add_partitions(spark: SparkSession, table: str, partitions: DataFrame, at_once: int = 500) -> None:
+    """Let ``table`` also read the folders of ``partitions``, which hold one ``file`` of each."""
+    def quoted(value: str | None) -> str:
+        return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    specs = (f"PARTITION ({', '.join(f'{c} = {quoted(p[c])}' for c in PARTITION_COLUMNS)}) "
+             f"LOCATION {quoted(unquote(p.file.rpartition('/')[0]))}" for p in partitions.toLocalIterator())
+    while some := list(islice(specs, at_once)):
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(some)}")
 
 
 def temp_table_name(prefix: str) -> str:

@@ -80,6 +80,20 @@ def test_compaction_switches_whole_versions(spark):
     assert spark.table(compacted).select(*RAW_COLUMNS).exceptAll(rows.select(*RAW_COLUMNS)).count() == 0
 
 
+def test_compaction_leaves_tidy_partitions_where_they_are(spark):
+    root = run_dir(spark, "test_partial_compaction")
+    tidy = [event("1", "u", "it's 50% a:b "), event("2", "u", None)]
+    scattered = [event(str(i), "u", "A") for i in range(8)]
+    for rows, tasks in ((tidy, 1), (scattered, 4)):
+        (frame(spark, rows).repartition(tasks).write.mode("append").partitionBy("experiment_id", "event_date", "ingest_date")
+         .json(f"{root}/raw"))
+    table = raw_zone.register(spark, raw_zone.temp_table_name("raw"), f"{root}/raw")
+    compacted = spark.table(raw_zone.compact(spark, table, f"{root}/new"))
+    assert sorted(f"{root}/new" in f for f in compacted.inputFiles()) == [False, False, True]
+    rows = frame(spark, tidy + scattered).select(*RAW_COLUMNS)
+    assert compacted.count() == 10 and compacted.select(*RAW_COLUMNS).exceptAll(rows).isEmpty()
+
+
 def test_landed_payload_is_as_sent(spark):
     sent = ('{"event_id": "1", "user_id": null, "session_id": "s", "experiment_id": "A", "variant": "control", "event_name": "x",'
             ' "event_timestamp": "2026-03-05T10:00:00Z", "revenue": 12.50, "extra": [1, null]}')
