@@ -114,18 +114,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Returns a row for each row of ``docs``: ``doc_id``, ``fingerprint`` (16
     hexadecimal digits), ``component_id`` (the smallest ``doc_id`` that links
-    of at most two differing bits reach, itself included) and ``group_key``,
-    which tells groups apart even where every ``doc_id`` is null.  Texts that
-    are null or have no words share fingerprint zero.
+    of at most two differing bits reach, itself included), ``group_key``,
+    which tells groups apart even where every ``doc_id`` is null, and
+    ``text_id``, a hash of the text.  Texts that are null or have no words
+    share fingerprint zero.
     """
-    prints = materialize(docs.select("doc_id", fingerprints(shingle_words)("text").alias("f")), "fingerprints")
+    prints = materialize(docs.select("doc_id", fingerprints(shingle_words)("text").alias("f"),
+                                     F.xxhash64("text").alias("text_id")), "fingerprints")
     distinct = materialize(prints.groupBy("f").agg(F.min("doc_id").alias("doc_id")), "distinct_fingerprints")
     labels = (distinct.join(components(links(distinct)), distinct.f == F.col("a"), "left")
               .select("f", "doc_id", F.coalesce("b", "f").alias("group_key")))
     smallest = labels.groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
     groups = labels.select("f", "group_key").join(smallest, "group_key")
     return prints.join(groups, "f").select(
-        "doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id", "group_key")
+        "doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id", "group_key", "text_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -133,11 +135,10 @@ def keep_one(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Of rows that repeat the smallest ``doc_id`` of a group, one stays.
     """
-    groups = near_duplicates(docs, shingle_words)
-    chosen = (groups.groupBy("group_key")
-              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("c"))
-              .select(F.concat_ws(":", "c.fingerprint", "c.doc_id").alias("__row_key")))
-    key = F.concat_ws(":", F.lpad(F.lower(F.hex(fingerprints(shingle_words)("text"))), 16, "0"), "doc_id")
-    same = Window.partitionBy("__row_key").orderBy(F.xxhash64("text"))
-    return (docs.withColumn("__row_key", key).join(chosen, "__row_key", "left_semi")
+    named = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
+    chosen = (near_duplicates(docs, shingle_words).groupBy("group_key").agg(F.min(named).alias("c"))
+              .select(F.concat_ws(":", "c.text_id", "c.doc_id").alias("__row_key")))
+    text_id = F.xxhash64("text")
+    same = Window.partitionBy("__row_key").orderBy(text_id)
+    return (docs.withColumn("__row_key", F.concat_ws(":", text_id, "doc_id")).join(chosen, "__row_key", "left_semi")
             .withColumn("__row", F.row_number().over(same)).where("__row = 1").select(*docs.columns))
