@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 from importlib import resources
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkab.operators.events import dedup_events
@@ -22,6 +24,8 @@ from sparkab.session import materialize
 from sparkab.sources.raw_zone import publish
 from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
+PAIR = ("user_id", "experiment_id")
+
 
 def new_version(root: str) -> str:
     """A fresh folder below ``root`` for one complete version of a table."""
@@ -91,65 +95,79 @@ def _id_closure(raw: DataFrame, seed: DataFrame) -> DataFrame:
         raw.where(F.col("event_id").isNull()))
 
 
-def _same_experiment(a: DataFrame, b: DataFrame):
-    return a["experiment_id"].eqNullSafe(b["experiment_id"])
+def _same(a: DataFrame, b: DataFrame, *keys: str) -> Column:
+    return reduce(and_, (a[key].eqNullSafe(b[key]) for key in keys))
+
 
+def _marks(touched: DataFrame) -> DataFrame:
+    """Rows that stand for what was recomputed, whether or not it has facts."""
+    return touched.withColumn("was_exposed", F.lit(0))
 
-def refresh_experiments(spark: SparkSession, raw: DataFrame, increment: DataFrame, location: str,
-                        sharing_ids: bool = False) -> DataFrame:
+
+def refresh_experiments(spark: SparkSession, raw: DataFrame, increment: DataFrame, location: str) -> DataFrame:
     """Recompute facts only for experiments that have rows in ``increment``.
 
-    ``raw`` must already include the increment.  With ``sharing_ids``, also
-    those experiments are recomputed that hold a row with an event id of the
-    increment: an earlier copy of an event can take it away from another
-    experiment.  Only the partitions of these experiments are rewritten
-    (dynamic partition overwrite).  Each gets a row that marks it as
-    refreshed, so that the old facts go even if no new ones take their place.
+    ``raw`` must already include the increment.  Only the partitions of these
+    experiments are rewritten (dynamic partition overwrite).  Each gets a row
+    that marks it as refreshed, so that the old facts go even if no new ones
+    take their place.
     """
-    touched = increment.select("experiment_id")
-    if sharing_ids:
-        ids = increment.select("event_id").distinct()
-        others = raw.join(ids, raw["event_id"].eqNullSafe(ids["event_id"]), "left_semi")
-        touched = touched.unionByName(others.select("experiment_id"))
-    touched = materialize(touched.distinct(), "touched_experiments")
-    seed = raw.join(touched, _same_experiment(raw, touched), "left_semi")
+    touched = materialize(increment.select("experiment_id").distinct(), "touched_experiments")
+    seed = raw.join(touched, _same(raw, touched, "experiment_id"), "left_semi")
     facts = user_facts(dedup_events(_id_closure(raw, seed)))
-    facts = facts.join(touched, _same_experiment(facts, touched), "left_semi")
-    marks = touched.withColumn("was_exposed", F.lit(0))
-    (facts.select(*USER_FACT_COLUMNS).unionByName(marks, allowMissingColumns=True)
+    facts = facts.join(touched, _same(facts, touched, "experiment_id"), "left_semi")
+    (facts.select(*USER_FACT_COLUMNS).unionByName(_marks(touched), allowMissingColumns=True)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("experiment_id").parquet(location))
     return read_facts(spark, location)
 
 
-def upsert(spark: SparkSession, raw: DataFrame, increment: DataFrame, name: str, root: str) -> DataFrame:
-    """Merge an increment of raw rows into the facts table by (user, experiment).
+def touched_pairs(raw: DataFrame, increment: DataFrame) -> DataFrame:
+    """The (user, experiment) pairs whose facts may change when ``increment`` joins ``raw``.
 
-    Touched pairs are the pairs with increment rows and the pairs of any row
-    sharing an event id with the increment (its dedup winner may change).
-    Their facts are recomputed from all raw rows of their events; untouched
-    pairs keep their rows.  The merged table is written to a new version and
-    swapped in, so replaying the same increment gives the same table.
-    ``raw`` must already include the increment.
+    These are the pairs of its rows and those of any row that shares an event
+    id with it, because another copy of that event may now be the one that
+    counts.  ``raw`` must already include the increment.
     """
-    keys = ["user_id", "experiment_id"]
-    closure = _id_closure(raw, increment)
-    touched = closure.select(*keys).unionByName(increment.select(*keys)).distinct()
+    return _id_closure(raw, increment).select(*PAIR).unionByName(increment.select(*PAIR)).distinct()
+
 
-    def on(left: DataFrame, right: DataFrame):
-        return left["user_id"].eqNullSafe(right["user_id"]) & left["experiment_id"].eqNullSafe(right["experiment_id"])
+def facts_of(raw: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The facts of ``pairs``, from all raw rows of their events.  Pairs without an exposure have none."""
+    own = raw.join(pairs, _same(raw, pairs, *PAIR), "left_semi")
+    facts = user_facts(dedup_events(_id_closure(raw, own)))
+    return facts.join(pairs, _same(facts, pairs, *PAIR), "left_semi")
 
-    pair_rows = raw.join(touched, on(raw, touched), "left_semi")
-    fresh = user_facts(dedup_events(_id_closure(raw, pair_rows)))
-    fresh = fresh.join(touched, on(fresh, touched), "left_semi")
+
+def upsert(spark: SparkSession, raw: DataFrame, increment: DataFrame, name: str, root: str) -> DataFrame:
+    """Merge an increment of raw rows into the facts table by (user, experiment).
+
+    The facts of touched pairs are recomputed and all others keep their rows.
+    The merged table is written to a new version and swapped in, so replaying
+    the same increment gives the same table.  ``raw`` must already include the
+    increment.
+    """
+    touched = materialize(touched_pairs(raw, increment), "touched_pairs")
     current = table_facts(spark, name)
-    kept = current.join(touched, on(current, touched), "left_anti")
+    kept = current.join(touched, _same(current, touched, *PAIR), "left_anti")
     location = new_version(root)
-    write_facts(kept.unionByName(fresh), location)
+    write_facts(kept.unionByName(facts_of(raw, touched)), location)
     point_table(spark, name, location)
     return table_facts(spark, name)
 
 
+def changes(raw: DataFrame, touched: DataFrame) -> DataFrame:
+    """The present facts of ``touched`` pairs, and a mark for each pair that hides its older facts."""
+    return facts_of(raw, touched).unionByName(_marks(touched), allowMissingColumns=True)
+
+
+def latest_facts(layers: DataFrame, order: str) -> DataFrame:
+    """The facts after all ``changes`` in ``layers``; of each pair, those with the highest ``order`` hold."""
+    newest = Window.partitionBy(*PAIR).orderBy(F.desc(order), F.desc("was_exposed"))
+    return (layers.withColumn("_place", F.row_number().over(newest))
+            .where((F.col("_place") == 1) & (F.col("was_exposed") == 1)).select(*USER_FACT_COLUMNS))
+
+
 def default_template() -> str:
     """The facts definition as a SQL template with ${CURATED_LOCATION}."""
     return resources.files("sparkab.sources").joinpath("templates/create_user_experiment_facts.sql").read_text()

@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from sparkab.operators import ingest
 from sparkab.operators.summaries import variant_summary
-from sparkab.schemas import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from sparkab.schemas import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, USER_FACTS_SCHEMA
 from sparkab.functions.parsing import iso_instant
 from sparkab.sources import curated
-from sparkab.streaming.sinks import batch_path, read_batches, write_batch
+from sparkab.streaming.sinks import BATCH_COLUMN, batch_path, read_batches, write_batch
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -149,36 +149,39 @@ def stream_event_counts_result(spark: SparkSession, work: str) -> DataFrame:
 
 # Live facts and summaries ----------------------------------------------------
 
-# The live jobs land raw rows as Parquet: columnar, so the recomputation of a
-# touched experiment reads only the columns the facts need.
+# The live jobs land raw rows as Parquet: columnar, so looking up the touched
+# users and their events reads only the columns it needs.
 RAW_FORMAT = "parquet"
 
+PAIR_SCHEMA = T.StructType([USER_FACTS_SCHEMA[key] for key in curated.PAIR])
+
 
 def stream_user_facts(spark: SparkSession, inbox: str, work: str, files_per_batch: int = 2,
                       with_summary: bool = False) -> None:
     """Keep curated facts (and optionally the variant summary) current as raw rows arrive.
 
-    Each batch is landed in the raw zone under its batch folder (idempotent);
-    then every experiment the batch touched, or that shares an event id with
-    it, is recomputed from all landed raw rows and its facts partitions are
-    replaced.  However late a row is, its experiment is recomputed when it lands.
+    Each batch is landed in the raw zone under its batch folder.  Then the
+    facts of every user and experiment that it touched, or that share an event
+    id with it, are recomputed from all their landed rows and stored as the
+    batch's changes; readers take the newest facts of each.  However late a row
+    is, its facts are recomputed when it lands, and a batch that runs again
+    replaces its own folders only.
     """
-    facts_path = f"{work}/facts"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*RAW_COLUMNS), f"{work}/raw", batch_id, RAW_FORMAT, PARTITION_COLUMNS)
         landed = read_batches(spark, f"{work}/raw", RAW_SCHEMA, fmt=RAW_FORMAT)
         mine = spark.read.schema(RAW_SCHEMA).format(RAW_FORMAT).load(batch_path(f"{work}/raw", batch_id))
-        curated.refresh_experiments(spark, landed, mine, facts_path, sharing_ids=True)
+        write_batch(curated.touched_pairs(landed, mine), f"{work}/touched", batch_id)
+        touched = spark.read.schema(PAIR_SCHEMA).parquet(batch_path(f"{work}/touched", batch_id))
+        write_batch(curated.changes(landed, touched), f"{work}/facts", batch_id, partition_by=("experiment_id",))
         if with_summary:
-            summary = variant_summary(curated.read_facts(spark, facts_path))
-            write_batch(summary, f"{work}/summary_versions", batch_id)
+            write_batch(variant_summary(stream_user_facts_result(spark, work)), f"{work}/summary_versions", batch_id)
 
     run(_stream(spark, inbox, RAW_SCHEMA, files_per_batch), f"{work}/_checkpoint", handle)
 
 
 def stream_user_facts_result(spark: SparkSession, work: str) -> DataFrame:
-    return curated.read_facts(spark, f"{work}/facts")
+    return curated.latest_facts(read_batches(spark, f"{work}/facts", USER_FACTS_SCHEMA, numbered=True), BATCH_COLUMN)
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -192,9 +195,6 @@ SUMMARY_SCHEMA = T.StructType([
 
 def stream_variant_summary_result(spark: SparkSession, work: str) -> DataFrame:
     """The latest published summary: the one written by the highest batch."""
-    full = T.StructType(list(SUMMARY_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-    versions = spark.read.schema(full).option("basePath", f"{work}/summary_versions").parquet(
-        f"{work}/summary_versions/batch=*")
-    latest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == latest).drop("batch")
-
+    versions = read_batches(spark, f"{work}/summary_versions", SUMMARY_SCHEMA, numbered=True)
+    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)

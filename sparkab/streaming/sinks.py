@@ -29,9 +29,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet",
-                 before: int | None = None) -> DataFrame:
+                 before: int | None = None, numbered: bool = False) -> DataFrame:
     """Union of all batch outputs under ``root`` (optionally only batches before ``before``).
 
+    With ``numbered``, the column ``batch`` tells which batch a row comes from.
+
     Returns an empty frame of ``schema`` when nothing has been written yet.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
@@ -40,10 +42,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, fmt: str
     except Exception as exc:  # no batch folder yet
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        return spark.createDataFrame([], full).drop(BATCH_COLUMN)
+        df = spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(before))
-    return df.drop(BATCH_COLUMN)
+    return df if numbered else df.drop(BATCH_COLUMN)
 
 
 def replay(df: DataFrame, inbox: str, fmt: str = "parquet", files: int = 4) -> None:

@@ -15,7 +15,8 @@ from sparkab.schemas import EVENT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from sparkab.session import run_dir
 from sparkab.sources import curated, exports, raw_zone
 from sparkab.streaming import jobs
-from sparkab.streaming.sinks import replay
+from sparkab.streaming.sinks import read_batches, replay
+from tests.frames import assert_same_rows
 
 
 def event(event_id, user, experiment, at="2026-03-05T10:00:00Z", landed="2026-03-05T10:00:05+00:00",
@@ -56,6 +57,18 @@ def test_live_facts_follow_an_earlier_copy_into_another_experiment(spark):
     assert pairs(jobs.stream_user_facts_result(spark, work)) == pairs(user_facts(dedup_events(frame(spark, rows)))) == [("u", "A")]
 
 
+def test_a_batch_recomputes_only_what_it_touches(spark):
+    work = run_dir(spark, "test_touched_facts")
+    first = [event("1", "u", "A"), event("2", "v", "A"), event("3", "w", "B")]
+    late = event("4", "v", "A", at="2026-03-01T10:00:00Z", name="signup_completed")
+    for rows in (first, [late]):
+        replay(frame(spark, rows), f"{work}/inbox", files=1)
+        jobs.stream_user_facts(spark, f"{work}/inbox", work)
+    assert pairs(read_batches(spark, f"{work}/touched", jobs.PAIR_SCHEMA, numbered=True).where("batch = 1")) == [("v", "A")]
+    live = jobs.stream_user_facts_result(spark, work)
+    assert_same_rows(live, [tuple(r) for r in user_facts(dedup_events(frame(spark, [*first, late]))).collect()])
+
+
 def test_vanished_experiments_leave_the_table(spark):
     root, name = run_dir(spark, "test_refresh"), raw_zone.temp_table_name("facts")
     a, b = event("1", "u", "A"), event("2", "u", "B")
