@@ -1,11 +1,11 @@
 """Line dedup: passages that an earlier document already has are deleted from later ones.
 
-Documents that overlap are found through passages: from each line on, the
-fewest lines that together have ``min_words`` words.  Unlike single lines such
-as a heading, these are rare.  A later document is compared with the first
-document of each passage they share, not with every other copy, so a passage
-in a million documents makes a million comparisons.  The two are aligned line
-by line, and common blocks of ``min_words`` words or more go.
+A passage is a run of lines with ``min_words`` words or more; unlike single
+lines such as a heading, these are rare.  Each document is covered with
+windows, short passages that are the same wherever the same lines stand.  A
+run of lines is shared with an earlier document exactly if its windows are, so
+one equi-join on their hashes finds every copy, also of passages that were
+moved, repeated or extended, without comparing documents in pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkab.llm.patience import align
 from sparkab.session import materialize
 
 MIN_WORDS = 30
@@ -26,67 +25,33 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
-def passages(hashes: np.ndarray, words: list[int], min_words: int) -> list[int]:
-    """For each line from which enough words follow, a hash of the fewest lines that have them."""
-    out, end, total = [], 0, 0
-    for start in range(len(words)):
-        while end < len(words) and total < min_words:
-            total += words[end]
-            end += 1
-        if total < min_words:
-            break
-        out.append(_hash(hashes[start:end].tobytes()))
-        total -= words[start]
-    return out
+def windows(words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Line ranges that cover every passage from within, whatever lines lie around it.
+
+    These are the fewest lines with enough words from each line on and up to
+    each line, and neighbours that have enough each, which join two windows.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    lines = range(len(words))
+    ends = np.searchsorted(total, total[:-1] + min_words).tolist()
+    starts = (np.searchsorted(total, total[1:] - min_words, "right") - 1).tolist()
+    return sorted({(i, ends[i]) for i in lines if ends[i] <= len(words)} | {(starts[i], i + 1) for i in lines if starts[i] >= 0}
+                  | {(i, i + 2) for i in lines[:-1] if min(words[i], words[i + 1]) >= min_words})
 
 
 def outline(min_words: int):
-    """A function of a text column: where its lines with words are, their hashes and lengths, and its passages."""
-    @F.pandas_udf("at array<int>, hashes array<long>, words array<int>, passages array<long>")
-    def lines_of(texts: pd.Series) -> pd.DataFrame:
+    """A function of a text column: the hashes of its windows, and the first and last line of each."""
+    @F.pandas_udf("passage array<long>, first array<int>, last array<int>")
+    def windows_of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             lines = [(i, words) for i, line in enumerate((text or "").encode().split(b"\n")) if (words := line.split())]
             hashes = np.array([_hash(b" ".join(words)) for _, words in lines], np.int64)
-            counts = [len(words) for _, words in lines]
-            rows.append(([i for i, _ in lines], hashes, counts, sorted(set(passages(hashes, counts, min_words)))))
-        return pd.DataFrame(rows, columns=["at", "hashes", "words", "passages"])
-
-    return lines_of
+            found = windows([len(words) for _, words in lines], min_words)
+            rows.append(([_hash(hashes[i:j].tobytes()) for i, j in found], [lines[i][0] for i, _ in found], [lines[j - 1][0] for _, j in found]))
+        return pd.DataFrame(rows, columns=["passage", "first", "last"])
 
-
-def common_blocks(later: list[int], words: list[int], earlier: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Line ranges of ``later`` to delete: aligned with neighbouring lines of ``earlier``, long enough.
-
-    Alignment keeps to one order, so it is repeated without the lines found,
-    until blocks that were moved or repeated are found too.
-    """
-    blocks, rest = [], list(later)
-    while True:
-        runs: list[list[int]] = []
-        last = (-2, -2)
-        for i, j in align(rest, earlier):
-            if (i, j) == (last[0] + 1, last[1] + 1):
-                runs[-1][1] = i + 1
-            else:
-                runs.append([i, i + 1])
-            last = (i, j)
-        found = [(i, j) for i, j in runs if sum(words[i:j]) >= min_words]
-        if not found:
-            return blocks
-        for i, j in found:
-            rest[i:j] = [None] * (j - i)
-        blocks += found
-
-
-def cutter(min_words: int):
-    @F.pandas_udf("array<struct<first: int, last: int>>")
-    def cuts(at: pd.Series, later: pd.Series, words: pd.Series, earlier: pd.Series) -> pd.Series:
-        return pd.Series([
-            [{"first": int(a[i]), "last": int(a[j - 1])} for i, j in common_blocks(x.tolist(), w.tolist(), y.tolist(), min_words)]
-            for a, x, w, y in zip(at, later, words, earlier)])
-
-    return cuts
+    return windows_of
 
 
 def _row() -> Column:
@@ -96,17 +61,12 @@ def _row() -> Column:
 
 def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """For each later document with repeated passages: its ``row`` and the line ranges ``cuts`` to delete."""
-    outlines = materialize(
-        docs.select(_row().alias("row"), outline(min_words)("text").alias("o"))
-        .where(F.size("o.passages") > 0).select("row", "o.*").dropDuplicates(["row"]), "line_outlines")
-    found = outlines.select("row", F.explode("passages").alias("passage"))
-    first = found.groupBy("passage").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last")
-    pairs = found.join(first, "passage").where("row != first").select("row", "first").distinct()
-    later = outlines.select("row", "at", F.col("hashes").alias("later"), "words")
-    earlier = outlines.select(F.col("row").alias("first"), F.col("hashes").alias("earlier"))
-    cuts = cutter(min_words)("at", "later", "words", "earlier")
-    return (pairs.join(earlier, "first").join(later, "row").select("row", cuts.alias("cuts"))
-            .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts")))
+    outlines = docs.select(_row().alias("row"), outline(min_words)("text").alias("o")).where(F.size("o.passage") > 0).dropDuplicates(["row"])
+    found = materialize(outlines.select("row", F.inline(F.arrays_zip("o.passage", "o.first", "o.last"))), "line_windows")
+    shared = (found.groupBy("passage").agg(F.min("row").alias("origin"), F.max("row").alias("latest"))
+              .where("origin != latest").select("passage", "origin"))
+    return (found.join(shared, "passage").where("row != origin")
+            .groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("cuts")))
 
 
 def _marked(docs: DataFrame, min_words: int) -> DataFrame:

@@ -47,10 +47,24 @@ def test_every_repeated_passage_goes_once(spark):
             at = rng.randint(0, len(parts))
             parts[at:at] = [line(-passage * 10 - k - 1) for k in range(4)]
         docs.append((key, "\n".join(parts)))
+    long, short = [line(f"long {k}", 60) for k in range(4)], [line(f"short {k}", 5) for k in range(4)]
+    docs += [(100 + i, "\n".join(parts)) for i, parts in enumerate([
+        ["u", long[0], "v", long[0], "w"], ["x", long[0], "y"],  # twice in the earlier document
+        ["u", long[1], "v"], ["x", long[1], "y", long[1], "z"],  # twice in the later one
+        [long[2], *short[:2]], [*short[:2], long[2]],  # moved behind lines that are shared too
+        [long[3], "u"], [long[3], short[2]], ["x", long[3], short[2]],  # extended by a document between
+    ])]
     rows = spark.createDataFrame(docs, "doc_id long, text string")
     assert {r.doc_id: r.text for r in lines.score(rows).collect()} == brute(docs, lines.MIN_WORDS)
 
 
+def test_blank_lines_inside_a_passage_go_with_it(spark):
+    first, second = line(1, 40), line(2, 40)
+    docs = [(1, f"{first}\n\n{second}"), (2, f"x\n\n{first}\n\n{second}\n\ny"), (3, f"{second}\n\n{first}")]
+    got = {r.doc_id: r.text for r in lines.score(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: "x\n\n\ny", 3: ""}
+
+
 def test_odd_rows(spark):
     passage = "\n".join(line(k) for k in range(4))
     rows = [(2, passage, 5), (1, f"{line(9)}\n\n{passage}", 5), (1, f"{line(9)}\n\n{passage}", 5), (3, None, None), (4, "", 0),
