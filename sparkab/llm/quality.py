@@ -23,8 +23,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 class Bands:
     """Limits of the compression ratio, which is the size before over the size after.
 
-    Random base64 text carries six bits in a byte, so its ratio stays under 1.34
-    at any length, while prose of a thousand bytes exceeds 1.5.
+    Random base64 text carries six bits in a byte.  Cut into short words its
+    ratio grows from 1.18 at 256 bytes to 1.43 in long texts.  Prose starts at
+    1.23 and exceeds 1.5 from 512 bytes on, so the least ratio lies between.
 
     ``documents`` holds (bytes from which on the limits apply, least ratio,
     largest ratio).  A chunk of ``chunk_bytes`` is out of bounds outside
@@ -33,13 +34,18 @@ class Bands:
 
     documents: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 3.0),
-        (256, 0.9, 3.5),
-        (1024, 1.35, 4.5),
-        (4096, 1.4, 5.5),
-        (16384, 1.4, 7.0),
+        (192, 1.19, 3.0),
+        (256, 1.21, 3.5),
+        (320, 1.27, 3.5),
+        (384, 1.31, 3.5),
+        (512, 1.4, 3.5),
+        (768, 1.45, 3.5),
+        (1024, 1.45, 4.5),
+        (4096, 1.45, 5.5),
+        (16384, 1.45, 7.0),
     )
     chunk_bytes: int = 4096
-    chunk: tuple[float, float] = (1.35, 5.5)
+    chunk: tuple[float, float] = (1.45, 5.5)
     bad_share: float = 0.25
     level: int = 3
 

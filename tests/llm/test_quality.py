@@ -35,3 +35,11 @@ def test_repetitive_and_random_texts_go(spark):
     kept = quality.keep(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 6]
     assert quality.score(docs.limit(0)).count() == 0
+
+
+def test_short_random_texts_go(spark):
+    rng = random.Random(5)
+    noise = " ".join("".join(rng.choices(ascii_letters + digits + "+/", k=rng.randint(2, 7))) for _ in range(400))
+    rows = [(0, noise[:n]) for n in (300, 600, 900, 1500)] + [(1, prose(n, 400)[:n]) for n in (370, 600, 900, 1500)]
+    got = quality.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r.base_failed for r in got) and [r.kept for r in got] == [False] * 4 + [True] * 4
