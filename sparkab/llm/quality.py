@@ -70,10 +70,13 @@ def repeated_lines(text: bytes) -> int:
 
 
 def compression(text: bytes, bands: Bands, compressor: zstandard.ZstdCompressor) -> tuple[float, int, int, bool]:
-    """Ratio of the whole text, its full chunks, those out of bounds, and whether the text passes."""
+    """Ratio of the whole text, its chunks, those out of bounds, and whether the text passes."""
     ratio = len(text) / len(compressor.compress(text))
     size = bands.chunk_bytes
-    ratios = [size / len(compressor.compress(text[i:i + size])) for i in range(0, len(text) - size + 1, size)]
+    starts = list(range(0, len(text) - size + 1, size))
+    if starts and len(text) % size:  # the last chunk ends with the text and overlaps the one before
+        starts.append(len(text) - size)
+    ratios = [size / len(compressor.compress(text[i:i + size])) for i in starts]
     bad = sum(not bands.chunk[0] <= r <= bands.chunk[1] for r in ratios)
     low, high = next(b[1:] for b in reversed(bands.documents) if len(text) >= b[0])
     return ratio, len(ratios), bad, low <= ratio <= high and bad <= bands.bad_share * len(ratios)

@@ -43,3 +43,12 @@ def test_short_random_texts_go(spark):
     rows = [(0, noise[:n]) for n in (300, 600, 900, 1500)] + [(1, prose(n, 400)[:n]) for n in (370, 600, 900, 1500)]
     got = quality.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert not any(r.base_failed for r in got) and [r.kept for r in got] == [False] * 4 + [True] * 4
+
+
+def test_the_end_of_a_text_is_judged_too(spark):
+    start = prose(7, 1200)[:4096]
+    tail = " ".join(f"the same {i} again and again in every single line of it" for i in range(100))[:3500]
+    rows = [(1, f"{start}{tail}"), (2, f"{start}{prose(8, 1200)[:3500]}")]
+    got = {r.doc_id: r for r in quality.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1].n_chunks, got[1].n_bad_chunks, got[1].kept, got[1].base_failed) == (2, 1, False, False)
+    assert got[1].zstd_ratio < 5.5 and got[2].kept
