@@ -2,7 +2,8 @@
 
 Each page votes for the path of the container that holds most of its prose.
 Paths are tags with their classes, without numbers, so pages made from one
-template vote alike.  The text is then taken from the elements at the path that
+template vote alike.  If a title, a lead or other text stands around that
+container, the page votes for the one that holds it too.  The text is then taken from the elements at the path that
 won at the page's host, which also settles short pages whose own score says
 little.  Navigation, adverts, comments and the like are left out everywhere.
 """
@@ -74,7 +75,7 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
     def best_path(self) -> str:
-        """The path of the container with most prose; the outer one of equals."""
+        """The path of the container with most prose, the outer one of equals, widened by the text around it."""
         scores = [0.0] * len(self.containers)
         for container, text, linked in self.blocks:
             share = float(max(0, len(text) - linked))
@@ -82,7 +83,29 @@ class Page:
                 scores[container] += share
                 share *= OUTER_SHARE
                 container = self.containers[container][1]
-        return self.containers[max(range(len(scores)), key=scores.__getitem__)][0]
+        return self.containers[self._widened(max(range(len(scores)), key=scores.__getitem__))][0]
+
+    def _widened(self, best: int) -> int:
+        """The outermost container around ``best`` that adds more text than links, at least an article or main part.
+
+        The body of a page has to hold such text itself, not only in other
+        containers, which may be about anything.
+        """
+        own = [0] * len(self.containers)
+        for container, text, linked in self.blocks:
+            own[container] += len(text) - 2 * linked
+        inside = own.copy()
+        for i in range(len(own) - 1, 0, -1):
+            inside[self.containers[i][1]] += inside[i]
+        outer = self.containers[best][1]
+        while outer >= 0:
+            path, around = self.containers[outer]
+            tag = path[len(self.containers[around][0]) + 1:].partition(".")[0] if around >= 0 else ""
+            added = own[outer] if tag in ("", "body") else inside[outer] - inside[best]
+            if added > 0 or tag in ("article", "main"):
+                best = outer
+            outer = around
+        return best
 
     def text_at(self, path: str | None) -> str:
         """The blocks inside all elements at ``path``, one to a line."""

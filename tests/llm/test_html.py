@@ -17,6 +17,16 @@ def test_page():
     assert page.text_at(page.best_path()) == TEXT
 
 
+def test_text_around_the_largest_container_stays():
+    body = f"<div class=body><p>{'Most of the text. ' * 30}</div>"
+    links = "<div><a href=/a>Another article</a> <a href=/b>One more</a></div>"
+    for page in (f"<body>{links}<article><h1>Title</h1><p>Lead</p>{body}<p>End</article>",
+                 f"<body>{links}<div class=post><div><h1>Title</h1><p>Lead</p></div>{body}<div>End</div></div>",
+                 f"<body><h1>Title</h1><p>Lead</p>{body}<p>End"):
+        page = html.parse(page)
+        assert page.text_at(page.best_path()).split("\n") == ["Title", "Lead", ("Most of the text. " * 30).strip(), "End"]
+
+
 def test_broken_markup_is_text_or_ends():
     for text in ("a < b", "<", "<a", "</", "<!--", "<script>x", "<p class='", "&#x110000;&"):
         page = html.parse(text)
