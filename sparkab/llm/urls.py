@@ -31,9 +31,9 @@ class Listed:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule needs this share of all labelled addresses, and this share of unwanted ones among those it fits."""
+    """A rule needs this number of unwanted addresses, and this share of unwanted ones among those it fits."""
 
-    support: float = 0.002
+    support: int = 20
     confidence: float = 0.9
 
 
@@ -61,8 +61,10 @@ def mine(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     words = words_of(host_of(F.col("url")), path_of(F.col("url")))
     baskets = labelled.where("url IS NOT NULL AND unwanted IS NOT NULL").select(
         F.when(F.col("unwanted"), F.array_append(words, F.lit(UNWANTED))).otherwise(words).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=mining.support, minConfidence=mining.confidence).fit(baskets)
-    rules = (model.associationRules.where(F.array_contains("consequent", UNWANTED))
+    total = baskets.count()
+    share = (mining.support - 0.5) / max(total, 1)  # half an address less, as the share is rounded up to whole ones
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, share), minConfidence=mining.confidence).fit(baskets)
+    rules = (model.associationRules.where(F.array_contains("consequent", UNWANTED) & (F.col("support") * total > mining.support - 0.5))
              .select(F.array_sort("antecedent").alias("words"), "confidence", "support"))
     counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("word"), "freq")
     return (rules.select("*", F.explode("words").alias("word")).join(counts, "word")

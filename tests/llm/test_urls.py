@@ -20,6 +20,17 @@ def test_mined_rules_need_all_their_words(spark):
         (7, "badexample.net", "/en/1", "net/", "block"), (8, "", "", None, "allow"), (9, "", "", None, "allow"), (10, "org", "/fr/", "org/fr/", "allow")]
 
 
+def test_a_rule_needs_the_same_evidence_at_every_size(spark):
+    pages = spark.createDataFrame([(1, "http://bets.example.com/"), (2, "http://rare.example.com/")], "page_id long, url string")
+    for others in (0, 100, 20000):
+        labelled = [(f"http://bets.example.com/{i}", True) for i in range(20)] + [(f"http://rare.example.com/{i}", True) for i in range(19)]
+        labelled += [(f"http://example.com/{i}", False) for i in range(others + 39)]
+        rules = urls.mine(spark.createDataFrame(labelled, "url string, unwanted boolean"))
+        assert {r.page_id: r.verdict for r in urls.judge(pages, [], rules).collect()} == {1: "block", 2: "allow"}
+    few = spark.createDataFrame(labelled[:19], "url string, unwanted boolean")
+    assert urls.mine(few).count() == 0
+
+
 def test_empty_tables(spark):
     labelled = spark.createDataFrame([], "url string, unwanted boolean")
     pages = spark.createDataFrame([(1, "http://a.example.com/x")], "page_id long, url string")
