@@ -1,7 +1,7 @@
 """Secret scans: well-known credential formats, and literals assigned to names that say they are secret.
 
 A small lexer reads the assignments in source code and configuration files,
-``name = value``, ``name: value`` and ``"name" => value``.  A value is a sum of
+``name = value``, ``name: type = value``, ``name: value`` and ``"name" => value``.  A value is a sum of
 literals and of names that were assigned before, so a secret that is put
 together from constants, or reached through one, is found where it is written.
 """
@@ -30,6 +30,9 @@ OPERATOR = re.compile(r":=|=>|(?<![=!<>:])=(?![=~])|(?<!:):(?![:/])")
 NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]{0,2}\s*\Z""")
 #: A quoted or bare operand of an assignment, and what may follow it.
 OPERAND = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;#(){}\[\]<>+]+))""")
+#: The type that a declaration gives between the name's colon and the equals sign, such as ``str | None`` or ``&'static str``.
+TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?|\*)?[A-Za-z_][\w.]*+(?:::\w+)*+(?:<[^=\n;(){}]*>|\[[^=\n;(){}]*\])*+[?!]?"""
+DECLARED = re.compile(rf"""[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE})*+[ \t]*=(?=[ \t]*["'\w])""")
 PLUS = re.compile(r"[ \t]*\+(?=\s*[\"'\w])")
 
 SENSITIVE = frozenset("apikey credential credentials passphrase passwd password pwd secret token".split())
@@ -52,7 +55,7 @@ def name_score(name: str) -> float:
 
 def value_score(value: str) -> float:
     """How much a value looks like a key: its information content in bits, as a share of 40."""
-    if len(value) < 6 or PLACEHOLDER.match(value) or re.search(r"\s", value):
+    if len(value) < 6 or PLACEHOLDER.match(value):
         return 0.0
     counts = Counter(value)
     bits = -sum(n * math.log2(n / len(value)) for n in counts.values())
@@ -62,11 +65,16 @@ def value_score(value: str) -> float:
 def assignments(text: str) -> Iterator[tuple[str, str, list[Span]]]:
     """Each assigned name, its value with constants put in, and where the value's literals are written."""
     constants: dict[str, tuple[str, list[Span]]] = {}
+    declared_to = 0
     for operator in OPERATOR.finditer(text):
+        if operator.start() < declared_to:
+            continue
         name = NAME_BEFORE.search(text, max(0, operator.start() - 200), operator.start())
         if not name:
             continue
         value, spans, position = "", [], operator.end()
+        if operator[0] == ":" and (declared := DECLARED.match(text, position)):
+            position = declared_to = declared.end()
         while operand := OPERAND.match(text, position):
             if "\n" in text[position:operand.start(operand.lastindex)]:
                 break
@@ -99,8 +107,10 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def assigned_secrets(text: str, threshold: float) -> set[tuple[int, int, int]]:
+    """Literals that are secret by name and value; one with spaces, like a passphrase, only if the name leaves no doubt."""
     return {(start, 3, end) for name, value, spans in assignments(text)
-            if (score := name_score(name)) and score * value_score(value) >= threshold for start, end in spans}
+            if (score := name_score(name)) and score * value_score(value) >= threshold
+            and (score == 1 or not re.search(r"\s", value)) for start, end in spans}
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:

@@ -31,6 +31,20 @@ if pwd == "q8Zr4LmX7Yw2":
     assert found == {"q8Zr4LmX", "7Yw2Kd9T", "hV3nB7cQ1zLk"}
 
 
+def test_typed_assignments_and_passphrases():
+    text = '''password: str = "x8Kd93jfQ2Lm"
+const apiSecret: string = "Wq7Lp2Zx9Tb4";
+val dbPassword: String? = "Nc5Vr8Ks1Hy6"
+static TOKEN: &'static str = "Gf3Jd7Mw0Pe2";
+auth_token: Optional[str] | None = "Ub6Xa4Ro9Ci1"
+passphrase = "correct horse battery staple"
+sort_key = "last name and then first name"
+{"secret": "Ty5Ql8Ez3Sn7", "title" = "some words"}
+'''
+    found = {text[s:e] for s, _, e in secrets.assigned_secrets(text, 0.6)}
+    assert found == {"x8Kd93jfQ2Lm", "Wq7Lp2Zx9Tb4", "Nc5Vr8Ks1Hy6", "Gf3Jd7Mw0Pe2", "Ub6Xa4Ro9Ci1", "correct horse battery staple", "Ty5Ql8Ez3Sn7"}
+
+
 def test_fixed_formats(spark):
     hexadecimal = "0123456789abcdef01234567"
     text = f"é Api_Key='abcdef' token: abc AKIA{'Z9' * 8} {hexadecimal} x{hexadecimal[:23]}"
