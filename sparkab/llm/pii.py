@@ -101,7 +101,7 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, named: DataFrame, limits: Disclosure) -> DataFrame:
-    """For each identifier ``value``, the ``terms`` that disclose it, each with its share ``disclosed``.
+    """Each ``term`` that discloses an identifier, with the largest share it has of one, ``disclosed``.
 
     ``named`` has the different texts with identifiers.  How often words and
     identifiers occur is counted over all texts of ``docs``.
@@ -125,34 +125,31 @@ def disclosing_terms(docs: DataFrame, named: DataFrame, limits: Disclosure) -> D
     return (together.join(term_docs, "term").join(value_docs, "value").join(F.broadcast(total))
             .withColumn("disclosed", F.when(information > 0, mutual / information))
             .where(F.col("disclosed") >= limits.generalise)
-            .groupBy("value").agg(F.collect_list(F.struct("term", "disclosed")).alias("terms")))
+            .groupBy("term").agg(F.max("disclosed").alias("disclosed")))
 
 
 def find(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """One row per document: ``doc_id``, ``text``, its identifiers ``base``, and ``terms`` that disclose them.
 
     Both are arrays of start, kind (its place in ``KINDS``), end and value, in
-    characters, by start.  Rows with the same text are treated alike.  A null
-    text is empty.
+    characters, by start.  A disclosing term is found in every text, also where
+    the identifier is missing.  Rows with the same text are treated alike.  A
+    null text is empty.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.md5("text"))
     marked = docs.withColumn("base", identifiers(F.col("text")))
-    with_some = materialize(marked.where(F.size("base") > 0).withColumn("text_id", F.md5("text")), "identifiers")
+    with_some = materialize(marked.where(F.size("base") > 0), "identifiers")
     named = with_some.groupBy("text_id").agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first("base").alias("base"))
-    terms = disclosing_terms(docs, named, limits)
-    by_text = (named.select("text_id", F.explode(F.transform("base", lambda s: s["value"])).alias("value")).join(terms, "value")
-               .select("text_id", F.explode("terms").alias("t")).groupBy("text_id", "t.term").agg(F.max("t.disclosed").alias("disclosed"))
-               .groupBy("text_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosed"))).alias("disclosed")))
+    terms = materialize(disclosing_terms(docs, named, limits), "disclosing_terms")
+    by_text = (docs.select("text_id", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term")
+               .groupBy("text_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosed"))).alias("disclosed")))
     any_term = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("disclosed"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
     outside = lambda s: ~F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    sanitised = (with_some.join(by_text, "text_id", "left")
-                 .withColumn("terms", F.when(F.col("disclosed").isNotNull(), F.filter(located(F.col("text"), any_term, 4), outside))
-                             .otherwise(F.array().cast(SPANS)))
-                 .select("doc_id", "text", "base", "terms", "disclosed"))
-    clean = docs.where(F.size(identifiers(F.col("text"))) == 0).select(
-        "doc_id", "text", F.array().cast(SPANS).alias("base"), F.array().cast(SPANS).alias("terms"),
-        F.lit(None).cast("map<string, double>").alias("disclosed"))
-    return clean.unionByName(sanitised)
+    without = docs.where(F.size(identifiers(F.col("text"))) == 0).withColumn("base", F.array().cast(SPANS))
+    return (with_some.unionByName(without).join(by_text, "text_id", "left")
+            .withColumn("terms", F.when(F.col("disclosed").isNotNull(), F.filter(located(F.col("text"), any_term, 4), outside))
+                        .otherwise(F.array().cast(SPANS)))
+            .select("doc_id", "text", "base", "terms", "disclosed"))
 
 
 def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:

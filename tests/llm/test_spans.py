@@ -77,3 +77,11 @@ def test_telling_words_are_hidden_where_the_identifier_is(spark):
         else:
             assert texts[i] == re.sub("info@example.com", "[EMAIL]", before)
     assert pii.sanitise(docs.limit(0)).count() == 0
+
+
+def test_telling_words_are_hidden_in_texts_without_the_identifier(spark):
+    rows = [(i, f"Marabella m.jones@example.com line{i}") for i in range(6)] + [(6, "Call Marabella, line6"), (6, "Call Marabella, line6")]
+    rows += [(i, f"nothing to hide {i}") for i in range(10, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = sorted((r.doc_id, r.text) for r in pii.sanitise(docs).collect())
+    assert texts == [*((i, f"[TERM] [EMAIL] line{i}") for i in range(6)), *[(6, "Call [TERM], line6")] * 2, *rows[8:]]
