@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from sparkab.llm.patience import align
 
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+VERSION = re.compile(r"v?([0-9]+(?:\.[0-9]+)*+)")
+#: Words that tell the licenses of one family apart.
+VARIANTS = frozenset(
+    "affero alike commercial derivatives derivs lesser library nc nd noncommercial noderivatives noderivs sa sharealike".split())
 
 #: Notices by which works state their license.
 NOTICES = {
@@ -29,20 +33,60 @@ NOTICES = {
     "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                       "and associated documentation files, to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+    "GPL-2.0": "licensed under the GNU General Public License, version 2",
+    "GPL-3.0-or-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                        "published by the Free Software Foundation, either version 3 of the License, or (at your "
+                        "option) any later version",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "LGPL-2.1-or-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                         "as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+                         "option) any later version",
+    "LGPL-3.0-or-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                         "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                         "option) any later version",
+    "AGPL-3.0-or-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                         "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                         "option) any later version",
+    "CC0-1.0": "This work is marked with CC0 1.0 Universal",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+} | {
+    f"CC-{short}-4.0 in full": f"licensed under a Creative Commons {full} 4.0 International License" for short, full in {
+        "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+} | {f"CC-{short}-4.0": f"Licensed under CC {short} 4.0" for short in ("BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
+
+
+def normal(word: str) -> str:
+    """A word in lower case; versions such as v3.0 and 3 are the same."""
+    word = word.lower()
+    if word[-1].isdigit() and (version := VERSION.fullmatch(word)):
+        return version[1].removesuffix(".0")
+    return word
+
+
+def distinctions(words: list[str], versions: bool) -> list[str]:
+    """The words that tell variants of a license apart, with version numbers if wanted, sorted."""
+    return sorted(w for w in words if w in VARIANTS or versions and VERSION.fullmatch(w))
 
 
 class Notice:
     """A license notice, ready to be looked for.
 
-    At least ``coverage`` of its words must be found.  Of its rarest words in a
+    At least ``coverage`` of its words must be found, and those that tell variants
+    of a license apart must be the same, without others between them.  Of its rarest words in a
     text, one more than may be missing are therefore enough to lead to every match.
     """
 
     def __init__(self, name: str, text: str, coverage: float):
         self.name, self.coverage = name, coverage
-        self.words = WORD.findall(text.lower())
+        self.words = [normal(word) for word in WORD.findall(text)]
         self.spare = len(self.words) - math.ceil(coverage * len(self.words))
+        self.versions = any(map(VERSION.fullmatch, self.words))
+        self.distinctions = distinctions(self.words, self.versions)
 
     def find(self, words: list[str], places: Mapping[str, list[int]]) -> list[tuple[int, int, float]]:
         """Matches as (first word, last word, share of the notice that is there), from left to right."""
@@ -55,7 +99,9 @@ class Notice:
             pairs = self._together(align(words[low:start + len(self.words) + slack], self.words))
             share = len(pairs) / len(self.words)
             if pairs and share >= self.coverage:
-                found.append((low + pairs[0][0], low + pairs[-1][0], share))
+                first, last = low + pairs[0][0], low + pairs[-1][0]
+                if distinctions(words[first:last + 1], self.versions) == self.distinctions:
+                    found.append((first, last, share))
         return found
 
     def _together(self, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,7 +133,7 @@ def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float
 
 def _in_text(text: str, wanted: list[Notice], vocabulary: set[str]) -> list[str]:
     spans = [m.span() for m in WORD.finditer(text)]
-    words = [text[i:j].lower() for i, j in spans]
+    words = [normal(text[i:j]) for i, j in spans]
     known = vocabulary.intersection(words)
     likely = [n for n in wanted if sum(w in known for w in n.words) >= len(n.words) - n.spare]
     if not likely:

@@ -18,6 +18,24 @@ def test_license_notices(spark):
     assert got[2] == got[3] == got[4] == [] and len(got[5]) == 3
 
 
+def test_variants_of_a_license_are_told_apart(spark):
+    cases = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0 in full",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0 in full",
+        "This work is licensed under a Creative Commons Attribution 3.0 International License": None,
+        "It is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "It is licensed under the GNU General Public License, version 3.0": "GPL-3.0",
+        "It is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "It is licensed under the GNU Lesser General Public License version 3": "LGPL-3.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        licenses.NOTICES["GPL-2.0-or-later"].replace("version 2", "version 3"): "GPL-3.0-or-later",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: [n.split(":")[0] for n in r.notices] for r in licenses.scan(rows).collect()}
+    assert got == {i: [name] if name else [] for i, name in enumerate(cases.values())}
+
+
 def test_assigned_literals():
     text = '''region = "north-east-1"
 part = 'q8Zr4LmX'
