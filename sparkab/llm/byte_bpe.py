@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -71,34 +72,30 @@ def serialised(ranks: dict[bytes, int]) -> bytes:
     return b"".join([*(_field(1, p) for p in pieces), _field(2, trainer), _field(3, normaliser)])
 
 
-class Codec:
-    """Encodes and decodes single texts."""
+class Codec(dict):
+    """Encodes and decodes single texts.  Maps the splits of a text to their ids and remembers the short ones."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = [as_bytes(self.model.id_to_piece(i)) for i in range(self.model.get_piece_size() - 1)]
         self.whole = {token: i for i, token in enumerate(self.tokens)}
         self.split = regex.compile(SPLIT).findall
-        self.known: dict[str, list[int]] = {}
 
-    def _ids(self, part: str) -> list[int]:
-        """The ids of one split.  One that is a token stays whole, even if no merges lead to it."""
+    def __missing__(self, part: str) -> list[int]:
+        """A split that is a token stays whole, even if no merges lead to it."""
         token = part.encode()
         ids = [self.whole[token]] if token in self.whole else self.model.encode(as_piece(token))
         if len(part) <= SHORT:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[part] = ids
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
-        known, out = self.known, []
-        for part in self.split(text or ""):
-            out += known.get(part) or self._ids(part)
-        return np.array(out, np.int32)
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split(text or ""))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
