@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkab.llm import (byte_bpe, decontaminate, html, licenses, lines, packing, pii, quality, secrets, simhash,
-                         urls)
+from sparkab.llm import (byte_bpe, decontaminate, html, licenses, lines, packing, pii, quality, ranked_search,
+                         secrets, simhash, urls)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +100,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resemble each benchmark item most."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
