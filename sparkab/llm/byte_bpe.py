@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces cannot hold the character 0, so byte 0 takes the first one that no other byte has.
 ZERO = "Ā"
-#: Splits that a task remembers with their ids, and the longest of them.
+#: Parts that a task remembers with their ids, and the longest of them.
 REMEMBERED, SHORT = 500_000, 64
+#: Texts that a task has in hand.
+TEXTS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,51 +76,61 @@ def serialised(ranks: dict[bytes, int]) -> bytes:
     return b"".join([*(_field(1, p) for p in pieces), _field(2, trainer), _field(3, normaliser)])
 
 
-class Codec(dict):
-    """Encodes and decodes single texts.  Maps the splits of a text to their ids and remembers the short ones."""
+class Codec:
+    """Encodes and decodes texts, and remembers the ids of short parts."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = [as_bytes(self.model.id_to_piece(i)) for i in range(self.model.get_piece_size() - 1)]
         self.whole = {token: i for i, token in enumerate(self.tokens)}
         self.split = regex.compile(SPLIT).findall
-
-    def __missing__(self, part: str) -> list[int]:
-        """A split that is a token stays whole, even if no merges lead to it."""
-        token = part.encode()
-        ids = [self.whole[token]] if token in self.whole else self.model.encode(as_piece(token))
-        if len(part) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = ids
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split(text or ""))), np.int32)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        parts = [self.split(text or "") for text in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
+        ids = self.model.encode([as_piece(part.encode()) for part in new], num_threads=1)
+        for part, found in zip(new, ids):
+            # a part that is a token stays whole, even if no merges lead to it
+            whole = self.whole.get(part.encode())
+            self.known[part] = array("i", found if whole is None else [whole]).tobytes()
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        for part in new:
+            if len(part) > SHORT:
+                self.known.pop(part, None)
+        return out
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and the ``ids`` of the whole ``text``, an array of int, for each row of ``docs``.
+    """``doc_id``, the ``ids`` of the whole ``text`` (array of int) and ``decoded``, the bytes that they give back.
 
     A null text has no ids, like an empty one.  Repeated rows are encoded as
     often as they occur, and an empty table gives an empty one.
     """
     model = docs.sparkSession.sparkContext.broadcast(serialised(ranks))
 
-    @F.pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model.value)
-        for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts], dtype=object)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                ids = codec.encode(part.column("text").to_pylist())
+                places = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(places, np.concatenate(ids)),
+                     pa.array(map(codec.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return docs.select("doc_id", ids_of("text").alias("ids"))
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, ids array<int>, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with the column ``decoded``, the bytes that ``ids`` stand for."""
+    """``encoded`` with ``decoded``, the bytes that the token ids in ``ids`` stand for."""
     model = encoded.sparkSession.sparkContext.broadcast(serialised(ranks))
 
     @F.pandas_udf("binary")
