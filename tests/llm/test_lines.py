@@ -77,3 +77,11 @@ def test_odd_rows(spark):
     assert got == sorted([first, first, (3, None, None), (4, "", 0), (0, "x\ny", 3), (5, "Yes.\nYes.", 9)], key=str)
     assert lines.score(docs.limit(0)).count() == 0
     assert {(r.doc_id, r.n_lines, r.n_removed) for r in lines.score(docs).collect()} >= {(2, 4, 4), (3, 0, 0), (1, 6, 0)}
+
+
+def test_a_repeated_text_of_very_many_lines(spark):
+    cycle = [line(k, 3) for k in range(50)] * 2000
+    big = 1 << 60
+    docs = [(big + 1, "\n".join(cycle)), (big + 2, "\n".join(["mine", *cycle[7:], *cycle[:7], "too"])), (None, "x\n" + "\n".join(cycle[:500]))]
+    got = {r.doc_id: (r.n_lines, r.text) for r in lines.score(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {big + 1: (100_000, docs[0][1]), big + 2: (100_002, "mine\ntoo"), None: (501, "x")}
