@@ -197,7 +197,7 @@ def matcher(spark: SparkSession, benchmark: DataFrame, limits: Limits, block_cha
                 "clean": [cleaned(t, s) if s else None for t, s in zip(texts, spans)],
             })
 
-    return match
+    return match.asNondeterministic()  # else Spark copies it into the filter and runs it twice
 
 
 def score(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:

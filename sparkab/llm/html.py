@@ -11,6 +11,7 @@ little.  Navigation, adverts, comments and the like are left out everywhere.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -38,6 +39,10 @@ NOISE_WORDS = frozenset(
     "cookies discussion disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
     "pager pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: Names with these words tell what stands beside an element, as in "content-with-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
+#: A header named with one of these belongs to the article.
+ARTICLE_WORDS = frozenset("article content entry page post story text".split())
 NOISE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 #: Share of a container's prose that also counts for the container around it.
 OUTER_SHARE = 0.7
@@ -45,16 +50,19 @@ OUTER_SHARE = 0.7
 SPLITS = 64
 
 
-def is_noise(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in NOISE_TAGS:
+def is_noise(tag: str, attributes: dict[str, str], in_article: bool = False) -> bool:
+    """Whether an element is no part of an article.  The article's own header is one."""
+    if tag in NOISE_TAGS and not (tag == "header" and in_article):
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "article"):
         return False
     if "hidden" in attributes or attributes.get("role", "").lower() in NOISE_ROLES:
         return True
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
-        if words and words[0].lower() not in ("has", "with", "no") and {words[0].lower(), words[-1].lower()} & NOISE_WORDS:
+        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+        if not words or LAYOUT_WORDS & set(words):
+            continue
+        if {words[0], words[-1]} & NOISE_WORDS and not (words[-1] == "header" and (in_article or ARTICLE_WORDS & set(words))):
             return True
     return False
 
@@ -65,11 +73,12 @@ class Element:
     container: int
     noise: bool
     link: bool
+    article: bool
 
 
 @dataclass
 class Page:
-    """Containers, as (path, place of the one around it), and text blocks, as (container, text, characters in links)."""
+    """Containers, as (tag and classes, place of the one around it), and text blocks, as (container, text, characters in links)."""
 
     containers: list[tuple[str, int]] = field(default_factory=lambda: [("", -1)])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
@@ -78,12 +87,14 @@ class Page:
         """The path of the container with most prose, the outer one of equals, widened by the text around it."""
         scores = [0.0] * len(self.containers)
         for container, text, linked in self.blocks:
-            share = float(max(0, len(text) - linked))
-            while container >= 0:
-                scores[container] += share
-                share *= OUTER_SHARE
-                container = self.containers[container][1]
-        return self.containers[self._widened(max(range(len(scores)), key=scores.__getitem__))][0]
+            scores[container] += max(0, len(text) - linked)
+        for i in range(len(scores) - 1, 0, -1):  # from the inside out
+            scores[self.containers[i][1]] += OUTER_SHARE * scores[i]
+        place, names = self._widened(max(range(len(scores)), key=scores.__getitem__)), []
+        while place > 0:
+            name, place = self.containers[place]
+            names.append(f"/{name}")
+        return "".join(reversed(names))
 
     def _widened(self, best: int) -> int:
         """The outermost container around ``best`` that adds more text than links, at least an article or main part.
@@ -99,8 +110,8 @@ class Page:
             inside[self.containers[i][1]] += inside[i]
         outer = self.containers[best][1]
         while outer >= 0:
-            path, around = self.containers[outer]
-            tag = path[len(self.containers[around][0]) + 1:].partition(".")[0] if around >= 0 else ""
+            name, around = self.containers[outer]
+            tag = name.partition(".")[0]
             added = own[outer] if tag in ("", "body") else inside[outer] - inside[best]
             if added > 0 or tag in ("article", "main"):
                 best = outer
@@ -109,16 +120,21 @@ class Page:
 
     def text_at(self, path: str | None) -> str:
         """The blocks inside all elements at ``path``, one to a line."""
-        inside: list[bool] = []
-        for own, outer in self.containers:
-            inside.append(own == path or outer >= 0 and inside[outer])
+        if path is None:
+            return ""
+        inside, matched = [not path], [0]  # matched: how much of the path leads to the container, or -1
+        for name, outer in self.containers[1:]:
+            start = matched[outer]
+            fits = start >= 0 and path.startswith(f"/{name}", start)
+            matched.append(start + len(name) + 1 if fits else -1)
+            inside.append(inside[outer] or matched[-1] == len(path))
         return "\n".join(text for container, text, _ in self.blocks if inside[container])
 
 
 def parse(html: str | None) -> Page:
     """Read a page without mending it: open elements end with the next one that cannot lie in them."""
     page, html = Page(), html or ""
-    stack = [Element("", 0, False, False)]
+    stack, opened = [Element("", 0, False, False, False)], Counter()
     chunks: list[str] = []
     linked = position = 0
 
@@ -130,6 +146,10 @@ def parse(html: str | None) -> Page:
             chunks.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        opened.subtract(element.tag for element in stack[depth:])
+        del stack[depth:]
+
     def read(text: str) -> None:
         nonlocal linked
         if text and not stack[-1].noise:
@@ -149,9 +169,9 @@ def parse(html: str | None) -> Page:
                 continue
             end_block()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if tag in INLINE and stack[depth].tag not in INLINE:
                     break
@@ -166,7 +186,7 @@ def parse(html: str | None) -> Page:
             for depth in range(len(stack) - 1, 0, -1):
                 open_tag = stack[depth].tag
                 if open_tag == "p" or open_tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
-                    del stack[depth:]
+                    close(depth)
                     break
                 if open_tag not in INLINE:
                     break
@@ -177,9 +197,11 @@ def parse(html: str | None) -> Page:
         container = outer.container
         if tag in CONTAINERS and not outer.noise:
             classes = sorted(re.sub(r"\d+", "", c) for c in attributes.get("class", "").split())
-            page.containers.append(("/".join((page.containers[container][0], ".".join((tag, *classes)))), container))
+            page.containers.append((".".join((tag, *classes)), container))
             container = len(page.containers) - 1
-        stack.append(Element(tag, container, outer.noise or is_noise(tag, attributes), outer.link or tag == "a"))
+        article = outer.article or tag == "article"
+        stack.append(Element(tag, container, outer.noise or is_noise(tag, attributes, outer.article), outer.link or tag == "a", article))
+        opened[tag] += 1
     read(html[position:])
     end_block()
     return page

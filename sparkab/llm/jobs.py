@@ -31,7 +31,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = packing.pack(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    limits = packing.Limits(segments=1024)  # even one-token documents fill a sequence
+    pieces = packing.pack(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], limits)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "loss_tokens")
 

@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkab.llm import byte_bpe
+
 #: How byte-level BPE splits a text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -94,16 +96,35 @@ def sequences(pieces: Iterator[Piece], limits: Limits) -> Iterator[list[Piece]]:
         needs[place] = np.inf if piece is None else (len(piece.ids), 1, piece.loss)
         prompts[place] = piece.prompt if piece else 0
 
-    while True:
+    whole: list[Piece] = []
+
+    def refill() -> bool:
+        """Put waiting pieces into free places.  One that fills a sequence by itself needs none."""
+        before = len(free)
         while free and (piece := next(pieces, None)):
             if len(piece.ids) == limits.tokens and piece.loss <= limits.loss_tokens:
-                yield [piece]  # fits into an empty sequence only, and fills it
+                whole.append(piece)
+                if len(whole) >= limits.pool:
+                    break
             else:
                 put(free.pop(), piece)
+        return len(free) < before
+
+    while True:
+        refill()
+        while whole:
+            yield [whole.pop()]
+            if not whole and free:
+                refill()
         if len(free) == limits.pool:
             return
         room, chosen = full.copy(), []
-        while (fits := np.flatnonzero((needs <= room).all(axis=1))).size:
+        while True:
+            fits = np.flatnonzero((needs <= room).all(axis=1))
+            if not fits.size:
+                if room.all() and refill():
+                    continue
+                break
             best = fits[np.argmax((needs[fits] / full) @ (room / full))]
             chosen.append(pool[best])
             room -= needs[best]
@@ -137,7 +158,12 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), prompt_col
         documents: dict[int, list] = {}  # doc_id, tokens, tokens not placed yet
 
         def encode(text: str | None) -> np.ndarray:
-            return encoding.encode_to_numpy(text or "", allowed_special="all")
+            try:
+                return encoding.encode_to_numpy(text or "", allowed_special="all")
+            except ValueError:  # its splitter gives up on very long runs of white space
+                codec = byte_bpe.Codec(byte_bpe.serialised(ranks.value))
+                end = np.array([encoding.encode_single_token(END_OF_TEXT)], np.int32)
+                return np.concatenate([x for part in codec.encode(text.split(END_OF_TEXT)) for x in (end, part)][1:])
 
         def pieces() -> Iterator[Piece]:
             row = 0

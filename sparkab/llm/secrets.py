@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Span = tuple[int, int]
+#: What a value is made of: spans of literals, and the parts of constants.
+Parts = list["Span | Parts"]
+#: A value is judged by its first characters; sums of constants may grow without bound.
+JUDGED = 1000
 
 KINDS = ("assign", "access", "hex", "literal")
 #: Keywords followed by a value; only ASCII letters match in either case.
@@ -62,9 +66,9 @@ def value_score(value: str) -> float:
     return min(1.0, bits / 40)
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[Span]]]:
-    """Each assigned name, its value with constants put in, and where the value's literals are written."""
-    constants: dict[str, tuple[str, list[Span]]] = {}
+def assignments(text: str) -> Iterator[tuple[str, str, Parts]]:
+    """Each assigned name, the beginning of its value with constants put in, and what the value is made of."""
+    constants: dict[str, tuple[str, Parts]] = {}
     declared_to = 0
     for operator in OPERATOR.finditer(text):
         if operator.start() < declared_to:
@@ -72,7 +76,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[Span]]]:
         name = NAME_BEFORE.search(text, max(0, operator.start() - 200), operator.start())
         if not name:
             continue
-        value, spans, position = "", [], operator.end()
+        value, parts, position = "", [], operator.end()
         if operator[0] == ":" and (declared := DECLARED.match(text, position)):
             position = declared_to = declared.end()
         while operand := OPERAND.match(text, position):
@@ -80,18 +84,17 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[Span]]]:
                 break
             position = operand.end()
             if operand.lastindex == 3 and operand[3] in constants:
-                known, places = constants[operand[3]]
-                value += known
-                spans += places
+                known, part = constants[operand[3]]
             else:
-                value += operand[operand.lastindex]
-                spans.append(operand.span(operand.lastindex))
+                known, part = operand[operand.lastindex], operand.span(operand.lastindex)
+            value += known[:JUDGED - len(value)] if len(value) < JUDGED else ""
+            parts.append(part)
             if not (plus := PLUS.match(text, position)):
                 break
             position = plus.end()
         if value:
-            constants[name[1]] = value, spans
-            yield name[1], value, spans
+            constants[name[1]] = value, parts
+            yield name[1], value, parts
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -108,9 +111,18 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def assigned_secrets(text: str, threshold: float) -> set[tuple[int, int, int]]:
     """Literals that are secret by name and value; one with spaces, like a passphrase, only if the name leaves no doubt."""
-    return {(start, 3, end) for name, value, spans in assignments(text)
-            if (score := name_score(name)) and score * value_score(value) >= threshold
-            and (score == 1 or not re.search(r"\s", value)) for start, end in spans}
+    waiting = [parts for name, value, parts in assignments(text)
+               if (score := name_score(name)) and score * value_score(value) >= threshold
+               and (score == 1 or not re.search(r"\s", value))]
+    found, seen = set(), set()
+    while waiting:  # constants may be part of many values; each is looked into once
+        part = waiting.pop()
+        if isinstance(part, tuple):
+            found.add((part[0], 3, part[1]))
+        elif id(part) not in seen:
+            seen.add(id(part))
+            waiting += part
+    return found
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:

@@ -27,6 +27,21 @@ def test_text_around_the_largest_container_stays():
         assert page.text_at(page.best_path()).split("\n") == ["Title", "Lead", ("Most of the text. " * 30).strip(), "End"]
 
 
+def test_headers_and_layout_names_of_the_article_stay():
+    text = "What the article says. " * 20
+    around = "<div class=site-header>Site</div><header>Top</header><div class=sidebar>Side</div>{}<div class=post-comments>First!</div>"
+    for page in (f"<div class=content-with-sidebar><h1>Title</h1><p>{text}</div>",
+                 f"<div class=page><div class=article-header><h1>Title</h1></div><p>{text}</div>",
+                 f"<article><header><h1>Title</h1></header><p>{text}</article>"):
+        page = html.parse(around.format(page))
+        assert page.text_at(page.best_path()) == f"Title\n{text.strip()}"
+
+
+def test_very_deep_pages():
+    page = html.parse("<div class=a>x" * 100_000 + "</section></b>" * 100_000 + "the end")
+    assert page.text_at(page.best_path()).endswith("the end")
+
+
 def test_broken_markup_is_text_or_ends():
     for text in ("a < b", "<", "<a", "</", "<!--", "<script>x", "<p class='", "&#x110000;&"):
         page = html.parse(text)

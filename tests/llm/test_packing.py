@@ -56,3 +56,13 @@ def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "x"), (None, "x")], "doc_id long, text string")
     assert packing.pack(docs.limit(0), FOLDER).count() == 0
     assert [r.doc_id for r in packing.pack(docs, FOLDER).collect()] == [None, None]
+
+
+def test_very_long_white_space_and_one_token_documents(spark):
+    texts = ["a" + " " * 1_000_000 + "b<|endoftext|>c"] + [""] * 3000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = packing.pack(docs, FOLDER, packing.Limits(segments=1024)).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert pieces_by_document(rows)[0] == tokenizer.encode(texts[0], add_special_tokens=False).ids + [0]
+    tokens = sum(r.length for r in rows)
+    assert len({r.sequence_id for r in rows}) <= -(-tokens // 1024) + 1

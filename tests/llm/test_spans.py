@@ -63,6 +63,13 @@ sort_key = "last name and then first name"
     assert found == {"x8Kd93jfQ2Lm", "Wq7Lp2Zx9Tb4", "Nc5Vr8Ks1Hy6", "Gf3Jd7Mw0Pe2", "Ub6Xa4Ro9Ci1", "correct horse battery staple", "Ty5Ql8Ez3Sn7"}
 
 
+def test_sums_that_double_with_each_line():
+    # Invented credentials.
+    text = "a = 'abcdefgh'\n" + "a = a + a\n" * 5000 + "secret = a + 'x8Kd93jfQ2Lm'\n" + "".join(f"token = a + 'Vb{i}Kd93jfQ2Lm'\n" for i in range(2000))
+    found = {text[s:e] for s, _, e in secrets.assigned_secrets(text, 0.6)}
+    assert found == {"abcdefgh", "x8Kd93jfQ2Lm", *(f"Vb{i}Kd93jfQ2Lm" for i in range(2000))}
+
+
 def test_fixed_formats(spark):
     hexadecimal = "0123456789abcdef01234567"
     text = f"é Api_Key='abcdef' token: abc AKIA{'Z9' * 8} {hexadecimal} x{hexadecimal[:23]}"
