@@ -32,12 +32,17 @@ def variant_summary(facts: DataFrame, by: tuple[str, ...] = ("experiment_id",),
         F.sum("did_subscribe").cast("long").alias("subscriptions"),
         money_round(F.sum(money(F.col("revenue")))).alias("revenue"),
     )
-    out = out.withColumns({
+    out = with_rates(out)
+    return out.orderBy(*[F.asc_nulls_last(k) for k in keys]) if ordered else out
+
+
+def with_rates(totals: DataFrame) -> DataFrame:
+    """The totals of variants with what they come to per user."""
+    return totals.withColumns({
         "activation_rate": safe_div(F.col("activations"), F.col("users")),
         "subscription_rate": safe_div(F.col("subscriptions"), F.col("users")),
         "avg_revenue_per_user": safe_div(F.col("revenue"), F.col("users")),
     })
-    return out.orderBy(*[F.asc_nulls_last(k) for k in keys]) if ordered else out
 
 
 def experiment_summary(funnel_facts: DataFrame) -> DataFrame:

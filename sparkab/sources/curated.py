@@ -156,18 +156,6 @@ def upsert(spark: SparkSession, raw: DataFrame, increment: DataFrame, name: str,
     return table_facts(spark, name)
 
 
-def changes(raw: DataFrame, touched: DataFrame) -> DataFrame:
-    """The present facts of ``touched`` pairs, and a mark for each pair that hides its older facts."""
-    return facts_of(raw, touched).unionByName(_marks(touched), allowMissingColumns=True)
-
-
-def latest_facts(layers: DataFrame, order: str) -> DataFrame:
-    """The facts after all ``changes`` in ``layers``; of each pair, those with the highest ``order`` hold."""
-    newest = Window.partitionBy(*PAIR).orderBy(F.desc(order), F.desc("was_exposed"))
-    return (layers.withColumn("_place", F.row_number().over(newest))
-            .where((F.col("_place") == 1) & (F.col("was_exposed") == 1)).select(*USER_FACT_COLUMNS))
-
-
 def default_template() -> str:
     """The facts definition as a SQL template with ${CURATED_LOCATION}."""
     return resources.files("sparkab.sources").joinpath("templates/create_user_experiment_facts.sql").read_text()

@@ -8,16 +8,25 @@ arrived since.  Scheduling it continuously instead is a trigger change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkab.operators import ingest
-from sparkab.operators.summaries import variant_summary
-from sparkab.schemas import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, USER_FACTS_SCHEMA
+from sparkab.operators.events import dedup_events, latest_landing
+from sparkab.operators.facts import user_facts
+from sparkab.operators.summaries import KEYS, with_rates
+from sparkab.schemas import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, TYPED_EVENT_COLUMNS, USER_FACTS_SCHEMA
 from sparkab.functions.parsing import iso_instant
-from sparkab.sources import curated
-from sparkab.streaming.sinks import BATCH_COLUMN, batch_path, read_batches, write_batch
+from sparkab.functions.stats import money, money_round
+from sparkab.sources.curated import PAIR
+from sparkab.sources.layers import VERSION, LayeredTable
+from sparkab.streaming.sinks import read_batches, write_batch
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -149,52 +158,119 @@ def stream_event_counts_result(spark: SparkSession, work: str) -> DataFrame:
 
 # Live facts and summaries ----------------------------------------------------
 
-# The live jobs land raw rows as Parquet: columnar, so looking up the touched
-# users and their events reads only the columns it needs.
-RAW_FORMAT = "parquet"
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("experiment_id", T.StringType()), T.StructField("variant", T.StringType()),
+    T.StructField("users", T.LongType()), T.StructField("activations", T.LongType()),
+    T.StructField("subscriptions", T.LongType()), T.StructField("amounts", T.LongType()),
+    T.StructField("revenue", T.DecimalType(38, 9))])
+TYPED_EVENT_SCHEMA = T.StructType([
+    *(T.StructField(name, {"event_ts": T.TimestampType(), "ingested_at": T.TimestampType(), "revenue": T.DoubleType(),
+                           "is_duplicate": T.BooleanType(), "is_late_arriving": T.BooleanType()}.get(name, T.StringType()))
+      for name in TYPED_EVENT_COLUMNS), T.StructField("gone", T.BooleanType())])
+
+
+def _latest(*key: str, then: Column) -> Callable[[DataFrame], DataFrame]:
+    """The row of the newest version of each key; ``then`` decides within a version."""
+    def newest(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*key).orderBy(F.desc(VERSION), then)
+        return rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+    return newest
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).cast(TOTALS_SCHEMA[name].dataType).alias(name) for name in TOTALS_SCHEMA.names[2:]]
+    return rows.groupBy(*KEYS).agg(*sums, F.max(VERSION).alias(VERSION))
+
+
+@dataclass(frozen=True)
+class LiveTables:
+    """What the live job keeps.
+
+    ``landings`` has the raw rows by event id, ``events`` those that count by user
+    and experiment, ``facts`` the curated facts by the same pair, and ``totals``
+    the sums behind the variant summary.
+    """
+
+    landings: LayeredTable
+    events: LayeredTable
+    facts: LayeredTable
+    totals: LayeredTable
+
 
-PAIR_SCHEMA = T.StructType([USER_FACTS_SCHEMA[key] for key in curated.PAIR])
+def live_tables(work: str, buckets: int = 32, fanout: int = 8) -> LiveTables:
+    def table(name: str, schema: T.StructType, key: tuple[str, ...], newest, hides: str | None = None, n: int = buckets) -> LayeredTable:
+        return LayeredTable(f"{work}/{name}", schema, key, newest, hides, n, fanout)
+
+    return LiveTables(
+        table("landings", RAW_SCHEMA, ("event_id",), latest_landing),
+        table("events", TYPED_EVENT_SCHEMA, PAIR, _latest("event_id", *PAIR, then=F.asc("gone")), "gone"),
+        table("facts", USER_FACTS_SCHEMA, PAIR, _latest(*PAIR, then=F.desc("was_exposed")), "was_exposed = 0"),
+        table("totals", TOTALS_SCHEMA, KEYS, _summed, "users = 0", 1))
+
+
+def changed_events(tables: LiveTables, batch: DataFrame, version: int) -> DataFrame:
+    """Events that count since ``batch``, and with ``gone`` those that no longer do.
+
+    Deduplication only ever compares rows of one event id, so the earlier rows
+    with the batch's ids are all it needs.
+    """
+    fresh = tables.landings.add(latest_landing(batch.select(*RAW_COLUMNS)), version).select(*RAW_COLUMNS)
+    ids = fresh.select("event_id").distinct()
+    earlier = tables.landings.read(batch.sparkSession, version, tables.landings.buckets_of(ids))
+    earlier = earlier.join(ids, earlier["event_id"].eqNullSafe(ids["event_id"]), "left_semi")
+    before, after = dedup_events(earlier), dedup_events(earlier.unionByName(fresh))
+    both = before.withColumn("gone", F.lit(True)).unionByName(after.withColumn("gone", F.lit(False)))
+    return both.groupBy(*TYPED_EVENT_COLUMNS).agg(F.max("gone").alias("gone"), F.count("*").alias("_times")).where("_times = 1").drop("_times")
+
+
+def totals_of(facts: DataFrame, sign: int) -> DataFrame:
+    """What facts add to the totals of their variants, or take away."""
+    signed = lambda value: F.sum(value * sign)
+    return facts.groupBy(*KEYS).agg(
+        signed(F.lit(1)).alias("users"), signed(F.col("did_activate")).alias("activations"), signed(F.col("did_subscribe")).alias("subscriptions"),
+        signed(F.col("revenue").isNotNull().cast("int")).alias("amounts"), signed(money(F.col("revenue"))).cast("decimal(38,9)").alias("revenue"))
 
 
 def stream_user_facts(spark: SparkSession, inbox: str, work: str, files_per_batch: int = 2,
-                      with_summary: bool = False) -> None:
+                      with_summary: bool = False, buckets: int = 32, fanout: int = 8) -> None:
     """Keep curated facts (and optionally the variant summary) current as raw rows arrive.
 
-    Each batch is landed in the raw zone under its batch folder.  Then the
-    facts of every user and experiment that it touched, or that share an event
-    id with it, are recomputed from all their landed rows and stored as the
-    batch's changes; readers take the newest facts of each.  However late a row
-    is, its facts are recomputed when it lands, and a batch that runs again
-    replaces its own folders only.
+    Each batch is landed in the raw zone under its batch folder.  The events that
+    count since then, or no longer do, tell which users and experiments changed;
+    only their facts are computed again, from their own events, and the summary
+    moves by the difference.  Each step opens only the buckets of the ids or
+    users at hand, so a batch costs as much after a year as on the first day.
+    However late a row is, its facts are recomputed when it lands, and a batch
+    that runs again replaces what it wrote.
     """
+    tables = live_tables(work, buckets, fanout)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*RAW_COLUMNS), f"{work}/raw", batch_id, RAW_FORMAT, PARTITION_COLUMNS)
-        landed = read_batches(spark, f"{work}/raw", RAW_SCHEMA, fmt=RAW_FORMAT)
-        mine = spark.read.schema(RAW_SCHEMA).format(RAW_FORMAT).load(batch_path(f"{work}/raw", batch_id))
-        write_batch(curated.touched_pairs(landed, mine), f"{work}/touched", batch_id)
-        touched = spark.read.schema(PAIR_SCHEMA).parquet(batch_path(f"{work}/touched", batch_id))
-        write_batch(curated.changes(landed, touched), f"{work}/facts", batch_id, partition_by=("experiment_id",))
+        write_batch(batch.select(*RAW_COLUMNS), f"{work}/raw", batch_id, "parquet", PARTITION_COLUMNS)
+        changes = tables.events.add(changed_events(tables, batch, batch_id), batch_id)
+        touched = changes.select(*PAIR).distinct()
+        places = tables.events.buckets_of(touched)
+
+        def own(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, reduce(and_, (rows[c].eqNullSafe(touched[c]) for c in PAIR)), "left_semi")
+
+        before = own(tables.facts.read(spark, batch_id, places))
+        facts = user_facts(own(tables.events.read(spark, batch_id + 1, places)))
+        marks = touched.withColumn("was_exposed", F.lit(0))
+        now = tables.facts.add(facts.unionByName(marks, allowMissingColumns=True), batch_id).where("was_exposed = 1")
         if with_summary:
-            write_batch(variant_summary(stream_user_facts_result(spark, work)), f"{work}/summary_versions", batch_id)
+            tables.totals.add(_summed(totals_of(before, -1).unionByName(totals_of(now, 1)).withColumn(VERSION, F.lit(0))), batch_id)
 
     run(_stream(spark, inbox, RAW_SCHEMA, files_per_batch), f"{work}/_checkpoint", handle)
 
 
 def stream_user_facts_result(spark: SparkSession, work: str) -> DataFrame:
-    return curated.latest_facts(read_batches(spark, f"{work}/facts", USER_FACTS_SCHEMA, numbered=True), BATCH_COLUMN)
-
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("experiment_id", T.StringType()), T.StructField("variant", T.StringType()),
-    T.StructField("users", T.LongType()), T.StructField("activations", T.LongType()),
-    T.StructField("subscriptions", T.LongType()), T.StructField("revenue", T.DoubleType()),
-    T.StructField("activation_rate", T.DoubleType()), T.StructField("subscription_rate", T.DoubleType()),
-    T.StructField("avg_revenue_per_user", T.DoubleType()),
-])
+    return live_tables(work).facts.read(spark)
 
 
 def stream_variant_summary_result(spark: SparkSession, work: str) -> DataFrame:
-    """The latest published summary: the one written by the highest batch."""
-    versions = read_batches(spark, f"{work}/summary_versions", SUMMARY_SCHEMA, numbered=True)
-    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+    """The variant summary after the latest batch."""
+    totals = live_tables(work).totals.read(spark)
+    return with_rates(totals.select(*KEYS, "users", "activations", "subscriptions",
+                                    F.when(F.col("amounts") > 0, money_round("revenue")).alias("revenue")))

@@ -1,6 +1,7 @@
 """Refreshes, table versions and streams that keep state, on small rows made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from sparkab.functions.parsing import decimal_number, iso_instant
 from sparkab.operators import quality
 from sparkab.operators.events import dedup_events
 from sparkab.operators.facts import user_facts
+from sparkab.operators.summaries import variant_summary
 from sparkab.plans import analysis, ingest, lake, validate
 from sparkab.plans.tables import raw_events
 from sparkab.schemas import EVENT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from sparkab.session import run_dir
 from sparkab.sources import curated, exports, raw_zone
 from sparkab.streaming import jobs
-from sparkab.streaming.sinks import read_batches, replay
+from sparkab.streaming.sinks import replay
 from tests.frames import assert_same_rows
 
 
@@ -64,11 +66,47 @@ def test_a_batch_recomputes_only_what_it_touches(spark):
     for rows in (first, [late]):
         replay(frame(spark, rows), f"{work}/inbox", files=1)
         jobs.stream_user_facts(spark, f"{work}/inbox", work)
-    assert pairs(read_batches(spark, f"{work}/touched", jobs.PAIR_SCHEMA, numbered=True).where("batch = 1")) == [("v", "A")]
+    facts = jobs.live_tables(work).facts
+    assert pairs(facts.rows_of(spark, facts.layers(spark)).where("_version = 1 AND was_exposed = 0")) == [("v", "A")]
     live = jobs.stream_user_facts_result(spark, work)
     assert_same_rows(live, [tuple(r) for r in user_facts(dedup_events(frame(spark, [*first, late]))).collect()])
 
 
+def test_live_tables_stay_right_and_flat_over_many_batches(spark):
+    """Users, ids and experiments come back in random order; landings are replaced and events move between users."""
+    rng = random.Random(1)
+    work, rows = run_dir(spark, "test_many_batches"), []
+    tables = jobs.live_tables(work, buckets=4, fanout=2)
+    for batch in range(8):
+        new = [event(rng.choice([None, *map(str, range(40))]), rng.choice(["u", "v", "w", None]), rng.choice("AB"),
+                     at=f"2026-03-{rng.randint(1, 9):02d}T10:00:00Z", landed=f"2026-03-10T10:00:{batch:02d}+00:00",
+                     name=rng.choice(["experiment_exposed", "onboarding_completed", "subscription_started"]),
+                     revenue=rng.choice(["0", "5.25", "19.99", None])) for _ in range(rng.randint(5, 20))]
+        rows += new
+        replay(frame(spark, new), f"{work}/inbox", files=1)
+        jobs.stream_user_facts(spark, f"{work}/inbox", work, with_summary=True, buckets=4, fanout=2)
+        if batch in (1, 7):
+            facts = user_facts(dedup_events(frame(spark, rows)))
+            assert_same_rows(tables.facts.read(spark), [tuple(r) for r in facts.collect()])
+            assert_same_rows(jobs.stream_variant_summary_result(spark, work), [tuple(r) for r in variant_summary(facts).collect()])
+    for table in vars(tables).values():
+        layers = table.layers(spark)
+        assert len(layers) <= 4 and set(table.unread(spark, keep=1)).isdisjoint(f.rpartition("/_bucket")[0] for f in table.rows_of(spark, layers).inputFiles())
+    ids = frame(spark, [event("7", "u", "A")])
+    near = tables.landings.read(spark, buckets=tables.landings.buckets_of(ids))
+    assert {f.split("_bucket=")[1].split("/")[0] for f in near.inputFiles()} <= set("0123") and near.where("event_id = '7'").count() > 0
+
+
+def test_a_version_added_again_replaces_itself(spark):
+    table = jobs.live_tables(run_dir(spark, "test_again"), fanout=2).facts
+    fact = lambda user: spark.createDataFrame([(user, "A", 1)], "user_id string, experiment_id string, was_exposed int")
+    full = lambda user: spark.createDataFrame([], table.schema).unionByName(fact(user), allowMissingColumns=True)
+    for version, user in ((0, "u"), (1, "v"), (1, "w"), (2, "x"), (2, "y")):
+        table.add(full(user), version)
+    assert pairs(table.read(spark)) == [("u", "A"), ("w", "A"), ("y", "A")]
+    assert pairs(table.read(spark, before=2)) == [("u", "A"), ("w", "A")] and pairs(table.read(spark, before=0)) == []
+
+
 def test_vanished_experiments_leave_the_table(spark):
     root, name = run_dir(spark, "test_refresh"), raw_zone.temp_table_name("facts")
     a, b = event("1", "u", "A"), event("2", "u", "B")
