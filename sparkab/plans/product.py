@@ -40,7 +40,7 @@ def experiment_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review every registered experiment and store the recommendations in place of the last review's."""
     found = review.launch_review(dedup_events(raw_events(spark, data_dir)), table(spark, data_dir, "experiments"))
-    return curated.store_version(found, temp_table_name("launch_review"), run_dir(spark, "launch_review"))
+    return curated.store_version(found, "launch_review", run_dir(spark, "launch_review"))
 
 
 def processed_events_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def processed_events_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "processed_events")
     cleaned = cleaning.processed_events(dedup_events(raw_events(spark, data_dir)), table(spark, data_dir, "experiments"))
     cleaned = materialize(cleaned, "cleaned_events")
-    usable = curated.store_version(cleaned.where("reason IS NULL"), temp_table_name("processed_events"),
+    usable = curated.store_version(cleaned.where("reason IS NULL"), "processed_events",
                                    f"{root}/processed", ("experiment_id", "event_date"))
-    rejects = curated.store_version(cleaned.where("reason IS NOT NULL"), temp_table_name("rejected_events"), f"{root}/rejected")
+    rejects = curated.store_version(cleaned.where("reason IS NOT NULL"), "rejected_events", f"{root}/rejected")
     return usable.unionByName(rejects)
 
 

@@ -49,12 +49,30 @@ def point_table(spark: SparkSession, name: str, location: str) -> None:
     ``name`` is a view that is replaced in one step, so readers see one whole
     version, and partitions that only an earlier version had are gone.
     """
-    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    version = version_name(name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USER_FACTS_SCHEMA.fields)
     spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet OPTIONS (compression 'snappy') "
               f"PARTITIONED BY (experiment_id) LOCATION '{location}'")
     spark.catalog.recoverPartitions(version)
     publish(spark, name, version)
+    forget_versions(spark, name, version)
+
+
+def version_name(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def forget_versions(spark: SparkSession, name: str, current: str) -> None:
+    """Take all versions of ``name`` but the current one out of the catalog.
+
+    Nobody finds old rows by their table any more, such as those of erased users.
+    The files stay for readers that have started, and then go with the storage's
+    own clean-up: no table in the catalog has them.
+    """
+    own = re.compile(rf"{re.escape(name.lower())}_[0-9a-f]{{12}}")
+    for row in spark.sql(f"SHOW TABLES LIKE '{name}_*'").collect():
+        if own.fullmatch(row.tableName) and row.tableName != current.lower():
+            spark.sql(f"DROP TABLE {row.tableName}")
 
 
 def store_version(df: DataFrame, name: str, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -62,13 +80,12 @@ def store_version(df: DataFrame, name: str, root: str, partition_by: tuple[str,
 
     The version before stays readable until the switch, which is one step.
     """
-    version = f"{name}_{uuid.uuid4().hex[:12]}"
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    (df.write.mode("errorifexists").format("parquet").option("path", new_version(root))
-     .partitionBy(*partition_by).saveAsTable(version))
-    publish(df.sparkSession, name, version)
-    return df.sparkSession.table(name).select(*df.columns)
+    spark, version, location = df.sparkSession, version_name(name), new_version(root)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("errorifexists").format("parquet").option("path", location).partitionBy(*partition_by).saveAsTable(version)
+    publish(spark, name, version)
+    forget_versions(spark, name, version)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def table_facts(spark: SparkSession, name: str) -> DataFrame:
@@ -80,7 +97,7 @@ def full_refresh(spark: SparkSession, raw: DataFrame, name: str, root: str) -> D
     location = new_version(root)
     write_facts(user_facts(dedup_events(raw)), location)
     point_table(spark, name, location)
-    return table_facts(spark, name)
+    return read_facts(spark, location)
 
 
 def _id_closure(raw: DataFrame, seed: DataFrame) -> DataFrame:
@@ -153,7 +170,7 @@ def upsert(spark: SparkSession, raw: DataFrame, increment: DataFrame, name: str,
     location = new_version(root)
     write_facts(kept.unionByName(facts_of(raw, touched)), location)
     point_table(spark, name, location)
-    return table_facts(spark, name)
+    return read_facts(spark, location)
 
 
 def default_template() -> str:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkab.session import materialize
 from sparkab.sources import curated
 
 
@@ -21,8 +22,8 @@ def erase_users(spark: SparkSession, tables: Mapping[str, str], facts: str, user
     else.  Only facts that this may touch are computed again.
 
     Readers see each new version as soon as it is complete, and no version that
-    they see has files with an erased user's rows.  The files of versions
-    before are left to the retention of the storage.
+    they see has files with an erased user's rows.  The versions before leave the
+    catalog, and their files are left to the clean-up of the storage.
 
     Returns ``table_name``, ``rows_before``, ``erased_rows`` and ``rows_after``.
     """
@@ -36,7 +37,7 @@ def erase_users(spark: SparkSession, tables: Mapping[str, str], facts: str, user
     current = {name: spark.table(table) for name, table in tables.items()}
     before = {name: counts(df) for name, df in current.items()}
     before["user_experiment_facts"] = counts(spark.table(facts))
-    gone = current["raw_events"].where(erased(current["raw_events"]))
+    gone = materialize(current["raw_events"].where(erased(current["raw_events"])), "erased_events")  # its table goes first
     remaining = {name: curated.store_version(df.where(~erased(df)), tables[name], f"{root}/{name}") for name, df in current.items()}
     remaining["user_experiment_facts"] = curated.upsert(spark, remaining["raw_events"], gone, facts, f"{root}/facts")
     for name, df in remaining.items():

@@ -8,20 +8,24 @@ become ``PartitionFilters`` and prune folders before any file is opened.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import islice
-from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkab.schemas import PARTITION_COLUMNS, PAYLOAD_COLUMN, RAW_COLUMNS, RAW_SCHEMA
-from sparkab.session import materialize
 
 # Cap on rows per output file so no single file grows with a hot partition.
 MAX_RECORDS_PER_FILE = 1_000_000
+# Two files of one partition that are smaller than this are merged.
+SMALL_FILE_BYTES = 16 << 20
+# The table property that lists where a table's partitions lie, newest folder first.
+ROOTS = "raw.roots"
 
 
 def land(df: DataFrame, root: str, mode: str = "append", fmt: str = "json") -> None:
@@ -64,16 +68,27 @@ def scan(spark: SparkSession, root: str, experiment_id: str | None = None,
     return df if cond is None else df.where(cond)
 
 
-def register(spark: SparkSession, name: str, root: str, fmt: str = "json") -> str:
+def register(spark: SparkSession, name: str, root: str, fmt: str = "json",
+             columns: Sequence[str] = RAW_COLUMNS, earlier_roots: Sequence[str] = ()) -> str:
     """Register ``root`` as an external table with the declared text schema, then
-    discover its partitions.  Partitions landed later appear after ``discover``."""
-    cols = ", ".join(f"`{c}` STRING" for c in RAW_COLUMNS)
+    discover its partitions.  Partitions landed later appear after ``discover``.
+
+    With ``PAYLOAD_COLUMN`` among ``columns`` the table also shows the payloads as
+    sent.  ``earlier_roots`` are folders that hold partitions added from elsewhere.
+    """
+    cols = ", ".join(f"`{c}` STRING" for c in columns)
     parts = ", ".join(PARTITION_COLUMNS)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} PARTITIONED BY ({parts}) LOCATION '{root}'")
+    roots = _quoted(json.dumps([root, *earlier_roots]))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} PARTITIONED BY ({parts}) "
+              f"LOCATION {_quoted(root)} TBLPROPERTIES ('{ROOTS}' = {roots})")
     discover(spark, name)
     return name
 
 
+def _quoted(value: str | None) -> str:
+    return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def discover(spark: SparkSession, name: str) -> None:
     """Add partitions found in the table's folder to the catalog."""
     spark.catalog.recoverPartitions(name)
@@ -89,41 +104,53 @@ def publish(spark: SparkSession, name: str, table: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
 
 
-def partition_files(spark: SparkSession, table: str) -> DataFrame:
-    """Each partition of a raw table with one of its files and whether it has two or more that could be one."""
-    files = spark.table(table).groupBy(*PARTITION_COLUMNS, F.input_file_name().alias("file")).count()
-    return files.groupBy(*PARTITION_COLUMNS).agg(
-        F.min("file").alias("file"), (F.count_if(F.col("count") < MAX_RECORDS_PER_FILE // 2) > 1).alias("scattered"))
+def partition_folders(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """Each partition's ``folder`` below its root, the place of that ``root`` in ``roots``, and whether it is ``scattered``.
+
+    Comes from a listing of file names and sizes; no file is opened.  A partition
+    that several roots have is the one of the first.
+    """
+    listed = [spark.read.format("binaryFile").load(root).select(
+        F.lit(place).alias("root"), "length", F.regexp_extract("path", r"((?:/[^/=]+=[^/]*){%d})/[^/]*$" % len(PARTITION_COLUMNS), 1).alias("folder"))
+        for place, root in enumerate(roots)]
+    partitions = reduce(DataFrame.union, listed).groupBy("folder", "root").agg(
+        (F.count_if(F.col("length") < SMALL_FILE_BYTES) > 1).alias("scattered"))
+    return partitions.groupBy("folder").agg(F.min_by("scattered", "root").alias("scattered"), F.min("root").alias("root"))
 
 
-def compact(spark: SparkSession, table: str, new_root: str, fmt: str = "json") -> str:
-    """Rewrite the partitions of a registered raw table that have several small files.
+def compact(spark: SparkSession, table: str, new_root: str) -> str:
+    """Merge the files of the partitions of a registered raw table that have several small ones.
 
     The new files go to a fresh folder and are registered as a table of their
-    own, whose name is returned; ``publish`` it to switch readers over.  Other
-    partitions are not copied: the new table points to the folders where they
-    lie, so these must stay.  Rows and partition values are unchanged.
-    Without small files there is nothing to do, and the name is that of ``table``.
+    own, whose name is returned; ``publish`` it to switch readers over.  Lines are
+    copied as they are, so payloads and keys that no column shows stay too.  Other
+    partitions are neither read nor copied: the new table points to the folders
+    where they lie, so these must stay.  Without small files there is nothing to
+    do, and the name is that of ``table``.
     """
-    partitions = materialize(partition_files(spark, table), "partition_files")
-    scattered = partitions.where("scattered")
-    if scattered.isEmpty():
+    roots = json.loads(spark.sql(f"SHOW TBLPROPERTIES {table} ('{ROOTS}')").first()["value"])
+    partitions = partition_folders(spark, roots).collect()  # as many as the catalog lists for any scan of the table
+    scattered = [p for p in partitions if p.scattered]
+    if not scattered:
         return table
-    rows = spark.table(table)
-    same = reduce(and_, (rows[c].eqNullSafe(scattered[c]) for c in PARTITION_COLUMNS))
-    land(rows.join(scattered, same, "left_semi"), new_root, mode="errorifexists", fmt=fmt)
-    compacted = register(spark, temp_table_name("raw_events"), new_root, fmt)
-    add_partitions(spark, compacted, partitions.where("NOT scattered"))
+    schema = ", ".join(f"{c} string" for c in ("value", *PARTITION_COLUMNS))
+    lines = [spark.read.schema(schema).option("basePath", root).text([root + p.folder for p in scattered if p.root == place])
+             for place, root in enumerate(roots) if any(p.root == place for p in scattered)]
+    (reduce(DataFrame.union, lines).hint("rebalance", *PARTITION_COLUMNS)
+     .write.partitionBy(*PARTITION_COLUMNS).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(new_root))
+    compacted = register(spark, temp_table_name("raw_events"), new_root, columns=spark.table(table).columns, earlier_roots=roots)
+    add_partitions(spark, compacted, [(roots[p.root], p.folder) for p in partitions if not p.scattered])
     return compacted
 
 
-def add_partitions(spark: SparkSession, table: str, partitions: DataFrame, at_once: int = 500) -> None:
-    """Let ``table`` also read the folders of ``partitions``, which hold one ``file`` of each."""
-    def quoted(value: str | None) -> str:
-        return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def add_partitions(spark: SparkSession, table: str, folders: Iterable[tuple[str, str]], at_once: int = 500) -> None:
+    """Let ``table`` also read partitions of other roots, given as root and folder below it."""
+    def spec(root: str, folder: str) -> str:
+        values = (part.partition("=")[2] for part in folder.strip("/").split("/"))
+        named = (f"{c} = {_quoted(None if v == '__HIVE_DEFAULT_PARTITION__' else unquote(v))}" for c, v in zip(PARTITION_COLUMNS, values))
+        return f"PARTITION ({', '.join(named)}) LOCATION {_quoted(root + folder)}"
 
-    specs = (f"PARTITION ({', '.join(f'{c} = {quoted(p[c])}' for c in PARTITION_COLUMNS)}) "
-             f"LOCATION {quoted(unquote(p.file.rpartition('/')[0]))}" for p in partitions.toLocalIterator())
+    specs = (spec(*folder) for folder in folders)
     while some := list(islice(specs, at_once)):
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(some)}")
 

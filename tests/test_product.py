@@ -79,6 +79,17 @@ def test_repeated_and_odd_keys(spark):
                    ("big", "number", 1)}
 
 
+def versions(spark, prefix):
+    return [row.tableName for row in spark.sql(f"SHOW TABLES LIKE '{prefix}*'").collect()]
+
+
+def test_a_second_run_replaces_the_stored_tables(spark, small_dir):
+    for job, tables in ((product.launch_review, ["launch_review"]), (product.processed_events_refresh, ["processed_events", "rejected_events"])):
+        first = job(spark, small_dir)
+        assert_same_rows(job(spark, small_dir), [tuple(r) for r in first.collect()])  # readers of the first version go on
+        assert [len(versions(spark, name)) for name in tables] == [2] * len(tables)  # the view and its version
+
+
 def test_erased_users_leave_every_table_and_their_events_to_others(spark, small_dir):
     root = run_dir(spark, "test_erase")
     raw = raw_events(spark, small_dir)
@@ -89,5 +100,7 @@ def test_erased_users_leave_every_table_and_their_events_to_others(spark, small_
     left = raw.where(~F.coalesce(F.col("user_id").isin(*product.ERASE), F.lit(False)))
     assert spark.table(stored["raw_events"]).exceptAll(left).isEmpty() and spark.table(stored["raw_events"]).count() == left.count()
     assert_same_rows(curated.table_facts(spark, "erase_test_facts"), [tuple(r) for r in user_facts(dedup_events(left)).collect()])
+    for version in versions(spark, "erase_test"):
+        assert spark.table(version).where(F.col("user_id").isin(*product.ERASE)).isEmpty()
     again = erasure.erase_users(spark, stored, "erase_test_facts", product.ERASE, root)
     assert all(r.erased_rows == 0 and r.rows_before == r.rows_after for r in again.collect())

@@ -145,6 +145,19 @@ def test_compaction_leaves_tidy_partitions_where_they_are(spark):
     assert compacted.count() == 10 and compacted.select(*RAW_COLUMNS).exceptAll(rows).isEmpty()
 
 
+def test_compaction_keeps_payloads_and_unknown_keys(spark):
+    root = run_dir(spark, "test_compaction_payload")
+    sent = [f'{{"event_id": "{i}", "revenue": 12.50, "extra": [1, null]}}' for i in range(6)]
+    landed = frame(spark, [event(str(i), "u", "A") for i in range(6)]).withColumn(
+        "_payload", F.concat(F.lit('{"event_id": "'), "event_id", F.lit('", "revenue": 12.50, "extra": [1, null]}')))
+    landed.withColumn("later_key", F.lit("x")).repartition(3).write.partitionBy("experiment_id", "event_date", "ingest_date").json(f"{root}/raw")
+    table = raw_zone.register(spark, raw_zone.temp_table_name("raw"), f"{root}/raw", columns=[*RAW_COLUMNS[:14], "_payload", *RAW_COLUMNS[14:]])
+    compacted = spark.table(raw_zone.compact(spark, table, f"{root}/1"))
+    assert len(compacted.inputFiles()) == 1
+    assert sorted(r._payload for r in compacted.collect()) == sent
+    assert {r.later_key for r in spark.read.json(f"{root}/1").collect()} == {"x"}
+
+
 def test_landed_payload_is_as_sent(spark):
     sent = ('{"event_id": "1", "user_id": null, "session_id": "s", "experiment_id": "A", "variant": "control", "event_name": "x",'
             ' "event_timestamp": "2026-03-05T10:00:00Z", "revenue": 12.50, "extra": [1, null]}')
