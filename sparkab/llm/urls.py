@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkab.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED = "unwanted page"
 
@@ -57,18 +59,36 @@ def mine(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     Rows with a null in either column are ignored.  Without labelled rows
     there are no rules.
+
+    FP-growth takes exponential time in words that keep occurring together, such
+    as those of a headline in many addresses.  It gets only words that can
+    change a verdict: none that is a rule alone, as it already blocks what longer
+    rules with it would, and one of those that have the same addresses.
     """
-    words = words_of(host_of(F.col("url")), path_of(F.col("url")))
-    baskets = labelled.where("url IS NOT NULL AND unwanted IS NOT NULL").select(
-        F.when(F.col("unwanted"), F.array_append(words, F.lit(UNWANTED))).otherwise(words).alias("items"))
-    total = baskets.count()
+    addresses = materialize(labelled.where("url IS NOT NULL AND unwanted IS NOT NULL").select(
+        words_of(host_of(F.col("url")), path_of(F.col("url"))).alias("words"), "unwanted"), "labelled_addresses")
+    total = addresses.count()
+    counts = materialize(
+        addresses.select(F.explode("words").alias("word"), "unwanted", F.xxhash64("words").cast("decimal(38,0)").alias("place"))
+        .groupBy("word").agg(F.count("*").alias("freq"), F.count_if("unwanted").alias("hits"), F.sum("place").alias("places"))
+        .where(F.col("hits") >= mining.support), "address_words")
+    confidence = F.col("hits") / F.col("freq")
+    alone = counts.where(confidence >= mining.confidence).select(
+        F.array("word").alias("words"), confidence.alias("confidence"), (F.col("hits") / F.lit(total)).alias("support"), F.col("word").alias("rarest"))
+
+    open_words = counts.where(confidence < mining.confidence).groupBy("freq", "hits", "places").agg(F.min("word").alias("word"))
+    kept = (addresses.select("words").distinct().select("words", F.explode("words").alias("word")).join(open_words, "word")
+            .groupBy("words").agg(F.collect_list("word").alias("kept")))
+    items = F.coalesce("kept", F.array().cast("array<string>"))
+    baskets = addresses.join(kept, "words", "left").select(
+        F.when(F.col("unwanted"), F.array_append(items, F.lit(UNWANTED))).otherwise(items).alias("items"))
     share = (mining.support - 0.5) / max(total, 1)  # half an address less, as the share is rounded up to whole ones
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, share), minConfidence=mining.confidence).fit(baskets)
     rules = (model.associationRules.where(F.array_contains("consequent", UNWANTED) & (F.col("support") * total > mining.support - 0.5))
              .select(F.array_sort("antecedent").alias("words"), "confidence", "support"))
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("word"), "freq")
     return (rules.select("*", F.explode("words").alias("word")).join(counts, "word")
-            .groupBy("words", "confidence", "support").agg(F.min_by("word", F.struct("freq", "word")).alias("rarest")))
+            .groupBy("words", "confidence", "support").agg(F.min_by("word", F.struct("freq", "word")).alias("rarest"))
+            .unionByName(alone))
 
 
 def judge(pages: DataFrame, listed: list[Listed], rules: DataFrame) -> DataFrame:

@@ -1,3 +1,6 @@
+import random
+from itertools import combinations
+
 from sparkab.llm import urls
 
 SITES = [urls.Listed("block", "net/"), urls.Listed("allow", "example.net/en/"), urls.Listed("allow", "org/fr/")]
@@ -36,3 +39,37 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.example.com/x")], "page_id long, url string")
     assert [r.verdict for r in urls.judge(pages, SITES, urls.mine(labelled)).collect()] == ["allow"]
     assert urls.judge(pages.limit(0), SITES, urls.mine(labelled)).count() == 0
+
+
+def test_rules_block_what_all_word_combinations_would(spark):
+    """Every combination of words is tried on its own; made-up labels depend on pairs of words."""
+    draw = random.Random(5)
+    vocabulary = ["bets", "free", "news", "cards", "win", "blog"]
+    labelled = []
+    for _ in range(400):
+        words = sorted(w for w in vocabulary if draw.random() < 0.4)
+        unwanted = {"bets", "free"} <= set(words) or "win" in words or draw.random() < 0.1
+        labelled.append((f"http://example.com/{'-'.join(words)}", unwanted))
+    rules = []
+    for size in range(1, 7):
+        for some in combinations(vocabulary, size):
+            fits = [unwanted for url, unwanted in labelled if set(some) <= set(url.split("/")[-1].split("-"))]
+            if sum(fits) >= 20 and sum(fits) >= 0.9 * len(fits):
+                rules.append(set(some))
+    assert {"win"} in rules and {"bets", "free"} in rules
+    every = [set(some) for size in range(7) for some in combinations(vocabulary, size)]
+    pages = spark.createDataFrame([(i, f"http://example.com/{'-'.join(sorted(words))}") for i, words in enumerate(every)], "page_id long, url string")
+    mined = urls.mine(spark.createDataFrame(labelled, "url string, unwanted boolean"))
+    got = {r.page_id: r.verdict for r in urls.judge(pages, [], mined).collect()}
+    assert got == {i: "block" if any(rule <= words for rule in rules) else "allow" for i, words in enumerate(every)}
+
+
+def test_long_shared_headlines_are_mined_in_little_space(spark):
+    bad, mixed = ("-".join(f"{kind}{letter}{other}" for letter in "abcdefgh" for other in "abcde") for kind in "xy")
+    labelled = [(f"http://example.com/{bad}/{i}", True) for i in range(25)]
+    labelled += [(f"http://example.com/{mixed}/{'bets' if i % 2 else 'news'}/{i}", bool(i % 2)) for i in range(50)]
+    rules = urls.mine(spark.createDataFrame(labelled, "url string, unwanted boolean"))
+    assert rules.count() < 100
+    pages = [(1, f"http://example.com/{bad}/99"), (2, f"http://example.com/{mixed}/bets/7"), (3, f"http://example.com/{mixed}/news/7")]
+    got = urls.judge(spark.createDataFrame(pages, "page_id long, url string"), [], rules).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "allow"}
