@@ -1,10 +1,11 @@
-"""Jobs around the experiments: usage, interactions, launch reviews, clean events, payload profiles and erasure."""
+"""Jobs around the experiments: usage, journeys, contamination, launch reviews, clean events, payloads and users' requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkab.operators import activity, cleaning, interactions, payloads, review
+from sparkab.operators import activity, cleaning, contamination, features, interactions, journeys, payloads, review
 from sparkab.operators.events import dedup_events
 from sparkab.operators.facts import user_facts
 from sparkab.plans.ingest import run_ingest
@@ -18,6 +19,11 @@ from sparkab.sources.raw_zone import temp_table_name
 ERASE = ("user_0000000000", "user_0000000017")
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated events, stored once for jobs that read them several times."""
+    return materialize(dedup_events(raw_events(spark, data_dir)), "events")
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_facts(dedup_events(raw_events(spark, data_dir)))
 
@@ -72,3 +78,27 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = temp_table_name("user_experiment_facts")
     curated.full_refresh(spark, raw_events(spark, data_dir), facts, f"{root}/facts")
     return erasure.erase_users(spark, stored, facts, ERASE, root)
+
+
+def journey_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that users take after first exposure and where they stop."""
+    return journeys.journey_dropoff(_events(spark, data_dir))
+
+
+def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscribers not yet cancelled by days since subscribing, beside control."""
+    return journeys.subscription_survival(_events(spark, data_dir))
+
+
+def contamination_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users to leave out of each experiment, and compare its results with and without them."""
+    judged = materialize(contamination.judged_users(dedup_events(raw_events(spark, data_dir)), table(spark, data_dir, "assignments")), "judged_users")
+    left_out = judged.where("left_out IS NOT NULL").select("user_id", "experiment_id", "variant", F.col("left_out").alias("reason"))
+    curated.store_version(left_out, "left_out_users", run_dir(spark, "left_out_users"))
+    return contamination.contamination_review(judged)
+
+
+def exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training table of what was known before each exposure and whether the user then activated."""
+    found = features.exposure_features(_events(spark, data_dir), table(spark, data_dir, "users"), table(spark, data_dir, "user_activity"))
+    return curated.store_version(found, "exposure_features", run_dir(spark, "exposure_features"))

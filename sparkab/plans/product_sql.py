@@ -163,3 +163,103 @@ ERASE_USERS = " UNION ALL ".join(
 ) + f"""
 UNION ALL SELECT 'user_experiment_facts', {_COUNTS}, (SELECT count(*) FROM ({_REMAINING_FACTS})) FROM ({USER_FACTS})
 """
+
+JOURNEY_DROPOFF = FACTS_CTES + """,
+steps AS (SELECT ['signup_started', 'signup_completed', 'onboarding_started', 'onboarding_completed', 'feature_viewed', 'feature_used',
+  'subscription_started', 'subscription_cancelled'] AS names),
+firsts AS (
+  SELECT f.user_id, f.experiment_id, f.variant, d.event_name, list_position(names, d.event_name) AS place, min(d.event_ts) AS t
+  FROM steps, facts f LEFT JOIN dedup d ON d.user_id IS NOT DISTINCT FROM f.user_id AND d.experiment_id IS NOT DISTINCT FROM f.experiment_id
+    AND d.event_ts >= f.first_exposed_at AND d.event_name IN ('signup_started', 'signup_completed', 'onboarding_started', 'onboarding_completed',
+      'feature_viewed', 'feature_used', 'subscription_started', 'subscription_cancelled')
+  WHERE f.first_exposed_at IS NOT NULL GROUP BY ALL
+),
+journeys AS (
+  SELECT user_id, experiment_id, variant, coalesce(list(event_name ORDER BY t, place) FILTER (event_name IS NOT NULL), []) AS taken
+  FROM firsts GROUP BY ALL
+),
+begun AS (SELECT *, unnest(range(0, len(taken) + 1)) AS n FROM journeys)
+SELECT experiment_id, variant, array_to_string(taken[1:n], ' > ') AS path, count(*) AS reached, count(*) FILTER (n = len(taken)) AS stopped,
+  count(*) FILTER (n = len(taken)) / count(*) AS dropoff_rate
+FROM begun GROUP BY 1, 2, 3
+"""
+
+SUBSCRIPTION_SURVIVAL = FACTS_CTES + """,
+subscribers AS (
+  SELECT f.user_id, f.experiment_id, f.variant, min(d.event_ts) AS s
+  FROM facts f JOIN dedup d ON d.user_id IS NOT DISTINCT FROM f.user_id AND d.experiment_id IS NOT DISTINCT FROM f.experiment_id
+  WHERE d.event_name = 'subscription_started' AND d.event_ts IS NOT NULL GROUP BY ALL
+),
+ends AS (
+  SELECT *, (SELECT min(d.event_ts) FROM dedup d WHERE d.user_id IS NOT DISTINCT FROM b.user_id
+    AND d.experiment_id IS NOT DISTINCT FROM b.experiment_id AND d.event_name = 'subscription_cancelled' AND d.event_ts >= b.s) AS e,
+    (SELECT max(d.event_ts) FROM dedup d WHERE d.experiment_id IS NOT DISTINCT FROM b.experiment_id) AS last
+  FROM subscribers b
+),
+lasted AS (
+  SELECT experiment_id, variant, e IS NOT NULL AS over, ((epoch_us(coalesce(e, last)) - epoch_us(s)) // 86400000000)::INTEGER AS days FROM ends
+),
+rows_of AS (
+  SELECT x.experiment_id, x.variant, x.day, count(*) FILTER (l.days >= x.day) AS at_risk, count(*) FILTER (l.days = x.day AND l.over) AS cancelled
+  FROM (SELECT DISTINCT experiment_id, variant, days AS day FROM lasted WHERE over) x JOIN lasted l
+    ON l.experiment_id IS NOT DISTINCT FROM x.experiment_id AND l.variant IS NOT DISTINCT FROM x.variant
+  GROUP BY ALL
+)
+SELECT r.*,
+  (SELECT product(1 - p.cancelled / p.at_risk) FROM rows_of p WHERE p.experiment_id IS NOT DISTINCT FROM r.experiment_id
+    AND p.variant IS NOT DISTINCT FROM r.variant AND p.day <= r.day) AS survival,
+  CASE WHEN EXISTS (SELECT 1 FROM lasted l WHERE l.experiment_id IS NOT DISTINCT FROM r.experiment_id AND l.variant = 'control') THEN
+    coalesce((SELECT product(1 - p.cancelled / p.at_risk) FROM rows_of p WHERE p.experiment_id IS NOT DISTINCT FROM r.experiment_id
+      AND p.variant = 'control' AND p.day <= r.day), 1) END AS control_survival
+FROM rows_of r
+"""
+
+CONTAMINATION_REVIEW = FACTS_CTES + f""",
+judged AS (
+  SELECT f.*, (SELECT count(DISTINCT d.variant) FROM dedup d WHERE d.user_id IS NOT DISTINCT FROM f.user_id
+      AND d.experiment_id IS NOT DISTINCT FROM f.experiment_id) < 2
+    AND NOT coalesce((SELECT min(d.event_ts) FROM dedup d WHERE d.user_id IS NOT DISTINCT FROM f.user_id
+      AND d.experiment_id IS NOT DISTINCT FROM f.experiment_id AND d.event_name = 'onboarding_completed') < f.first_exposed_at, false)
+    AND EXISTS (SELECT 1 FROM assignments a WHERE a.user_id = f.user_id AND a.experiment_id = f.experiment_id AND a.variant = f.variant) AS kept
+  FROM facts f
+),
+arms AS (
+  SELECT experiment_id, variant, count(*) AS n, sum(did_activate) AS x, avg(revenue) AS r,
+    count(*) FILTER (kept) AS kn, coalesce(sum(did_activate) FILTER (kept), 0) AS kx, avg(revenue) FILTER (kept) AS kr
+  FROM judged GROUP BY ALL
+),
+compared AS (
+  SELECT t.experiment_id, t.variant, t.n AS users, t.kn AS kept_users,
+    t.x / t.n - c.x / c.n AS absolute_lift, {_p('t.x', 't.n', 'c.x', 'c.n')} AS p_value, t.r - c.r AS revenue_diff,
+    t.kx / nullif(t.kn, 0) - c.kx / nullif(c.kn, 0) AS kept_lift, {_p('t.kx', 't.kn', 'c.kx', 'c.kn')} AS kept_p_value, t.kr - c.kr AS kept_revenue_diff
+  FROM arms t LEFT JOIN arms c ON c.experiment_id IS NOT DISTINCT FROM t.experiment_id AND c.variant = 'control'
+  WHERE t.variant <> 'control'
+),
+decided AS (
+  SELECT *, CASE WHEN p_value < 0.05 AND absolute_lift > 0 THEN 'ship' ELSE 'do_not_ship' END AS decision,
+    CASE WHEN kept_p_value < 0.05 AND kept_lift > 0 THEN 'ship' ELSE 'do_not_ship' END AS kept_decision FROM compared
+)
+SELECT experiment_id, variant, users, kept_users, absolute_lift, p_value, decision, revenue_diff,
+  kept_lift, kept_p_value, kept_decision, kept_revenue_diff, decision <> kept_decision AS decision_changed
+FROM decided
+"""
+
+EXPOSURE_FEATURES = FACTS_CTES + """,
+exposed AS (SELECT * FROM facts WHERE user_id IS NOT NULL AND first_exposed_at IS NOT NULL)
+SELECT f.user_id, f.experiment_id, f.variant, f.first_exposed_at,
+  (SELECT ((epoch_us(f.first_exposed_at) - epoch_us(u.created_at)) // 86400000000)::INTEGER FROM users u
+    WHERE u.user_id = f.user_id AND epoch_us(u.created_at) <= epoch_us(f.first_exposed_at)) AS account_age_days,
+  (SELECT count(DISTINCT activity_date) FROM user_activity a WHERE a.user_id = f.user_id
+    AND a.activity_date BETWEEN f.first_exposed_at::DATE - 28 AND f.first_exposed_at::DATE - 1) AS active_days,
+  coalesce((SELECT sum(events) FROM user_activity a WHERE a.user_id = f.user_id
+    AND a.activity_date BETWEEN f.first_exposed_at::DATE - 28 AND f.first_exposed_at::DATE - 1), 0)::BIGINT AS activity_events,
+  (SELECT count(*) FROM dedup d WHERE d.user_id = f.user_id AND d.event_ts < f.first_exposed_at) AS prior_events,
+  coalesce((SELECT sum(d.revenue::DECIMAL(28,9)) FROM dedup d WHERE d.user_id = f.user_id AND d.event_ts < f.first_exposed_at
+    AND d.event_name = 'subscription_started'), 0)::DOUBLE AS prior_revenue,
+  (SELECT count(*) FROM exposed o WHERE o.user_id = f.user_id AND o.first_exposed_at < f.first_exposed_at) AS prior_experiments,
+  CASE WHEN f.first_exposed_at + INTERVAL 14 DAY <= (SELECT max(event_ts) FROM dedup) THEN
+    (SELECT count(*) > 0 FROM dedup d WHERE d.user_id = f.user_id AND d.experiment_id IS NOT DISTINCT FROM f.experiment_id
+      AND d.event_name = 'onboarding_completed' AND d.event_ts >= f.first_exposed_at
+      AND d.event_ts < f.first_exposed_at + INTERVAL 14 DAY)::INTEGER END AS activated_14d
+FROM exposed f
+"""

@@ -23,6 +23,10 @@ CASES = {
     "launch_review": product_sql.LAUNCH_REVIEW,
     "processed_events_refresh": product_sql.PROCESSED_EVENTS,
     "erase_users": product_sql.ERASE_USERS,
+    "journey_dropoff": product_sql.JOURNEY_DROPOFF,
+    "subscription_survival": product_sql.SUBSCRIPTION_SURVIVAL,
+    "contamination_review": product_sql.CONTAMINATION_REVIEW,
+    "exposure_features": product_sql.EXPOSURE_FEATURES,
 }
 
 
