@@ -2,17 +2,19 @@
 
 Readers always go through a catalog table.  Rebuilds write a complete new
 folder and only then point the table at it, so a failed rebuild leaves the
-previous table readable and whole; partial refreshes replace only the
-experiment partitions they recompute.
+previous table readable and whole.  A refresh of single experiments writes only
+their partitions; the new version reads all others where they already lie.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 from importlib import resources
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from sparkab.operators.events import dedup_events
 from sparkab.operators.facts import user_facts
 from sparkab.schemas import USER_FACT_COLUMNS, USER_FACTS_SCHEMA
 from sparkab.session import materialize
-from sparkab.sources.raw_zone import publish
+from sparkab.sources.raw_zone import add_partitions, publish
 from sparkab.spec import DEFAULT_SPEC, ExperimentSpec
 
 PAIR = ("user_id", "experiment_id")
@@ -38,13 +40,11 @@ def write_facts(facts: DataFrame, location: str, mode: str = "errorifexists") ->
 
 
 def read_facts(spark: SparkSession, location: str) -> DataFrame:
-    """The facts stored at ``location``, without the marks of experiments that have none."""
-    return (spark.read.schema(USER_FACTS_SCHEMA).parquet(location)
-            .where(F.col("was_exposed") == 1).select(*USER_FACT_COLUMNS))
+    return spark.read.schema(USER_FACTS_SCHEMA).parquet(location).select(*USER_FACT_COLUMNS)
 
 
-def point_table(spark: SparkSession, name: str, location: str) -> None:
-    """Register the facts at ``location`` as a version of their own and let ``name`` show it.
+def point_table(spark: SparkSession, name: str, location: str, kept: Iterable[str] = ()) -> None:
+    """Register the facts at ``location``, and the partition folders ``kept``, as a version of its own and let ``name`` show it.
 
     ``name`` is a view that is replaced in one step, so readers see one whole
     version, and partitions that only an earlier version had are gone.
@@ -54,6 +54,7 @@ def point_table(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet OPTIONS (compression 'snappy') "
               f"PARTITIONED BY (experiment_id) LOCATION '{location}'")
     spark.catalog.recoverPartitions(version)
+    add_partitions(spark, version, ((root, f"/{folder}") for root, _, folder in (path.rpartition("/") for path in kept)))
     publish(spark, name, version)
     forget_versions(spark, name, version)
 
@@ -116,27 +117,30 @@ def _same(a: DataFrame, b: DataFrame, *keys: str) -> Column:
     return reduce(and_, (a[key].eqNullSafe(b[key]) for key in keys))
 
 
-def _marks(touched: DataFrame) -> DataFrame:
-    """Rows that stand for what was recomputed, whether or not it has facts."""
-    return touched.withColumn("was_exposed", F.lit(0))
+def experiment_folders(spark: SparkSession, name: str) -> dict[str | None, str]:
+    """Where each experiment's partition of the facts table lies, from the listing of its files."""
+    folders = {unquote(file).rpartition("/")[0] for file in spark.table(name).inputFiles()}
+    values = {folder.rpartition("/experiment_id=")[2]: folder for folder in folders}
+    return {None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v): folder for v, folder in values.items()}
 
 
-def refresh_experiments(spark: SparkSession, raw: DataFrame, increment: DataFrame, location: str) -> DataFrame:
-    """Recompute facts only for experiments that have rows in ``increment``.
+def refresh_experiments(spark: SparkSession, raw: DataFrame, increment: DataFrame, name: str, root: str) -> DataFrame:
+    """Recompute facts only for experiments that have rows in ``increment``, and show them all at once.
 
-    ``raw`` must already include the increment.  Only the partitions of these
-    experiments are rewritten (dynamic partition overwrite).  Each gets a row
-    that marks it as refreshed, so that the old facts go even if no new ones
-    take their place.
+    ``raw`` must already include the increment.  The partitions of these
+    experiments are written to a new folder below ``root``.  When they are
+    complete, readers of the table ``name`` are switched in one step to a version
+    that has them and the untouched partitions of the version before.  A refresh
+    that fails midway changes nothing.
     """
     touched = materialize(increment.select("experiment_id").distinct(), "touched_experiments")
     seed = raw.join(touched, _same(raw, touched, "experiment_id"), "left_semi")
     facts = user_facts(dedup_events(_id_closure(raw, seed)))
-    facts = facts.join(touched, _same(facts, touched, "experiment_id"), "left_semi")
-    (facts.select(*USER_FACT_COLUMNS).unionByName(_marks(touched), allowMissingColumns=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy("experiment_id").parquet(location))
-    return read_facts(spark, location)
+    location = new_version(root)
+    write_facts(facts.join(touched, _same(facts, touched, "experiment_id"), "left_semi"), location)
+    replaced = {row.experiment_id for row in touched.collect()}  # at most as many as the table has partitions, and the new ones
+    point_table(spark, name, location, [folder for experiment, folder in experiment_folders(spark, name).items() if experiment not in replaced])
+    return table_facts(spark, name)
 
 
 def touched_pairs(raw: DataFrame, increment: DataFrame) -> DataFrame:

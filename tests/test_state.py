@@ -114,12 +114,31 @@ def test_vanished_experiments_leave_the_table(spark):
     assert pairs(curated.full_refresh(spark, frame(spark, [a]), name, root)) == [("u", "A")]
     earlier = event("1", "u", "C", at="2026-03-01T10:00:00Z")
     assert pairs(curated.upsert(spark, frame(spark, [a, earlier]), frame(spark, [earlier]), name, root)) == [("u", "C")]
-    location = f"{root}/by-experiment"
-    curated.write_facts(user_facts(dedup_events(frame(spark, [a, b]))), location)
-    left = curated.refresh_experiments(spark, frame(spark, [b]), frame(spark, [a]), location)
+    curated.full_refresh(spark, frame(spark, [a, b]), name, root)
+    left = curated.refresh_experiments(spark, frame(spark, [b]), frame(spark, [a]), name, root)
     assert pairs(left) == [("u", "B")]
 
 
+def test_a_refresh_of_experiments_is_one_step_and_leaves_the_others_where_they_are(spark, monkeypatch):
+    root, name = run_dir(spark, "test_partial_refresh"), raw_zone.temp_table_name("facts")
+    odd = "it's 50% a:b=c"
+    rows = [event("1", "u", odd), event("2", "u", None), event("3", "u", "A"), event("4", "u", "B")]
+    curated.full_refresh(spark, frame(spark, rows), name, root)
+    before = curated.experiment_folders(spark, name)
+    assert set(before) == {odd, None, "A", "B"}
+    late = [event("5", "v", "A"), event("6", "v", "B"), event("7", "v", "C")]
+    with monkeypatch.context() as broken:
+        broken.setattr(curated, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            curated.refresh_experiments(spark, frame(spark, rows + late), frame(spark, late), name, root)
+    assert curated.experiment_folders(spark, name) == before and len(pairs(curated.table_facts(spark, name).na.fill("none"))) == 4
+    for _ in range(2):  # again, from a version that lies in several folders
+        facts = curated.refresh_experiments(spark, frame(spark, rows + late), frame(spark, late), name, root)
+        assert_same_rows(facts, [tuple(r) for r in user_facts(dedup_events(frame(spark, rows + late))).collect()])
+        after = curated.experiment_folders(spark, name)
+        assert {e for e in after if after[e] == before.get(e)} == {odd, None}
+
+
 def test_compaction_switches_whole_versions(spark):
     root = run_dir(spark, "test_compaction")
     rows = frame(spark, [event(str(i), "u", "A") for i in range(8)])
