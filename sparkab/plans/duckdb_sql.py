@@ -136,15 +136,15 @@ facts AS (
 )"""
 
 
-def _facts_ctes(source: str = "raw_events") -> str:
+def facts_ctes(source: str = "raw_events") -> str:
     return _dedup_ctes(source) + _FUNNEL_FACTS_CTE
 
 
-FACTS_CTES = _facts_ctes()
+FACTS_CTES = facts_ctes()
 USER_FACTS = FACTS_CTES + " SELECT * FROM facts"
 USER_FUNNEL_FACTS = FACTS_CTES + " SELECT * FROM funnel"
 USER_FACTS_WITHOUT_FLAGGED = (
-    _facts_ctes("(SELECT * FROM raw_events WHERE coalesce(lower(is_duplicate) = 'true', false) = false)")
+    facts_ctes("(SELECT * FROM raw_events WHERE coalesce(lower(is_duplicate) = 'true', false) = false)")
     + " SELECT * FROM facts"
 )
 
@@ -636,8 +636,8 @@ FACTS_FULL_REFRESH = USER_FACTS
 FACTS_UPSERT = USER_FACTS
 FACTS_EXPERIMENT_REFRESH = (
     "WITH touched AS (SELECT DISTINCT experiment_id FROM raw_events WHERE ingest_date >= '2026-04-15'), "
-    + _facts_ctes("raw_events")[len("WITH "):]
-    + ", " + _facts_ctes("(SELECT * FROM raw_events WHERE ingest_date < '2026-04-15')")[len("WITH "):]
+    + facts_ctes("raw_events")[len("WITH "):]
+    + ", " + facts_ctes("(SELECT * FROM raw_events WHERE ingest_date < '2026-04-15')")[len("WITH "):]
     .replace("landed AS", "landed_b AS", 1).replace("FROM landed\n", "FROM landed_b\n")
     .replace("typed_landed AS", "typed_landed_b AS").replace("FROM typed_landed)", "FROM typed_landed_b)")
     .replace("dedup AS", "dedup_b AS").replace("FROM dedup GROUP", "FROM dedup_b GROUP")

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkab.operators import activity, cleaning, contamination, features, interactions, journeys, payloads, review
+from sparkab.operators import activity, cleaning, contamination, features, ingest, interactions, journeys, payloads, review
 from sparkab.operators.events import dedup_events
 from sparkab.operators.facts import user_facts
 from sparkab.plans.ingest import run_ingest
 from sparkab.plans.tables import raw_events, table
 from sparkab.schemas import PAYLOAD_COLUMN
 from sparkab.session import materialize, run_dir
-from sparkab.sources import curated, erasure
+from sparkab.sources import access, archive, curated, erasure, loading
 from sparkab.sources.raw_zone import temp_table_name
 
 # The users who asked to be erased.
 ERASE = ("user_0000000000", "user_0000000017")
+# The users who asked for their data.
+ASKED = ("user_0000000000", "user_0000000017")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +104,28 @@ def exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training table of what was known before each exposure and whether the user then activated."""
     found = features.exposure_features(_events(spark, data_dir), table(spark, data_dir, "users"), table(spark, data_dir, "user_activity"))
     return curated.store_version(found, "exposure_features", run_dir(spark, "exposure_features"))
+
+
+def subject_access_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all rows about each user who asked for them, in a folder per user; returns them together."""
+    keys = {"users": "user_id", "assignments": "assignment_id", "raw_events": "event_id", "user_activity": "activity_id"}
+    tables = {name: (table(spark, data_dir, name), key) for name, key in keys.items()}
+    found = access.stored_rows(tables, table(spark, data_dir, "ingest_requests"), ASKED)
+    return curated.store_version(found, "subject_access_export", run_dir(spark, "subject_access_export"), ("user_id",))
+
+
+def payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the payloads of all accepted requests and read them back after their small files were merged."""
+    routed = materialize(ingest.route_requests(table(spark, data_dir, "ingest_requests")), "routed_requests")
+    return archive.archive_payloads(spark, routed, temp_table_name("payload_archive"), run_dir(spark, "payload_archive"))
+
+
+def end_to_end_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new requests, set rejects aside, rebuild the facts from stored and new events and account for every row."""
+    work = run_dir(spark, "end_to_end_load")
+    routed = run_ingest(spark, table(spark, data_dir, "ingest_requests"), work)
+    new = ingest.raw_rows(routed)
+    landed = spark.read.text(f"{work}/raw").count()
+    if landed != new.count():
+        raise loading.RowsMissing(f"{landed} of {new.count()} accepted requests were landed")
+    return loading.load(spark, raw_events(spark, data_dir), new, temp_table_name("user_experiment_facts"), f"{work}/facts")

@@ -5,7 +5,7 @@ They run over the platform's tables, registered as views under their names.
 
 from __future__ import annotations
 
-from sparkab.plans.duckdb_sql import DEDUP_EVENTS, FACTS_CTES, GUARDRAIL_RATES, SRM_GOODNESS_OF_FIT, USER_FACTS, normal_p
+from sparkab.plans.duckdb_sql import DEDUP_EVENTS, FACTS_CTES, GUARDRAIL_RATES, SRM_GOODNESS_OF_FIT, USER_FACTS, facts_ctes, normal_p
 
 CUPED_ADJUSTED_LIFT = FACTS_CTES + f""",
 users_x AS (
@@ -263,3 +263,22 @@ SELECT f.user_id, f.experiment_id, f.variant, f.first_exposed_at,
       AND d.event_ts < f.first_exposed_at + INTERVAL 14 DAY)::INTEGER END AS activated_14d
 FROM exposed f
 """
+
+# Over ``all_rows``: the stored and the new raw rows, told apart by ``is_new``.
+LOAD_ACCOUNT = facts_ctes("all_rows") + """,
+fates AS (
+  SELECT d.experiment_id, EXISTS (SELECT 1 FROM facts f WHERE f.user_id IS NOT DISTINCT FROM d.user_id
+    AND f.experiment_id IS NOT DISTINCT FROM d.experiment_id) AS in_facts FROM dedup d
+),
+counted AS (
+  SELECT a.experiment_id, count(*) FILTER (NOT is_new) AS stored_rows, count(*) FILTER (is_new) AS new_rows,
+    (SELECT count(*) FROM landed l WHERE l.experiment_id IS NOT DISTINCT FROM a.experiment_id) AS landed,
+    (SELECT count(*) FROM fates l WHERE l.experiment_id IS NOT DISTINCT FROM a.experiment_id AND in_facts) AS fact_rows,
+    (SELECT count(*) FROM fates l WHERE l.experiment_id IS NOT DISTINCT FROM a.experiment_id AND NOT in_facts) AS unexposed_rows,
+    (SELECT count(*) FROM facts l WHERE l.experiment_id IS NOT DISTINCT FROM a.experiment_id) AS users
+  FROM all_rows a GROUP BY a.experiment_id
+)
+SELECT experiment_id, stored_rows, new_rows, stored_rows + new_rows - landed AS overwritten_rows,
+  landed - fact_rows - unexposed_rows AS repeated_rows, fact_rows, unexposed_rows, users
+FROM counted
+"""
