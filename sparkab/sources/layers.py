@@ -43,13 +43,17 @@ class LayeredTable:
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """The buckets that rows with these keys are in."""
-        return [row[0] for row in keys.select(self.bucket()).distinct().collect()]
+        return [row[0] for row in keys.select(BUCKET if BUCKET in keys.columns else self.bucket()).distinct().collect()]
 
-    def add(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add a layer and merge what has come together; returns the layer's own rows."""
+    def add(self, rows: DataFrame, version: int, gather: bool = True) -> DataFrame:
+        """Add a layer and merge what has come together; returns the layer's own rows.
+
+        Without ``gather`` each task writes its rows to their buckets itself, so
+        no row moves, at the price of more files until layers are merged.
+        """
         spark = rows.sparkSession
         layers = [*self.layers(spark, before=version), f"{version:010d}-0"]
-        self._write(rows.select(*self.schema.names).withColumn(VERSION, F.lit(version).cast("long")), layers[-1])
+        self._write(rows.select(*self.schema.names).withColumn(VERSION, F.lit(version).cast("long")), layers[-1], gather)
         while len(tail := layers[-self.fanout:]) == self.fanout and len({name.partition("-")[2] for name in tail}) == 1:
             merged = self.newest(self.rows_of(spark, tail))
             if self.hides and len(layers) == self.fanout:
@@ -92,9 +96,10 @@ class LayeredTable:
         found = (f.getPath() for f in files.listStatus(folder.getParent()) if f.getPath().getName().startswith(f"{LAYER}="))
         return sorted(path.toString() for path in found if path.getName().partition("=")[2] not in read)
 
-    def _write(self, rows: DataFrame, layer: str) -> None:
-        (rows.select(*self.schema.names, VERSION, self.bucket().alias(BUCKET)).hint("rebalance", BUCKET)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/{LAYER}={layer}"))
+    def _write(self, rows: DataFrame, layer: str, gather: bool = True) -> None:
+        rows = rows.select(*self.schema.names, VERSION, self.bucket().alias(BUCKET))
+        ((rows.hint("rebalance", BUCKET) if gather else rows).write.mode("overwrite").option("compression", "zstd")
+         .partitionBy(BUCKET).parquet(f"{self.root}/{LAYER}={layer}"))
 
     def rows_of(self, spark: SparkSession, layers: list[str]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField(VERSION, T.LongType()), T.StructField(LAYER, T.StringType()),

@@ -9,7 +9,8 @@ their own events, and the summary moves by the difference.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -19,22 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkab.functions.stats import money
-from sparkab.operators.events import dedup_events, latest_landing
-from sparkab.operators.facts import user_facts
+from sparkab.operators.events import dedup_events, latest_landing, typed_events
+from sparkab.operators.facts import ATTRIBUTE_COLUMNS, user_facts
 from sparkab.operators.summaries import KEYS
-from sparkab.schemas import RAW_COLUMNS, RAW_SCHEMA, TYPED_EVENT_COLUMNS, USER_FACTS_SCHEMA
+from sparkab.schemas import RAW_COLUMNS, RAW_SCHEMA, USER_FACTS_SCHEMA
 from sparkab.sources.curated import PAIR
-from sparkab.sources.layers import VERSION, LayeredTable
+from sparkab.sources.layers import BUCKET, VERSION, LayeredTable
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("experiment_id", T.StringType()), T.StructField("variant", T.StringType()),
     T.StructField("users", T.LongType()), T.StructField("activations", T.LongType()),
     T.StructField("subscriptions", T.LongType()), T.StructField("amounts", T.LongType()),
     T.StructField("revenue", T.DecimalType(38, 9))])
-TYPED_EVENT_SCHEMA = T.StructType([
-    *(T.StructField(name, {"event_ts": T.TimestampType(), "ingested_at": T.TimestampType(), "revenue": T.DoubleType(),
-                           "is_duplicate": T.BooleanType(), "is_late_arriving": T.BooleanType()}.get(name, T.StringType()))
-      for name in TYPED_EVENT_COLUMNS), T.StructField("gone", T.BooleanType())])
+# What facts are computed from, and whether the event no longer counts.
+EVENT_SCHEMA = T.StructType([
+    *(T.StructField(name, {"event_ts": T.TimestampType(), "revenue": T.DoubleType()}.get(name, T.StringType()))
+      for name in ("event_id", *PAIR, *ATTRIBUTE_COLUMNS, "event_name", "event_ts", "revenue")), T.StructField("gone", T.BooleanType())])
+# So many users and experiments are sent to every task.
+FEW_PAIRS = 100_000
 
 
 def _latest(*key: str, then: Column) -> Callable[[DataFrame], DataFrame]:
@@ -72,24 +75,42 @@ def live_tables(work: str, buckets: int = 32, fanout: int = 8) -> LiveTables:
 
     return LiveTables(
         table("landings", RAW_SCHEMA, ("event_id",), latest_landing),
-        table("events", TYPED_EVENT_SCHEMA, PAIR, _latest("event_id", *PAIR, then=F.asc("gone")), "gone"),
+        table("events", EVENT_SCHEMA, PAIR, _latest("event_id", *PAIR, then=F.asc("gone")), "gone"),
         table("facts", USER_FACTS_SCHEMA, PAIR, _latest(*PAIR, then=F.desc("was_exposed")), "was_exposed = 0"),
         table("totals", TOTALS_SCHEMA, KEYS, _summed, "users = 0", 1))
 
 
-def changed_events(tables: LiveTables, rows: DataFrame, version: int) -> DataFrame:
-    """Events that count since ``rows``, and with ``gone`` those that no longer do.
+def add_changes(tables: LiveTables, rows: DataFrame, version: int) -> DataFrame:
+    """Store ``rows`` and the events that count since then, and with ``gone`` those that no longer do; returns these events.
 
-    Deduplication only ever compares rows of one event id, so the earlier rows
-    with their ids are all it needs.
+    Deduplication only ever compares rows of one event id.  Most ids come once,
+    and their rows count as they are.  The others are found by a hash of the id
+    alone, so only rows that do have company are moved and compared; two ids of
+    one hash are merely compared in vain.
     """
-    fresh = tables.landings.add(latest_landing(rows.select(*RAW_COLUMNS)), version).select(*RAW_COLUMNS)
-    ids = fresh.select("event_id").distinct()
-    earlier = tables.landings.read(rows.sparkSession, version, tables.landings.buckets_of(ids))
-    earlier = earlier.join(ids, earlier["event_id"].eqNullSafe(ids["event_id"]), "left_semi")
-    before, after = dedup_events(earlier), dedup_events(earlier.unionByName(fresh))
-    both = before.withColumn("gone", F.lit(True)).unionByName(after.withColumn("gone", F.lit(False)))
-    return both.groupBy(*TYPED_EVENT_COLUMNS).agg(F.max("gone").alias("gone"), F.count("*").alias("_times")).where("_times = 1").drop("_times")
+    spark, landings = rows.sparkSession, tables.landings
+    fresh = landings.add(rows.select(*RAW_COLUMNS), version, gather=False)
+    earlier = landings.rows_of(spark, landings.layers(spark, version)).where(F.col(BUCKET).isin(landings.buckets_of(fresh)))
+    stored = earlier.unionByName(fresh).withColumn("_id", F.xxhash64("event_id"))
+    with _kept(stored.groupBy("_id").agg(F.count("*").alias("rows"), F.max(VERSION).alias("last"))
+               .where((F.col("rows") > 1) & (F.col("last") == version)).select("_id")) as repeated:
+        with _kept(stored.join(repeated, "_id", "left_semi")) as company:
+            before, after = (dedup_events(some).select(*EVENT_SCHEMA.names[:-1]) for some in (company.where(F.col(VERSION) < version), company))
+            both = before.withColumn("gone", F.lit(True)).unionByName(after.withColumn("gone", F.lit(False)))
+            changed = both.groupBy(*EVENT_SCHEMA.names[:-1]).agg(F.max("gone").alias("gone"), F.count("*").alias("_times")).where("_times = 1")
+            alone = typed_events(fresh.withColumn("_id", F.xxhash64("event_id")).join(repeated, "_id", "left_anti")).withColumn("gone", F.lit(False))
+            return tables.events.add(alone.select(*EVENT_SCHEMA.names).unionByName(changed.drop("_times")), version)
+
+
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once and kept for the block; joins are then planned by their real size."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def totals_of(facts: DataFrame, sign: int) -> DataFrame:
@@ -106,17 +127,21 @@ def merge_events(tables: LiveTables, rows: DataFrame, version: int, with_summary
     Each step opens only the buckets of the ids or users at hand, so rows cost as
     much after a year as on the first day.  Merging a version again replaces it.
     """
-    spark = rows.sparkSession
-    changes = tables.events.add(changed_events(tables, rows, version), version)
-    touched = changes.select(*PAIR).distinct()
-    places = tables.events.buckets_of(touched)
-
-    def own(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, reduce(and_, (rows[c].eqNullSafe(touched[c]) for c in PAIR)), "left_semi")
-
-    before = own(tables.facts.read(spark, version, places))
-    facts = user_facts(own(tables.events.read(spark, version + 1, places)))
-    marks = touched.withColumn("was_exposed", F.lit(0))
-    now = tables.facts.add(facts.unionByName(marks, allowMissingColumns=True), version).where("was_exposed = 1")
-    if with_summary:
-        tables.totals.add(_summed(totals_of(before, -1).unionByName(totals_of(now, 1)).withColumn(VERSION, F.lit(0))), version)
+    spark, events = rows.sparkSession, tables.events
+    changes = add_changes(tables, rows, version)
+    places = events.buckets_of(changes)
+    stored = events.rows_of(spark, events.layers(spark, version + 1)).where(F.col(BUCKET).isin(places)).withColumn("_key", F.xxhash64("event_id", *PAIR))
+    # An event has several rows only if one of them takes it back.
+    with _kept(changes.select(*PAIR).distinct()) as touched, _kept(stored.where("gone").select("_key").distinct()) as revoked:
+        def own(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(touched) if few else touched, reduce(and_, (rows[c].eqNullSafe(touched[c]) for c in PAIR)), "left_semi")
+
+        few = touched.count() <= FEW_PAIRS
+        counting = stored.join(revoked, "_key", "left_anti").unionByName(events.newest(stored.join(revoked, "_key", "left_semi")).where("NOT gone"))
+        # Many pairs are picked from the finished facts, which are far fewer than the events.
+        facts = user_facts(own(counting)) if few else own(user_facts(counting))
+        marks = touched.withColumn("was_exposed", F.lit(0))
+        now = tables.facts.add(facts.unionByName(marks, allowMissingColumns=True), version).where("was_exposed = 1")
+        if with_summary:
+            before = own(tables.facts.read(spark, version, places))
+            tables.totals.add(_summed(totals_of(before, -1).unionByName(totals_of(now, 1)).withColumn(VERSION, F.lit(0))), version)

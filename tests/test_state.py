@@ -15,7 +15,7 @@ from sparkab.plans import analysis, ingest, lake, validate
 from sparkab.plans.tables import raw_events
 from sparkab.schemas import EVENT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from sparkab.session import run_dir
-from sparkab.sources import curated, exports, raw_zone
+from sparkab.sources import curated, exports, live_facts, raw_zone
 from sparkab.streaming import jobs
 from sparkab.streaming.sinks import replay
 from tests.frames import assert_same_rows
@@ -97,6 +97,17 @@ def test_live_tables_stay_right_and_flat_over_many_batches(spark):
     assert {f.split("_bucket=")[1].split("/")[0] for f in near.inputFiles()} <= set("0123") and near.where("event_id = '7'").count() > 0
 
 
+def test_only_rows_whose_ids_repeat_are_compared(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(live_facts, "dedup_events", lambda rows: compared.append(sorted(r.event_id for r in rows.collect())) or dedup_events(rows))
+    tables = live_facts.live_tables(run_dir(spark, "test_compared"))
+    batches = [[event(i, "u", "A") for i in "123"], [event(i, "v", "B", at="2026-03-01T10:00:00Z") for i in "3455"]]
+    for version, rows in enumerate(batches):
+        live_facts.merge_events(tables, frame(spark, rows), version)
+    assert compared == [[], [], ["3"], ["3", "3", "5", "5"]]
+    assert pairs(tables.facts.read(spark)) == [("u", "A"), ("v", "B")]
+
+
 def test_a_version_added_again_replaces_itself(spark):
     table = jobs.live_tables(run_dir(spark, "test_again"), fanout=2).facts
     fact = lambda user: spark.createDataFrame([(user, "A", 1)], "user_id string, experiment_id string, was_exposed int")
