@@ -108,6 +108,21 @@ def test_only_rows_whose_ids_repeat_are_compared(spark, monkeypatch):
     assert pairs(tables.facts.read(spark)) == [("u", "A"), ("v", "B")]
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_merged_facts_are_the_same_for_few_and_many_users(spark, monkeypatch, few):
+    monkeypatch.setattr(live_facts, "FEW_PAIRS", few)
+    rng = random.Random(few)
+    tables, rows = live_facts.live_tables(run_dir(spark, "test_few_or_many")), []
+    for version in range(3):
+        new = [event(rng.choice([None, *map(str, range(20))]), rng.choice(["u", "v", None]), rng.choice(["A", "B", None]),
+                     at=f"2026-03-{rng.randint(1, 9):02d}T10:00:00Z", name=rng.choice(["experiment_exposed", "subscription_started"]),
+                     revenue=rng.choice(["5.25", None])) for _ in range(12)]
+        rows += new
+        for _ in range(2):  # merging the same rows again changes nothing
+            live_facts.merge_events(tables, frame(spark, new), version, with_summary=False)
+            assert_same_rows(tables.facts.read(spark), [tuple(r) for r in user_facts(dedup_events(frame(spark, rows))).collect()])
+
+
 def test_a_version_added_again_replaces_itself(spark):
     table = jobs.live_tables(run_dir(spark, "test_again"), fanout=2).facts
     fact = lambda user: spark.createDataFrame([(user, "A", 1)], "user_id string, experiment_id string, was_exposed int")
