@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
+# How files are compressed, where it is not left to the format.
+COMPRESSION = {"parquet": {"compression": "zstd"}}
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -22,7 +24,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).options(**COMPRESSION.get(fmt, {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(batch_path(root, batch_id))
@@ -53,4 +55,4 @@ def replay(df: DataFrame, inbox: str, fmt: str = "parquet", files: int = 4) -> N
 
     Used to backfill a streaming job from history, one delivery at a time.
     """
-    df.repartition(files).write.mode("append").format(fmt).save(inbox)
+    df.repartition(files).write.mode("append").format(fmt).options(**COMPRESSION.get(fmt, {})).save(inbox)

@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +125,15 @@ def test_merged_facts_are_the_same_for_few_and_many_users(spark, monkeypatch, fe
             assert_same_rows(tables.facts.read(spark), [tuple(r) for r in user_facts(dedup_events(frame(spark, rows))).collect()])
 
 
+def test_a_batch_lands_in_compact_files(spark):
+    work = run_dir(spark, "test_compact_files")
+    replay(frame(spark, [event("1", "u", "A")]), f"{work}/inbox", files=1)
+    jobs.stream_user_facts(spark, f"{work}/inbox", work)
+    for folder in ("inbox", "raw", "landings", "events", "facts"):
+        files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{work}/{folder}").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_a_version_added_again_replaces_itself(spark):
     table = jobs.live_tables(run_dir(spark, "test_again"), fanout=2).facts
     fact = lambda user: spark.createDataFrame([(user, "A", 1)], "user_id string, experiment_id string, was_exposed int")
@@ -176,6 +187,17 @@ def test_compaction_switches_whole_versions(spark):
     assert spark.table(compacted).select(*RAW_COLUMNS).exceptAll(rows.select(*RAW_COLUMNS)).count() == 0
 
 
+def test_scattered_files_are_written_by_many_tasks(spark):
+    root = run_dir(spark, "test_scattered")
+    rows = frame(spark, [event(f"{e}-{i}", "u", e) for e in "ABCDEFGH" for i in range(40)])
+    lake._land_scattered(rows.repartition(1), root)
+    tasks = defaultdict(set)
+    for file in raw_zone.scan(spark, root).inputFiles():
+        tasks[file.split("experiment_id=")[1][0]].add(re.search(r"part-(\d+)", file)[1])
+    assert {len(t) for t in tasks.values()} == {4} and len(set.union(*tasks.values())) > 4
+    assert raw_zone.scan(spark, root).select(*RAW_COLUMNS).exceptAll(rows.select(*RAW_COLUMNS)).isEmpty() and raw_zone.scan(spark, root).count() == 320
+
+
 def test_compaction_leaves_tidy_partitions_where_they_are(spark):
     root = run_dir(spark, "test_partial_compaction")
     tidy = [event("1", "u", "it's 50% a:b "), event("2", "u", None)]
