@@ -40,11 +40,16 @@ def run_ingest(spark: SparkSession, requests: DataFrame, work: str) -> DataFrame
 
     The routing result is written once under ``work`` and both sinks read it
     back, so requests are decoded a single time and a lost executor recomputes
-    from that table rather than from the source.  Returns the routing table.
+    from that table rather than from the source.  A body that was sent as plain
+    text is stored once, not again as decoded text.  Returns the routing table.
     """
     routed_path = f"{work}/routed"
-    ingest.route_requests(requests).write.mode("errorifexists").parquet(routed_path)
-    routed = spark.read.parquet(routed_path)
+    routed = ingest.route_requests(requests)
+    plain = F.col("decoded").eqNullSafe(F.col("body"))
+    (routed.withColumns({"_plain": plain, "decoded": F.when(~plain, F.col("decoded"))})
+     .write.mode("errorifexists").option("compression", "zstd").parquet(routed_path))
+    decoded = F.when(F.col("_plain"), F.col("body")).otherwise(F.col("decoded"))
+    routed = spark.read.parquet(routed_path).withColumn("decoded", decoded).select(*routed.columns)
     raw_zone.land(ingest.raw_rows(routed), f"{work}/raw")
     ingest.quarantine_rows(routed).write.mode("append").parquet(f"{work}/quarantine")
     return routed

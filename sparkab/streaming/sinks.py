@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
 # How files are compressed, where it is not left to the format.
-COMPRESSION = {"parquet": {"compression": "zstd"}}
+COMPRESSION = {"parquet": {"compression": "zstd"}, "json": {"compression": "gzip"}}
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -1,5 +1,6 @@
 """Refreshes, table versions and streams that keep state, on small rows made up for the tests."""
 
+import base64
 import json
 import random
 import re
@@ -12,6 +13,7 @@ from sparkab.functions.parsing import decimal_number, iso_instant
 from sparkab.operators import quality
 from sparkab.operators.events import dedup_events
 from sparkab.operators.facts import user_facts
+from sparkab.operators.ingest import route_requests
 from sparkab.operators.summaries import variant_summary
 from sparkab.plans import analysis, ingest, lake, validate
 from sparkab.plans.tables import raw_events
@@ -238,6 +240,20 @@ def test_landed_payload_is_as_sent(spark):
     assert rejected == {2: ("missing_fields", "{}"), 3: ("missing_body", None)}
 
 
+def test_landed_requests_are_compressed_and_plain_bodies_stored_once(spark):
+    """The bodies are made up for the test."""
+    good = json.dumps(dict.fromkeys(EVENT_COLUMNS, "x") | {"event_timestamp": "2026-03-05T10:00:00Z"})
+    bodies = [(1, good, False), (2, base64.b64encode(good.encode()).decode(), True), (3, "?", True), (4, None, None), (5, "{}", False)]
+    requests = spark.createDataFrame(bodies, "request_id long, body string, is_base64 boolean").withColumn(
+        "received_at", F.timestamp_seconds(F.lit(1772700000)))
+    work = run_dir(spark, "test_compressed")
+    routed = ingest.run_ingest(spark, requests, work)
+    assert_same_rows(routed, [tuple(r) for r in route_requests(requests).collect()], columns=route_requests(requests).columns)
+    assert {r.request_id for r in spark.read.parquet(f"{work}/routed").where("decoded IS NOT NULL").collect()} == {2}
+    landed = spark.read.text(f"{work}/raw")
+    assert all(f.endswith(".gz") for f in landed.inputFiles()) and [json.loads(r.value)["_payload"] for r in landed.collect()] == [good, good]
+
+
 @pytest.mark.parametrize("column", EVENT_COLUMNS)
 def test_validation_reports_a_missing_column(spark, column):
     raw = frame(spark, [event("1", "u", "A")]).drop(column)
