@@ -38,6 +38,8 @@ EVENT_SCHEMA = T.StructType([
       for name in ("event_id", *PAIR, *ATTRIBUTE_COLUMNS, "event_name", "event_ts", "revenue")), T.StructField("gone", T.BooleanType())])
 # So many users and experiments are sent to every task.
 FEW_PAIRS = 100_000
+# So many hashes are sent to every task, eight bytes each: the ids that repeat are few beside the events, and moving the events to them is what costs.
+FEW_HASHES = 4_000_000
 
 
 def _latest(*key: str, then: Column) -> Callable[[DataFrame], DataFrame]:
@@ -93,7 +95,8 @@ def add_changes(tables: LiveTables, rows: DataFrame, version: int) -> DataFrame:
     earlier = landings.rows_of(spark, landings.layers(spark, version)).where(F.col(BUCKET).isin(landings.buckets_of(fresh)))
     stored = earlier.unionByName(fresh).withColumn("_id", F.xxhash64("event_id"))
     with _kept(stored.groupBy("_id").agg(F.count("*").alias("rows"), F.max(VERSION).alias("last"))
-               .where((F.col("rows") > 1) & (F.col("last") == version)).select("_id")) as repeated:
+               .where((F.col("rows") > 1) & (F.col("last") == version)).select("_id")) as hashes:
+        repeated = _sent(hashes)
         with _kept(stored.join(repeated, "_id", "left_semi")) as company:
             before, after = (dedup_events(some).select(*EVENT_SCHEMA.names[:-1]) for some in (company.where(F.col(VERSION) < version), company))
             both = before.withColumn("gone", F.lit(True)).unionByName(after.withColumn("gone", F.lit(False)))
@@ -113,6 +116,11 @@ def _kept(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _sent(hashes: DataFrame) -> DataFrame:
+    """``hashes`` for a join that leaves the other side where it is, unless there are too many to send to every task."""
+    return F.broadcast(hashes) if hashes.count() <= FEW_HASHES else hashes
+
+
 def totals_of(facts: DataFrame, sign: int) -> DataFrame:
     """What facts add to the totals of their variants, or take away."""
     signed = lambda value: F.sum(value * sign)

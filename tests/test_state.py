@@ -127,6 +127,25 @@ def test_merged_facts_are_the_same_for_few_and_many_users(spark, monkeypatch, fe
             assert_same_rows(tables.facts.read(spark), [tuple(r) for r in user_facts(dedup_events(frame(spark, rows))).collect()])
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_stored_events_stay_where_they_are_when_few_ids_repeat(spark, monkeypatch, few):
+    """Also where the session sends no table to every task by itself."""
+    plans = []
+    monkeypatch.setattr(live_facts, "FEW_HASHES", few)
+    monkeypatch.setattr(live_facts, "dedup_events", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or dedup_events(rows))
+    tables = live_facts.live_tables(run_dir(spark, "test_repeated_ids"))
+    batches = [[event(i, "u", "A") for i in "123"], [event(i, "v", "B", at="2026-03-01T10:00:00Z") for i in "345"]]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for version, rows in enumerate(batches):
+            live_facts.merge_events(tables, frame(spark, rows), version)
+        assert pairs(tables.facts.read(spark)) == [("u", "A"), ("v", "B")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 4 and any("SortMergeJoin" in plan for plan in plans) == (few == 0)
+
+
 def test_a_batch_lands_in_compact_files(spark):
     work = run_dir(spark, "test_compact_files")
     replay(frame(spark, [event("1", "u", "A")]), f"{work}/inbox", files=1)
