@@ -273,6 +273,20 @@ def test_landed_requests_are_compressed_and_plain_bodies_stored_once(spark):
     assert all(f.endswith(".gz") for f in landed.inputFiles()) and [json.loads(r.value)["_payload"] for r in landed.collect()] == [good, good]
 
 
+def test_many_partitions_are_listed_by_few_tasks(spark):
+    root, partitions = run_dir(spark, "test_listing"), 60
+    raw_zone.land(frame(spark, [event(str(i), "u", f"E{i}") for i in range(partitions)]), root)
+    table = raw_zone.register(spark, raw_zone.temp_table_name("raw"), root)
+    spark.sparkContext.setJobGroup(table, "read")
+    try:
+        assert spark.table(table).count() == partitions
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(table) for s in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism < partitions
+
+
 @pytest.mark.parametrize("column", EVENT_COLUMNS)
 def test_validation_reports_a_missing_column(spark, column):
     raw = frame(spark, [event("1", "u", "A")]).drop(column)
