@@ -140,11 +140,11 @@ def merge_events(tables: LiveTables, rows: DataFrame, version: int, with_summary
     places = events.buckets_of(changes)
     stored = events.rows_of(spark, events.layers(spark, version + 1)).where(F.col(BUCKET).isin(places)).withColumn("_key", F.xxhash64("event_id", *PAIR))
     # An event has several rows only if one of them takes it back.
-    with _kept(changes.select(*PAIR).distinct()) as touched, _kept(stored.where("gone").select("_key").distinct()) as revoked:
+    with _kept(changes.select(*PAIR).distinct()) as touched, _kept(stored.where("gone").select("_key").distinct()) as keys:
         def own(rows: DataFrame) -> DataFrame:
             return rows.join(F.broadcast(touched) if few else touched, reduce(and_, (rows[c].eqNullSafe(touched[c]) for c in PAIR)), "left_semi")
 
-        few = touched.count() <= FEW_PAIRS
+        few, revoked = touched.count() <= FEW_PAIRS, _sent(keys)
         counting = stored.join(revoked, "_key", "left_anti").unionByName(events.newest(stored.join(revoked, "_key", "left_semi")).where("NOT gone"))
         # Many pairs are picked from the finished facts, which are far fewer than the events.
         facts = user_facts(own(counting)) if few else own(user_facts(counting))
